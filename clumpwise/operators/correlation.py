@@ -107,12 +107,12 @@ def approximate_spearman_matrix(
     rows, width = _value_rows(frame, measures), len(measures)
     edges = _quantile_edges(frame, measures, int(3 / error))
     n_bins = 2 * max(map(len, edges)) + 1
-    counts = sum_arrays(
-        rows, partial(bin_counts, edges=edges, n_bins=n_bins), (width, width, n_bins)
-    )
+    counting = partial(bin_counts, edges=edges, n_bins=n_bins)
+    counts = sum_arrays(rows, counting, (width, width, n_bins), width)
     n_rows = counts.sum(axis=2)
     ranks = counts.cumsum(axis=2) - counts / 2 - n_rows[..., None] / 2
-    products = sum_arrays(rows, partial(rank_products, edges=edges, ranks=ranks), (width, width))
+    multiplying = partial(rank_products, edges=edges, ranks=ranks)
+    products = sum_arrays(rows, multiplying, (width, width), width)
 
     kept = (counts * ranks**2).sum(axis=2)
     lost = (counts[..., ::2] ** 3 - counts[..., ::2]).sum(axis=2) / 12

@@ -38,7 +38,8 @@ class FeatureSpace:
             return cls(0, np.zeros(width), np.zeros((width, width)))
         # Measuring from one of the vectors avoids cancellation and leaves constants exactly 0.
         origin = np.array(first.features)
-        gram = sum_arrays(vectors, partial(cross_products, origin=origin), (width + 1, width + 1))
+        kernel = partial(cross_products, origin=origin)
+        gram = sum_arrays(vectors, kernel, (width + 1, width + 1), width)
         n_rows, sums = int(gram[0, 0]), gram[0, 1:]
         squares = gram[1:, 1:] - np.outer(sums, sums / n_rows)
         return cls(n_rows, origin + sums / n_rows, squares / max(n_rows - 1, 1))

@@ -9,12 +9,14 @@ from clumpwise.kernels.arrow import Kernel, map_chunks
 CHUNK_VALUES = 4_000_000
 
 
-def sum_arrays(frame: DataFrame, kernel: Kernel, shape: tuple[int, ...]) -> np.ndarray:
+def sum_arrays(
+    frame: DataFrame, kernel: Kernel, shape: tuple[int, ...], row_width: int
+) -> np.ndarray:
     """The sum of the arrays that a kernel makes of each chunk of rows, given as ``cell, value``.
 
-    The first extent of ``shape`` is taken as the row width. Only the final sum is collected.
+    A row holds ``row_width`` numbers. Only the final sum is collected.
     """
-    parts = map_chunks(frame, kernel, "cell bigint, value double", CHUNK_VALUES // shape[0])
+    parts = map_chunks(frame, kernel, "cell bigint, value double", CHUNK_VALUES // row_width)
     cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(shape)
     total.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()

@@ -139,11 +139,14 @@ class Tiles:
         ).first()
         return cls(points, width, n_points, n_tiles, last_tile.bit_length())
 
+    def per_tile(self, rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+        """Run a kernel on each tile's share of ``rows``, which are about as many as the points."""
+        return self._run(rows, TILE, self.n_points, kernel, schema)
+
     def annotate(self, kernel: Kernel, added: str) -> Tiles:
         """Run a kernel on each tile alone, and store the points with the columns that it adds."""
-        kept = self.points.drop(*TILE).schema.toDDL()
-        annotated = self._run(self.points, TILE, self.n_points, kernel, f"{kept}, {added}")
-        return replace(self, points=checkpoint(annotated))
+        schema = f"{self.points.drop(*TILE).schema.toDDL()}, {added}"
+        return replace(self, points=checkpoint(self.per_tile(self.points, kernel, schema)))
 
     def locate(self, probes: DataFrame) -> DataFrame:
         """Add to each probe the one ``tile`` that the cuts of :meth:`split` put it in."""

@@ -9,6 +9,7 @@ from clumpwise.operators.dbscan import NOISE, dbscan
 from clumpwise.operators.pca import FeatureSpace
 from clumpwise.operators.profiling import one_row_each
 from clumpwise.operators.quality import Grouping
+from clumpwise.operators.tsne import tsne_map
 from clumpwise.plans import point_clustering, song_clustering, song_features
 from clumpwise.plans.song_clustering import STANDARD_RULE
 from clumpwise.queries import inputs
@@ -97,6 +98,13 @@ def cluster_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return agreement.label_agreement(_clustered_labels(spark, folder), songs.CATEGORIES)
 
 
+def tsne_map_2d(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid point on a t-SNE map, with its cluster and its categories to colour it by."""
+    mapped = tsne_map(checkpoint(_clustered_points(spark, folder)), songs.SEED)
+    labelled = mapped.join(read_table(spark, folder, "point_labels"), "id", "left")
+    return labelled.select("id", "tsne1", "tsne2", "cluster_id", "role", *songs.CATEGORIES)
+
+
 def song_cluster_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and quality scores of the clusters in half of the songs."""
     table = inputs.catalogue(spark, folder)

@@ -1,7 +1,6 @@
 """The two per-tile steps of density clustering; see :mod:`clumpwise.operators.dbscan`."""
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +8,27 @@ import pyarrow.compute as pc
 
 from clumpwise.kernels.arrow import Columns, columns_of, coordinates
 from clumpwise.kernels.forest import merge
-from clumpwise.kernels.geometry import RETIRED, close_pairs, home_blocks, near_blocks, pair_batches
+from clumpwise.kernels.geometry import (
+    LEAF_SIZE,
+    RETIRED,
+    close_pairs,
+    home_blocks,
+    near_blocks,
+    pair_batches,
+)
 
-# Fewer connected targets than this are not worth a matrix product of their own.
-MIN_CONNECTED_BLOCK = 48
+# Every 256th probe is tried first, then every 16th, then all: the few make most of the links.
+PROBE_STRIDES = (256, 16, 1)
+# A connected set of targets is searched by itself once it holds this share of them.
+LARGE_SHARE = 1 / 32
+
+
+def _along_principal_axes(probes: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Turn both sets so that boxes fit the targets tightly, also where those lie flat."""
+    probes, targets = probes - targets[:, :1], targets - targets[:, :1]
+    sample = targets[:, :: max(1, targets.shape[1] // 1024)]
+    _, axes = np.linalg.eigh(np.atleast_2d(np.cov(sample / (np.abs(sample).max() or 1))))
+    return axes.T @ probes, axes.T @ targets
 
 
 def _link(
@@ -25,24 +41,37 @@ def _link(
 ) -> np.ndarray:
     """Connect the nodes of close probes and targets; return each node's least connected node.
 
-    Probes are not measured against targets that they are known to be connected to, so a crowd
-    costs far less than its pairs.
+    A probe is not measured against a large set that it is known to be connected to, so a dense
+    region costs far less than its pairs.
     """
     root, radius = np.arange(max(probe_node.max(), target_node.max()) + 1), reach * stretch
 
-    def connect(rows: np.ndarray, cols: np.ndarray) -> None:
-        if len(rows) and len(cols):
-            i, j = close_pairs(probes, targets, rows, cols, radius)
-            merge(root, probe_node[i], target_node[j])
-
-    for rows, cols in chain(home_blocks(probes, targets), near_blocks(probes, targets, reach)):
-        _, member, sizes = np.unique(
-            root[target_node[cols]], return_inverse=True, return_counts=True
-        )
-        for large in np.flatnonzero(sizes >= MIN_CONNECTED_BLOCK):
-            connected = cols[member == large]
-            connect(rows[root[probe_node[rows]] != root[target_node[connected[0]]]], connected)
-        connect(rows, cols[sizes[member] < MIN_CONNECTED_BLOCK])
+    def search_large(rows: np.ndarray, cols: np.ndarray) -> None:
+        left = reach[rows]
+        turned = _along_principal_axes(probes.take(rows, axis=1), targets.take(cols, axis=1))
+        for near, leaf in near_blocks(*turned, left):
+            i, j = close_pairs(probes, targets, rows[near], cols[leaf], radius)
+            if len(i):
+                merge(root, probe_node[i], target_node[j])
+                left[root[probe_node[rows]] == root[target_node[cols[0]]]] = RETIRED
+
+    def search_small(rows: np.ndarray, cols: np.ndarray) -> None:
+        sides = probes.take(rows, axis=1), targets.take(cols, axis=1)
+        for i, j in pair_batches(*sides, reach[rows], radius[rows]):
+            merge(root, probe_node[rows[i]], target_node[cols[j]])
+
+    for stride in PROBE_STRIDES:
+        rows, label = np.arange(0, len(probe_node), stride), root[target_node]
+        sizes = np.bincount(label)
+        is_large = sizes >= max(LEAF_SIZE, LARGE_SHARE * len(label))
+        for large in sorted(np.flatnonzero(is_large), key=sizes.item, reverse=True):
+            outside = rows[root[probe_node[rows]] != root[large]]
+            search_large(outside, np.flatnonzero(label == large))
+            if probes is targets:
+                # All pairs with this set have now been seen from their other end.
+                rows = rows[label[rows] != large]
+        if not is_large[label].all():
+            search_small(rows, np.flatnonzero(~is_large[label]))
     return root
 
 

@@ -7,13 +7,13 @@ import pyarrow as pa
 
 from clumpwise.kernels.arrow import Columns, coordinates, gather
 
-LEAF_SIZE = 256
+LEAF_SIZE = 512
 BLOCK_ROWS = 1024
 BATCH_PAIRS = 500_000
 # The reach of a probe that needs no more neighbours.
 RETIRED = -1.0
 # Room for rounding when a distance to a box stands in for distances to points.
-BOX_MARGIN = 1 + 1e-9
+BOX_MARGIN = 1 + 1e-6
 FLOAT32_ERROR = 2 * float(np.finfo(np.float32).eps)
 FLOAT32_RANGE = 1e30
 

@@ -33,9 +33,13 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size:
     if (weight or 0) <= settings.BROADCAST_ROWS.get(spark):
         return rows.join(F.broadcast(summary), keys)
 
+    if set(arrays) & set(keys):
+        # Sorting by an array is slow; a hash in front of it settles nearly every comparison.
+        rows, summary = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, summary))
+        keys = ["key_hash", *keys]
     threshold = max(settings.HOT_KEY_ROWS.get(spark), n_rows // MAX_HOT_KEYS)
     if largest <= threshold:
-        return rows.join(summary, keys)
+        return rows.join(summary, keys).drop("key_hash")
     hot = summary.where(F.col(size) > threshold)
     others = rows.join(F.broadcast(hot.select(keys)), keys, "left_anti").join(summary, keys)
-    return rows.join(F.broadcast(hot), keys).unionByName(others)
+    return rows.join(F.broadcast(hot), keys).unionByName(others).drop("key_hash")

@@ -22,27 +22,17 @@ from clumpwise import settings
 from clumpwise.functions.draws import unit_draw
 from clumpwise.kernels.arrow import Kernel, both_sides, map_groups, two_sided
 from clumpwise.kernels.geometry import choose_cuts
+from clumpwise.operators.boxes import MAX_AXES, BoxTree, end_codegen_stage
 from clumpwise.operators.joins import broadcast_if_small
 from clumpwise.session import parallelism
 from clumpwise.sources.scratch import checkpoint
 
 TILE = ["grp", "tile"]
 MIN_TILE_ROWS = 128
-# Cuts and boxes use the leading coordinates only, which keeps the generated code small enough
-# to compile well. A distance over some coordinates never exceeds the full one, so none is lost.
-MAX_AXES = 16
-# Boxes are nested, 2**4 to a parent, so a probe tests a few dozen instead of all of them.
-FANOUT_BITS = 4
 SAMPLE_ROWS_PER_TILE = 64
 MIN_SAMPLE_ROWS = 2048
 CUTS_SCHEMA = "cut_axis array<int>, cut_value array<double>, cut_id array<bigint>"
-
-# Per axis, the squared distance from coordinate x to the nearest and the farthest side of a box.
-NEAREST_SIDE = (
-    "if(x{0} < lo{0}, (lo{0} - x{0}) * (lo{0} - x{0}),"
-    " if(x{0} > hi{0}, (x{0} - hi{0}) * (x{0} - hi{0}), 0d))"
-)
-FARTHEST_SIDE = "greatest((x{0} - lo{0}) * (x{0} - lo{0}), (hi{0} - x{0}) * (hi{0} - x{0}))"
+CUTS_PER_STAGE = 5
 
 
 def one_way() -> Column:
@@ -79,7 +69,9 @@ class _Cuts:
         x, cut = "get(features, get(cut_axis, node))", "get(cut_value, node)"
         above = f"{x} > {cut} OR ({x} = {cut} AND id > get(cut_id, node))"
         walking = points.join(self.table, TILE, "left").withColumn("node", F.lit(1))
-        for _ in range(self.depth):
+        for level in range(self.depth):
+            if level and level % CUTS_PER_STAGE == 0:
+                walking = end_codegen_stage(walking)
             walking = walking.withColumn("node", F.expr(f"2 * node + if({above}, 1, 0)"))
         tile = F.expr(f"shiftleft(tile - 1, {self.depth}) + node")
         return walking.withColumn("tile", tile).select(points.columns)
@@ -155,10 +147,7 @@ class Tiles:
 
     def route(self, probes: DataFrame) -> DataFrame:
         """One row per probe and ``tile`` whose box lies within the probe's ``reach``."""
-        visitors = self._with_axes(probes)
-        for boxes in self._box_levels:
-            visitors = self._descend(visitors, boxes)
-        return visitors.select(*probes.columns, "tile")
+        return self._boxes.route(probes)
 
     def route_or_enclose(self, probes: DataFrame, fold: str) -> tuple[DataFrame, DataFrame]:
         """Like :meth:`route`, but a probe does not enter boxes that lie wholly within its reach.
@@ -166,15 +155,7 @@ class Tiles:
         For those the second frame holds ``grp``, ``id`` and the sum or minimum of the points'
         ``value``. A crowd is thus counted box by box rather than pair by pair.
         """
-        enclosed = self._box_distance(FARTHEST_SIDE) < F.col("reach")
-        if self.width > MAX_AXES:
-            enclosed = F.lit(False)
-        visitors, folded = self._with_axes(probes), []
-        for boxes in self._nest(F.expr(f"{fold}(value) AS value")):
-            near = self._descend(visitors, boxes)
-            folded.append(near.where(enclosed).select("grp", "id", "value"))
-            visitors = near.where(~enclosed)
-        return visitors.select(*probes.columns, "tile"), reduce(DataFrame.unionByName, folded)
+        return self._measure(F.expr(f"{fold}(value) AS value")).route_or_enclose(probes)
 
     def meet(self, visitors: DataFrame, n_probes: int, kernel: Kernel, schema: str) -> DataFrame:
         """Run ``kernel(probes, targets)`` on every tile and the routed probes that visit it.
@@ -204,48 +185,15 @@ class Tiles:
         """Deal tiles out to tasks in turn. Hashing so few, heavy keys would leave cores idle."""
         spark = frame.sparkSession
         tile_rows = _rows_for_width(settings.TILE_ROWS.default, self.width)
-        n_tasks = max(parallelism(spark), n_rows // tile_rows) | 1
+        n_tasks = max(parallelism(spark), 3 * n_rows // tile_rows) | 1
         start = F.hash(*(key for key in keys if key != "tile"))
         dealt = frame.withColumn("task", F.pmod(F.col("tile") + start, n_tasks).cast("int"))
         placed = dealt.repartitionById(n_tasks, "task")
         return map_groups(placed, ["task", *keys], kernel, schema).drop("task")
 
-    @property
-    def _axes(self) -> range:
-        return range(min(self.width, MAX_AXES))
-
-    def _with_axes(self, frame: DataFrame) -> DataFrame:
-        # Columns that cannot be null make for much smaller generated code.
-        return frame.selectExpr("*", *(f"nvl(get(features, {a}), 0d) AS x{a}" for a in self._axes))
-
-    def _box_distance(self, term: str) -> Column:
-        return F.sqrt(F.expr(" + ".join(term.format(axis) for axis in self._axes)))
-
     @cached_property
-    def _box_levels(self) -> list[DataFrame]:
-        return self._nest()
-
-    def _nest(self, *extras: Column) -> list[DataFrame]:
-        """The bounding boxes of the tiles and of ever larger runs of tiles, largest first."""
-        sides = [(side, fold, a) for side, fold in (("lo", "min"), ("hi", "max")) for a in self._axes]
-        of_points = [F.expr(f"nvl({f}(get(features, {a})), 0d) AS {s}{a}") for s, f, a in sides]
-        of_boxes = [F.expr(f"nvl({f}({s}{a}), 0d) AS {s}{a}") for s, f, a in sides]
-        levels = [checkpoint(self.points.groupBy(TILE).agg(*of_points, *extras))]
-        for _ in range(FANOUT_BITS, self.depth, FANOUT_BITS):
-            parent = F.shiftright("tile", FANOUT_BITS).alias("tile")
-            levels.insert(0, levels[0].groupBy("grp", parent).agg(*of_boxes, *extras))
-        small = self.max_tiles <= settings.BROADCAST_ROWS.get(self.points.sparkSession)
-        return [
-            broadcast_if_small(boxes, self.max_tiles if small else boxes.count())
-            for boxes in levels
-        ]
-
-    def _descend(self, visitors: DataFrame, boxes: DataFrame) -> DataFrame:
-        """Pass probes on from the boxes that they have reached to the near ones among ``boxes``."""
-        keys = ["grp"]
-        if "tile" in visitors.columns:
-            keys.append("parent")
-            stale = set(boxes.columns) - {"grp"}
-            visitors = visitors.withColumn("parent", F.col("tile")).drop(*stale)
-            boxes = boxes.withColumn("parent", F.shiftright("tile", FANOUT_BITS))
-        return visitors.join(boxes, keys).where(self._box_distance(NEAREST_SIDE) <= F.col("reach"))
+    def _boxes(self) -> BoxTree:
+        return self._measure()
+
+    def _measure(self, *totals: Column) -> BoxTree:
+        return BoxTree.measure(self.points, self.width, self.depth, self.max_tiles, totals)

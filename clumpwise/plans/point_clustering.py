@@ -1,6 +1,7 @@
 """Clustering jobs for any point set or table."""
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from clumpwise.sources.tables import write_table
 log = logging.getLogger(__name__)
 
 MAX_VALUES_PER_CATEGORY = 1000
+# Equal clusterings can score this far apart, because sums are added in no fixed order.
+TIE = 1e-11
 
 
 def quarantine_invalid(points: DataFrame, width: int, output: str) -> DataFrame:
@@ -93,7 +96,9 @@ def run_parameter_selection(points: DataFrame, settings: Settings, output: str)
         .fillna(0)
         .join(F.broadcast(scores.select("setting", "score")), "setting", "left")
     )
-    best = report.dropna().orderBy(F.desc("score"), "setting").first()
-    is_best = F.col("setting") == best.setting if best else F.lit(False)
+    scored = dict(report.select("setting", "score").dropna().collect())
+    top = max(scored.values(), default=0)
+    tied = [setting for setting, score in scored.items() if math.isclose(score, top, rel_tol=TIE)]
+    is_best = F.col("setting") == min(tied, default=0)
     write_table(clustered.where(is_best).select("id", "cluster_id", "role"), output, "assignments")
     return report.withColumn("is_best", is_best)

@@ -1,5 +1,7 @@
 """Expressions over vectors stored as ``array<double>``."""
 
+import math
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -15,23 +17,24 @@ def as_array(frame: DataFrame, column: str) -> Column:
     return F.col(column).cast("array<double>")
 
 
+def is_valid_vector(vector: Column, width: int) -> Column:
+    """Whether a vector holds exactly ``width`` numbers, all finite; never null."""
+    # A search that finds nothing gives null if an element is null.
+    complete = (F.size(vector) == width) & ~F.array_contains(vector, math.nan)
+    bounded = is_finite(F.array_min(vector)) & is_finite(F.array_max(vector))
+    return (complete & bounded).eqNullSafe(True)
+
+
 def vector_defect(vector: Column, width: int) -> Column:
-    """The first reason why a vector is not ``width`` finite numbers, or null if it is."""
-    # NaN sorts above infinity and null below everything, so the two ends tell it all.
-    ordered = F.sort_array(vector)
+    """The first reason why an invalid vector is not ``width`` finite numbers."""
     return (
         F.when(vector.isNull(), "null_vector")
         .when(F.size(vector) != width, "wrong_width")
-        .when(F.get(ordered, 0).isNull(), "null_coordinate")
-        .when(~(is_finite(F.array_min(vector)) & is_finite(F.array_max(vector))), "not_finite")
+        .when(F.exists(vector, F.isnull), "null_coordinate")
+        .otherwise("not_finite")
     )
 
 
-def is_valid_vector(vector: Column, width: int) -> Column:
-    """Whether a vector holds exactly ``width`` numbers, all finite."""
-    return vector_defect(vector, width).isNull()
-
-
 def squared_norm(vector: Column) -> Column:
     """The sum of the squared coordinates, added in order."""
     return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x)

@@ -1,18 +1,14 @@
-"""Moving blocks of rows between Spark, Arrow and NumPy.
+"""Moving blocks of rows between Arrow and NumPy.
 
 A kernel takes Arrow tables and yields dictionaries of equally long columns. Points are held as
 a matrix with one row per coordinate and one column per point.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 Columns = dict[str, np.ndarray | pa.Array | pa.ChunkedArray | list]
 Kernel = Callable[..., Iterator[Columns]]
@@ -32,48 +28,18 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def as_cells(values: np.ndarray) -> Columns:
+    """The non-zero elements of an array: each one's flat position, ``cell``, and ``value``."""
+    cells = np.flatnonzero(values)
+    return {"cell": cells, "value": values.ravel()[cells]}
+
+
 def columns_of(table: pa.Table) -> Columns:
     """A table's columns, for a kernel that passes its input on."""
     return dict(zip(table.column_names, table.columns))
 
 
-def _batches(columns: Columns, schema: pa.Schema) -> list[pa.RecordBatch]:
-    table = pa.table({name: columns[name] for name in schema.names})
-    return table.cast(schema).to_batches(MAX_BATCH_ROWS)
-
-
-def map_groups(frame: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
-    """Run a kernel on each group, which must be bounded. The keys are added to its output."""
-    keys = list(keys)
-    output = StructType([frame.schema[key] for key in keys] + StructType.fromDDL(schema).fields)
-    arrow_schema = to_arrow_schema(output)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        # Huge coordinates overflow to infinity, which the kernels treat as far away.
-        with np.errstate(over="ignore", invalid="ignore"):
-            for columns in kernel(table):
-                n_rows = len(next(iter(columns.values())))
-                repeated = {key: pa.repeat(table[key][0], n_rows) for key in keys}
-                yield from _batches(columns | repeated, arrow_schema)
-
-    return frame.groupBy(keys).applyInArrow(run, output)
-
-
-def map_chunks(frame: DataFrame, kernel: Kernel, schema: str, chunk_rows: int) -> DataFrame:
-    """Run a kernel on consecutive chunks of about ``chunk_rows`` rows, without a shuffle."""
-    output = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(output)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in gather(batches, chunk_rows, len):
-            for columns in kernel(pa.Table.from_batches(chunk)):
-                yield from _batches(columns, arrow_schema)
-
-    return frame.mapInArrow(run, output)
-
-
-def gather(pieces: Iterator, target: int, size: Callable[..., int]) -> Iterator[list]:
+def gather(pieces: Iterable, target: int, size: Callable[..., int]) -> Iterator[list]:
     """Group consecutive pieces into non-empty lists whose sizes add up to about ``target``."""
     held, total = [], 0
     for piece in pieces:
@@ -86,15 +52,21 @@ def gather(pieces: Iterator, target: int, size: Callable[..., int]) -> Iterator[
         yield held
 
 
-def both_sides(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Probes and targets in one frame, for :func:`two_sided`."""
-    return probes.withColumn("is_probe", F.lit(True)).unionByName(
-        targets.withColumn("is_probe", F.lit(False)), allowMissingColumns=True
-    )
+def run_kernel(
+    kernel: Kernel, table: pa.Table, keys: list[str], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """A kernel's output in the given schema, with the table's ``keys`` repeated in each row."""
+    # Huge coordinates overflow to infinity, which the kernels treat as far away.
+    with np.errstate(over="ignore", invalid="ignore"):
+        for columns in kernel(table):
+            n_rows = len(next(iter(columns.values())))
+            columns |= {key: pa.repeat(table[key][0], n_rows) for key in keys}
+            output = pa.table({name: columns[name] for name in schema.names})
+            yield from output.cast(schema).to_batches(MAX_BATCH_ROWS)
 
 
 def two_sided(kernel: Kernel, table: pa.Table) -> Iterator[Columns]:
-    """Call ``kernel(probes, targets)`` on a group that has both."""
+    """Call ``kernel(probes, targets)`` on a group that has both, told apart by ``is_probe``."""
     probes = table.filter(table["is_probe"])
     targets = table.filter(pc.invert(table["is_probe"]))
     if probes.num_rows and targets.num_rows:

@@ -16,6 +16,7 @@ from clumpwise.kernels.geometry import (
     near_blocks,
     pair_batches,
 )
+from clumpwise.kernels.hulls import principal_axes
 
 # Every 256th probe is tried first, then every 16th, then all: the few make most of the links.
 PROBE_STRIDES = (256, 16, 1)
@@ -23,14 +24,6 @@ PROBE_STRIDES = (256, 16, 1)
 LARGE_SHARE = 1 / 32
 
 
-def _along_principal_axes(probes: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Turn both sets so that boxes fit the targets tightly, also where those lie flat."""
-    probes, targets = probes - targets[:, :1], targets - targets[:, :1]
-    sample = targets[:, :: max(1, targets.shape[1] // 1024)]
-    _, axes = np.linalg.eigh(np.atleast_2d(np.cov(sample / (np.abs(sample).max() or 1))))
-    return axes.T @ probes, axes.T @ targets
-
-
 def _link(
     probes: np.ndarray,
     targets: np.ndarray,
@@ -47,9 +40,10 @@ def _link(
     root, radius = np.arange(max(probe_node.max(), target_node.max()) + 1), reach * stretch
 
     def search_large(rows: np.ndarray, cols: np.ndarray) -> None:
-        left = reach[rows]
-        turned = _along_principal_axes(probes.take(rows, axis=1), targets.take(cols, axis=1))
-        for near, leaf in near_blocks(*turned, left):
+        origin, left = targets[:, cols[:1]], reach[rows]
+        outside, inside = probes.take(rows, axis=1) - origin, targets.take(cols, axis=1) - origin
+        axes = principal_axes(inside)
+        for near, leaf in near_blocks(axes @ outside, axes @ inside, left):
             i, j = close_pairs(probes, targets, rows[near], cols[leaf], radius)
             if len(i):
                 merge(root, probe_node[i], target_node[j])

@@ -30,6 +30,11 @@ def distances(probes: np.ndarray, targets: np.ndarray, i: np.ndarray, j: np.ndar
     return np.sqrt(sum(np.square(probes.take(i, axis=1) - targets.take(j, axis=1))))
 
 
+def near_box(points: np.ndarray, lo: np.ndarray, hi: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Whether the box from ``lo`` to ``hi`` is within each point's reach."""
+    return np.sqrt(squared_lengths(points - points.clip(lo, hi))) <= reach * BOX_MARGIN
+
+
 def _halve(part: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
     size = part.shape[1]
     axis = int(np.argmax(part[:, :: size // LEAF_SIZE].var(axis=1)))
@@ -72,7 +77,7 @@ def near_blocks(
         rows = rows[reach[rows] != RETIRED]
         part, near = targets.take(cols, axis=1), probes.take(rows, axis=1)
         lo, hi = part.min(axis=1, keepdims=True), part.max(axis=1, keepdims=True)
-        keep = np.sqrt(squared_lengths(near - near.clip(lo, hi))) <= reach[rows] * BOX_MARGIN
+        keep = near_box(near, lo, hi, reach[rows])
         if on_enclosed and np.linalg.norm(hi - lo) < 2 * reach[rows].max(initial=0):
             farthest = np.sqrt(squared_lengths(np.maximum(near - lo, hi - near)))
             enclosed = farthest * BOX_MARGIN < reach[rows]

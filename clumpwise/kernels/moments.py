@@ -5,19 +5,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from clumpwise.kernels.arrow import Columns, as_lists, coordinates
-
-
-def _cells(values: np.ndarray) -> Columns:
-    """The non-zero cells of an array, by their flat position."""
-    cells = np.flatnonzero(values)
-    return {"cell": cells, "value": values.ravel()[cells]}
+from clumpwise.kernels.arrow import Columns, as_cells, as_lists, coordinates
 
 
 def cross_products(chunk: pa.Table, origin: np.ndarray) -> Iterator[Columns]:
     """The Gram matrix of a constant 1 and the vectors' offsets from ``origin``."""
     offsets = np.vstack([np.ones(chunk.num_rows), coordinates(chunk) - origin[:, None]])
-    yield _cells(offsets @ offsets.T)
+    yield as_cells(offsets @ offsets.T)
 
 
 def affine_map(centre: np.ndarray, matrix: np.ndarray):
@@ -48,7 +42,7 @@ def bin_counts(chunk: pa.Table, edges: list[np.ndarray], n_bins: int) -> Iterato
         [np.bincount(of_a[has_a & has_b], minlength=n_bins) for has_b in present]
         for of_a, has_a in zip(bins, present)
     ]
-    yield _cells(np.array(counts, dtype=float))
+    yield as_cells(np.array(counts, dtype=float))
 
 
 def rank_products(chunk: pa.Table, edges: list[np.ndarray], ranks: np.ndarray) -> Iterator[Columns]:
@@ -58,4 +52,4 @@ def rank_products(chunk: pa.Table, edges: list[np.ndarray], ranks: np.ndarray) -
     for a, b in zip(*np.triu_indices(len(bins))):
         both = present[a] & present[b]
         products[a, b] = ranks[a, b, bins[a][both]] @ ranks[b, a, bins[b][both]]
-    yield _cells(products)
+    yield as_cells(products)

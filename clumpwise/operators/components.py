@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clumpwise import settings
-from clumpwise.kernels.arrow import map_chunks, map_groups
 from clumpwise.kernels.forest import star_edges
 from clumpwise.operators.joins import join_summary
 from clumpwise.operators.points import group_key
+from clumpwise.operators.tasks import map_chunks, map_groups
 from clumpwise.session import parallelism
 from clumpwise.sources.scratch import checkpoint, scratch_table
 

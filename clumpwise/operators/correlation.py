@@ -17,7 +17,7 @@ from clumpwise.kernels.moments import bin_counts, rank_products
 from clumpwise.operators.joins import join_summary
 from clumpwise.operators.profiling import measure_values
 from clumpwise.operators.ranking import with_running_totals
-from clumpwise.operators.sums import sum_arrays
+from clumpwise.operators.tasks import sum_arrays
 from clumpwise.sources.scratch import checkpoint
 from clumpwise.sources.tables import small_table
 

@@ -6,7 +6,8 @@ Pairs grow with the square of the density, so the work is arranged to need few o
 2. Each tile counts neighbours among its own sites, stopping at ``min_pts``. That *proves* most
    cores, and the tile joins those into connected *patches*. Any other site is a patch by itself.
 3. Sites visit the tiles near them. Proven cores only link patches. Unproven sites, which have
-   few neighbours at home, list their *contacts*: what they touch of each patch.
+   few neighbours at home, list their *contacts*: what they touch of each patch. Where the cores
+   would visit too many tiles, most stay at home; see :mod:`clumpwise.operators.dense_links`.
 4. The contacts settle the remaining cores, the clusters are the connected components of the core
    patches, and every other site joins the cluster of its smallest-id core neighbour.
 """
@@ -20,8 +21,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clumpwise import settings
+from clumpwise.functions.draws import unit_draw
 from clumpwise.kernels import density
 from clumpwise.operators.components import component_labels
+from clumpwise.operators.dense_links import remaining_visits
 from clumpwise.operators.joins import broadcast_if_small, join_summary
 from clumpwise.operators.points import group_key, require_radius
 from clumpwise.operators.tiles import Tiles, one_way
@@ -30,6 +34,8 @@ from clumpwise.sources.scratch import checkpoint
 NOISE = -1
 PLACE = ["grp", "features"]
 CONTACT_SCHEMA = "src bigint, dst bigint, weight bigint, first_id bigint, min_pts bigint"
+N_TRIAL_SITES = 2000
+SITES_PER_SCOUT = 128
 
 
 @dataclass(frozen=True)
@@ -108,10 +114,30 @@ def find_contacts(sites: Tiles, rule: Density) -> DataFrame:
     Where ``src`` is an unproven site, the row also has its ``min_pts``, the ``weight`` that it
     counts in ``dst`` and the ``first_id`` that it touches there.
     """
-    probes = sites.points.drop("last_id", "n_copies", "weight").withColumnRenamed("tile", "home")
-    visitors = sites.route(probes).where(~F.col("proven") | one_way()).drop("home")
     kernel = partial(density.find_contacts, **rule.kernel_options)
-    return sites.meet(visitors, sites.n_points, kernel, CONTACT_SCHEMA).drop("tile")
+
+    def meet(visitors: DataFrame) -> DataFrame:
+        return sites.meet(visitors.drop("home"), sites.n_points, kernel, CONTACT_SCHEMA).drop("tile")
+
+    def visits(chosen: DataFrame) -> DataFrame:
+        return sites.route(chosen).where(~F.col("proven") | one_way())
+
+    def among(n_drawn: int) -> Column:
+        return unit_draw("id", "scouts") * sites.n_points < n_drawn
+
+    probes = sites.points.drop("last_id", "n_copies", "weight").withColumnRenamed("tile", "home")
+    proven = probes.where("proven")
+    allowed = settings.CORE_VISITS.get(probes.sparkSession)
+    n_trials = min(N_TRIAL_SITES, sites.n_points)
+    few_tiles = 2**sites.depth <= 4 * allowed
+    if few_tiles or visits(proven.where(among(n_trials))).count() <= allowed * n_trials:
+        return meet(visits(probes))
+
+    # A patch's first site is a scout, and so is every unproven site, being its own patch.
+    is_scout = (F.col("id") == F.col("patch")) | among(sites.n_points // SITES_PER_SCOUT)
+    scouted = checkpoint(meet(visits(probes.where(is_scout))))
+    known = component_labels(scouted.where(F.col("min_pts").isNull()))
+    return scouted.union(meet(remaining_visits(sites, proven, known)))
 
 
 def find_sparse_sites(contacts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clumpwise.kernels.moments import affine_map, cross_products
-from clumpwise.operators.sums import sum_arrays
+from clumpwise.operators.tasks import sum_arrays
 
 NEGLIGIBLE_LOADING = 1e-9
 NEGLIGIBLE_SHARE = 1e-12

@@ -30,10 +30,9 @@ def valid_points(points: DataFrame, width: int) -> DataFrame:
 
 def invalid_points(points: DataFrame, width: int) -> DataFrame:
     """All other rows, with the ``reason`` why they fail and their actual ``width``."""
-    diagnosed = points.withColumns(
+    return points.where(~is_valid_vector(F.col("features"), width)).withColumns(
         {"reason": vector_defect(F.col("features"), width), "width": F.array_size("features")}
     )
-    return diagnosed.where(F.col("reason").isNotNull())
 
 
 def group_key(by: Sequence[str]) -> Column:

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from clumpwise import settings
 from clumpwise.functions.draws import unit_draw
-from clumpwise.kernels.arrow import Kernel, both_sides, map_groups, two_sided
+from clumpwise.kernels.arrow import Kernel, two_sided
 from clumpwise.kernels.geometry import choose_cuts
 from clumpwise.operators.boxes import MAX_AXES, BoxTree, end_codegen_stage
 from clumpwise.operators.joins import broadcast_if_small
+from clumpwise.operators.tasks import both_sides, deal_groups, map_groups
 from clumpwise.session import parallelism
 from clumpwise.sources.scratch import checkpoint
 
@@ -44,6 +45,11 @@ def _rows_for_width(rows: int, width: int) -> int:
     return max(1, rows * MAX_AXES // max(width, MAX_AXES))
 
 
+def _tile_sizes(points: DataFrame) -> DataFrame:
+    width = F.max(F.size("features")).alias("width")
+    return points.groupBy(TILE).agg(F.count("*").alias("count"), width)
+
+
 @dataclass(frozen=True)
 class _Cuts:
     """For each oversized tile, the cuts that halve it up to ``depth`` times."""
@@ -52,7 +58,10 @@ class _Cuts:
     depth: int
 
     @classmethod
-    def fit(cls, points: DataFrame, sizes: DataFrame, capacity: int, depth: int, n_tiles: int):
+    def fit(
+        cls, points: DataFrame, sizes: DataFrame, capacity: int, depth: int, n_tiles: int
+    ) -> _Cuts:
+        """Choose cuts, from a bounded sample of each tile, that make at most ``n_tiles``."""
         halvings = F.least(F.ceil(F.log2(F.col("count") / capacity)), F.lit(depth)).cast("int")
         oversized = sizes.where(F.col("count") > capacity).withColumn("n_halvings", halvings)
         wanted = F.greatest(SAMPLE_ROWS_PER_TILE * F.pow(2, "n_halvings"), F.lit(MIN_SAMPLE_ROWS))
@@ -84,6 +93,7 @@ class Tiles:
     points: DataFrame
     width: int
     n_points: int
+    n_groups: int
     max_tiles: int
     depth: int
     cuts: tuple[_Cuts, ...] = ()
@@ -97,9 +107,7 @@ class Tiles:
         """
         spark = points.sparkSession
         points = points.withColumn("tile", F.lit(0).cast("bigint"))
-        sizes = points.groupBy(TILE).agg(
-            F.count("*").alias("count"), F.max(F.size("features")).alias("width")
-        )
+        sizes = _tile_sizes(points)
         n_groups, n_points, largest, width = sizes.selectExpr(
             "count(*)", "nvl(sum(count), 0)", "nvl(max(count), 0)", "nvl(max(width), 1)"
         ).first()
@@ -107,7 +115,7 @@ class Tiles:
         capacity = min(fair_share, _rows_for_width(settings.TILE_ROWS.get(spark), width))
         n_split = 2 * n_points // capacity
 
-        steps = []
+        steps, n_regions = [], n_groups
         while largest > capacity:
             needed = math.ceil(math.log2(largest / capacity))
             depth = min(needed, settings.SPLIT_DEPTH.get(spark))
@@ -115,21 +123,26 @@ class Tiles:
             points = steps[-1].apply(points)
             if depth == needed:
                 break
-            sizes = checkpoint(points.groupBy(TILE).count())
-            n_groups, largest = sizes.selectExpr("count(*)", "max(count)").first()
+            sizes = checkpoint(_tile_sizes(points))
+            n_regions, largest = sizes.selectExpr("count(*)", "max(count)").first()
         depth = sum(step.depth for step in steps)
-        return cls(points, width, n_points, n_groups + n_split, depth, tuple(steps))
+        return cls(points, width, n_points, n_groups, n_regions + n_split, depth, tuple(steps))
 
     @classmethod
     def load(cls, points: DataFrame) -> Tiles:
         """Take up stored points that were tiled earlier."""
-        sizes = points.groupBy(TILE).agg(
-            F.count("*").alias("count"), F.max(F.size("features")).alias("width")
+        *measured, last_tile = (
+            _tile_sizes(points)
+            .selectExpr(
+                "nvl(max(width), 1)",
+                "nvl(sum(count), 0)",
+                "count(DISTINCT grp)",
+                "count(*)",
+                "nvl(max(tile), 0)",
+            )
+            .first()
         )
-        width, n_points, n_tiles, last_tile = sizes.selectExpr(
-            "nvl(max(width), 1)", "nvl(sum(count), 0)", "count(*)", "nvl(max(tile), 0)"
-        ).first()
-        return cls(points, width, n_points, n_tiles, last_tile.bit_length())
+        return cls(points, *measured, depth=last_tile.bit_length())
 
     def per_tile(self, rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
         """Run a kernel on each tile's share of ``rows``, which are about as many as the points."""
@@ -182,14 +195,12 @@ class Tiles:
     def _run(
         self, frame: DataFrame, keys: list[str], n_rows: int, kernel: Kernel, schema: str
     ) -> DataFrame:
-        """Deal tiles out to tasks in turn. Hashing so few, heavy keys would leave cores idle."""
-        spark = frame.sparkSession
+        cores = parallelism(frame.sparkSession)
         tile_rows = _rows_for_width(settings.TILE_ROWS.default, self.width)
-        n_tasks = max(parallelism(spark), 3 * n_rows // tile_rows) | 1
-        start = F.hash(*(key for key in keys if key != "tile"))
-        dealt = frame.withColumn("task", F.pmod(F.col("tile") + start, n_tasks).cast("int"))
-        placed = dealt.repartitionById(n_tasks, "task")
-        return map_groups(placed, ["task", *keys], kernel, schema).drop("task")
+        # Groups and slices start their turns anywhere, so they need spare tasks not to collide.
+        n_tasks = max(min(self.n_groups, 3) * cores, 3 * n_rows // tile_rows)
+        turn = F.col("tile") + F.hash(*(key for key in keys if key != "tile"))
+        return deal_groups(frame, keys, turn, n_tasks, kernel, schema)
 
     @cached_property
     def _boxes(self) -> BoxTree:

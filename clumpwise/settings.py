@@ -11,16 +11,17 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Limit:
-    """A positive whole-number Spark setting with a default."""
+    """A whole-number Spark setting with a default."""
 
     key: str
     default: int
+    minimum: int = 1
 
     def get(self, spark: SparkSession) -> int:
         """The value in force in the session."""
         value = int(spark.conf.get(self.key, str(self.default)))
-        if value < 1:
-            raise ValueError(f"{self.key} must be at least 1, got {value}")
+        if value < self.minimum:
+            raise ValueError(f"{self.key} must be at least {self.minimum}, got {value}")
         return value
 
 
@@ -28,6 +29,8 @@ class Limit:
 TILE_ROWS = Limit("spark.clumpwise.tileRows", 65_536)
 # Probes that one task compares with a tile. A busier tile is copied to several tasks.
 VISITOR_ROWS = Limit("spark.clumpwise.visitorRows", 400_000)
+# Tiles that the average core may visit before DBSCAN sends scouts ahead to spare it the trips.
+CORE_VISITS = Limit("spark.clumpwise.coreVisits", 4, minimum=0)
 # Times a region is halved from one sample. Larger inputs are sampled again, region by region.
 SPLIT_DEPTH = Limit("spark.clumpwise.splitDepth", 10)
 # Narrow rows that may be broadcast. Larger tables are joined by shuffle.

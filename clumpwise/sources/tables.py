@@ -59,6 +59,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Spread a freshly read table over all cores if it has too few partitions to use them."""
+    """Spread a freshly read table over all cores if it may have fewer row groups than those.
+
+    Spark cuts a small table into about one split per core, but most splits can be empty.
+    """
     cores = parallelism(frame.sparkSession)
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+    small = frame.rdd.getNumPartitions() < 2 * cores
+    return frame.repartition(cores) if small and len(frame.inputFiles()) < cores else frame

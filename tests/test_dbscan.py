@@ -1,10 +1,14 @@
 """The clustering rules, on cases small enough to follow by hand and on awkward shapes."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from clumpwise import settings
+from clumpwise.operators import dense_links
 from clumpwise.operators.cluster_reports import ambiguous_borders, noise_outliers
 from clumpwise.operators.dbscan import Density, dbscan
 from clumpwise.operators.points import as_points
@@ -63,6 +67,21 @@ def test_many_small_tiles_give_the_exact_clusters(spark, tiny_limits, name, forw
     assert_rows(clustered.drop("features"), expected)
 
 
+@pytest.mark.parametrize("n_giants", [3, 64])
+def test_scouts_leave_no_link_out(spark, tiny_limits, monkeypatch, n_giants):
+    """Three slanted sheets, of which two touch in a single pair of points, and a broken chain."""
+    rng = np.random.default_rng(2)
+    sheets = np.c_[rng.uniform(0, 2, (600, 2)), rng.integers(3, size=600) * 1.2]
+    chain = np.c_[np.cumsum(rng.exponential(0.25, 200)) + 9, np.zeros((200, 2))]
+    bridge = [[1, 1, 0.15], [1, 1, 1.05]]
+    vectors = np.vstack([sheets, bridge, chain]) @ np.linalg.qr(rng.normal(size=(3, 3)))[0]
+    ids = rng.permutation(len(vectors))
+    monkeypatch.setattr(dense_links, "N_GIANTS", n_giants)
+    monkeypatch.setattr(settings, "CORE_VISITS", replace(settings.CORE_VISITS, default=0))
+    clustered = dbscan(point_frame(spark, ids, vectors), Density(1.0, 4))
+    assert_rows(clustered.drop("features"), zip(ids, *brute_force.dbscan(ids, vectors, 1.0, 4)))
+
+
 def test_groups_never_meet_and_null_is_a_group(spark, tiny_limits):
     ids, vectors = shape("clumps")
     groups = np.array([[None, None, 1, 1, 1, 2][i % 6] for i in range(len(ids))])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,14 +18,10 @@ from clumpwise.sources.scratch import checkpoint
 # Boxes use the leading coordinates only. A distance over some coordinates never exceeds the full
 # one, so no neighbour is lost.
 MAX_AXES = 16
-# 2**4 boxes share a parent, so a probe tests a few dozen of them instead of all.
-FANOUT_BITS = 4
-
-# The squared distance from coordinate x to a box along one axis.
-AXIS_GAP = (
-    "if(x{0} < lo{0}, (lo{0} - x{0}) * (lo{0} - x{0}),"
-    " if(x{0} > hi{0}, (x{0} - hi{0}) * (x{0} - hi{0}), 0d))"
-)
+# At most 2**4 boxes share a parent, so a probe tests a few dozen of them instead of all.
+MAX_FANOUT_BITS = 4
+# Relative room for rounding, always on the side of visiting a tile.
+MARGIN = 1e-12
 
 
 def end_codegen_stage(frame: DataFrame) -> DataFrame:
@@ -34,40 +32,61 @@ def end_codegen_stage(frame: DataFrame) -> DataFrame:
     return frame.coalesce(2**31 - 1)
 
 
+def _gap(axes: range) -> str:
+    """SQL for the distance from a probe to a box, written without branches for speed."""
+    beyond = [f"(abs(x{axis} - centre{axis}) - half{axis})" for axis in axes]
+    return f"sqrt(0.5d * ({' + '.join(f'{b} * ({b} + abs({b}))' for b in beyond)}))"
+
+
+def _centred(corners: DataFrame, axes: range, width: int) -> DataFrame:
+    """Boxes by ``centre`` and ``half`` width per axis, and by their ``diagonal``."""
+    columns = []
+    for axis in axes:
+        lo, hi = f"0.5d * lo{axis}", f"0.5d * hi{axis}"
+        half = f"{hi} - {lo} + {MARGIN}d * (abs({hi}) + abs({lo}))"
+        # Columns that cannot be null make for much smaller generated code.
+        columns.append(f"nvl({lo} + {hi}, 0d) AS centre{axis}")
+        columns.append(f"least({half}, {sys.float_info.max}d) AS half{axis}")
+    squares = " + ".join(f"half{axis} * half{axis}" for axis in axes)
+    diagonal = F.expr(f"2 * sqrt({squares})") if width <= MAX_AXES else F.lit(math.inf)
+    return corners.selectExpr("*", *columns).withColumn("diagonal", diagonal)
+
+
 @dataclass(frozen=True)
 class BoxTree:
     """Per level, from the root down to single tiles, one box per ``grp`` and ``tile`` prefix."""
 
     levels: list[DataFrame]
-    n_axes: int
+    axes: range
+    fanout_bits: int
 
     @classmethod
     def measure(
         cls, points: DataFrame, width: int, depth: int, max_tiles: int, totals: Sequence[Column]
     ) -> BoxTree:
         """Measure tiled points. ``totals`` are further aggregates to keep at every level."""
-        axes = range(min(width, MAX_AXES))
+        axes, n_levels = range(min(width, MAX_AXES)), max(1, math.ceil(depth / MAX_FANOUT_BITS))
+        fanout_bits = math.ceil(depth / n_levels)
         sides = [(side, fold, a) for side, fold in (("lo", "min"), ("hi", "max")) for a in axes]
-        # Columns that cannot be null make for much smaller generated code.
-        of_points = [F.expr(f"nvl({f}(get(features, {a})), 0d) AS {s}{a}") for s, f, a in sides]
+        of_points = [F.expr(f"{fold}(features[{a}]) AS {side}{a}") for side, fold, a in sides]
         levels = [checkpoint(points.groupBy("grp", "tile").agg(*of_points, *totals))]
-        for _ in range(FANOUT_BITS, depth, FANOUT_BITS):
-            of_boxes = [F.expr(f"nvl({f}({s}{a}), 0d) AS {s}{a}") for s, f, a in sides]
-            parent = F.shiftright("tile", FANOUT_BITS).alias("tile")
+        while len(levels) < n_levels:
+            of_boxes = [F.expr(f"{fold}({side}{a}) AS {side}{a}") for side, fold, a in sides]
+            parent = F.shiftright("tile", fanout_bits).alias("tile")
             levels.insert(0, checkpoint(levels[0].groupBy("grp", parent).agg(*of_boxes, *totals)))
 
-        squares = " + ".join(f"(hi{a} - lo{a}) * (hi{a} - lo{a})" for a in axes)
-        diagonal = F.expr(f"sqrt({squares})" if width <= MAX_AXES else "double('inf')")
         few = max_tiles <= settings.BROADCAST_ROWS.get(points.sparkSession)
-        sized = [(boxes, max_tiles if few else boxes.count()) for boxes in levels]
-        hinted = [broadcast_if_small(boxes.withColumn("diagonal", diagonal), n) for boxes, n in sized]
-        return cls(hinted, len(axes))
+        hinted = [
+            broadcast_if_small(_centred(boxes, axes, width), max_tiles if few else boxes.count())
+            for boxes in levels
+        ]
+        return cls(hinted, axes, fanout_bits)
 
     def route(self, probes: DataFrame) -> DataFrame:
         """One row per probe and ``tile`` whose box lies within the probe's ``reach``."""
-        visitors = self._start(probes)
+        visitors, is_near = self._start(probes), f"{_gap(self.axes)} <= {1 + MARGIN}d * reach"
         for boxes in self.levels:
-            visitors = self._descend(visitors, boxes).where(f"{self._gap} <= reach")
+            visitors = self._descend(visitors, boxes).where(is_near)
         return end_codegen_stage(visitors.select(*probes.columns, "tile"))
 
     def route_or_enclose(self, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -75,7 +94,7 @@ class BoxTree:
         # A box is partly within reach if its gap lies between reach - diagonal and reach. Stated
         # as an offset from the middle of that range, each test computes the gap only once.
         half = "least(diagonal / 2, reach)"
-        offset, slack = f"{self._gap} - (reach - {half})", f"({half} + 1e-9d * reach)"
+        offset, slack = f"{_gap(self.axes)} - (reach - {half})", f"({half} + {MARGIN}d * reach)"
         visitors, enclosed = self._start(probes), []
         for boxes in self.levels:
             tested = self._descend(visitors, boxes)
@@ -85,18 +104,13 @@ class BoxTree:
         visitors = end_codegen_stage(visitors.select(*probes.columns, "tile"))
         return visitors, reduce(DataFrame.unionByName, enclosed)
 
-    @property
-    def _gap(self) -> str:
-        return f"sqrt({' + '.join(map(AXIS_GAP.format, range(self.n_axes)))})"
-
     def _start(self, probes: DataFrame) -> DataFrame:
-        axes = (f"nvl(get(features, {axis}), 0d) AS x{axis}" for axis in range(self.n_axes))
-        return probes.selectExpr("*", *axes)
+        return probes.selectExpr("*", *(f"nvl(features[{a}], 0d) AS x{a}" for a in self.axes))
 
     def _descend(self, visitors: DataFrame, boxes: DataFrame) -> DataFrame:
         """Pair probes with the children, among ``boxes``, of the boxes that they have reached."""
         if boxes is self.levels[0]:
             return end_codegen_stage(visitors).join(boxes, "grp")
         arrived = visitors.withColumn("parent", F.col("tile")).drop(*boxes.drop("grp").columns)
-        children = boxes.withColumn("parent", F.shiftright("tile", FANOUT_BITS))
+        children = boxes.withColumn("parent", F.shiftright("tile", self.fanout_bits))
         return end_codegen_stage(arrived).join(children, ["grp", "parent"])

@@ -31,9 +31,9 @@ def _as_stars(edges: DataFrame) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each vertex, the one with the lowest draw among itself and its neighbours."""
-    draws = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("src", "dst")]
-    ends = edges.select("grp", F.least(*draws).alias("draw"), F.explode(F.array("src", "dst")))
-    return ends.groupBy("grp", F.col("col").alias("id")).agg(F.min("draw")["id"].alias("component"))
+    lower = F.expr(f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst) AS lower")
+    ends = edges.select("grp", lower, F.explode(F.array("src", "dst")).alias("id"))
+    return ends.groupBy("grp", "id").agg(F.expr(f"min_by(lower, xxhash64({seed}, lower)) component"))
 
 
 def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -197,8 +197,8 @@ class Tiles:
     ) -> DataFrame:
         cores = parallelism(frame.sparkSession)
         tile_rows = _rows_for_width(settings.TILE_ROWS.default, self.width)
-        # Groups and slices start their turns anywhere, so they need spare tasks not to collide.
-        n_tasks = max(min(self.n_groups, 3) * cores, 3 * n_rows // tile_rows)
+        # Groups start their turns anywhere, so they need spare tasks not to collide.
+        n_tasks = max(min(self.n_groups, 3) * cores, 2 * n_rows // tile_rows)
         turn = F.col("tile") + F.hash(*(key for key in keys if key != "tile"))
         return deal_groups(frame, keys, turn, n_tasks, kernel, schema)
 

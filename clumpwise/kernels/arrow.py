@@ -66,8 +66,11 @@ def run_kernel(
 
 
 def two_sided(kernel: Kernel, table: pa.Table) -> Iterator[Columns]:
-    """Call ``kernel(probes, targets)`` on a group that has both, told apart by ``is_probe``."""
+    """Call ``kernel(probes, targets)`` on a group that has both, told apart by ``is_probe``.
+
+    Both come sorted by ``id``, so that a task that is run again gives the same rows.
+    """
     probes = table.filter(table["is_probe"])
     targets = table.filter(pc.invert(table["is_probe"]))
     if probes.num_rows and targets.num_rows:
-        yield from kernel(probes, targets)
+        yield from kernel(probes.sort_by("id"), targets.sort_by("id"))

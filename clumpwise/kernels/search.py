@@ -87,7 +87,6 @@ def nearest_targets(
     probes: pa.Table, targets: pa.Table, k: int, tolerance: float
 ) -> Iterator[Columns]:
     """Each probe with its ``k`` nearest targets in reach, and the reach left worth searching."""
-    targets = targets.sort_by("id")
     p, q = coordinates(probes), coordinates(targets)
     probe_family, target_family = _family_codes(probes, targets)
     reach = probes["reach"].to_numpy().copy()

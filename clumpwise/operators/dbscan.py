@@ -90,7 +90,8 @@ def _sites(points: DataFrame, rule: Density, by: Sequence[str]) -> DataFrame:
 
     # The greatest ids of a pile each see a different number of points, so they stay apart.
     # Every id below them is a core, and one site stands for all of those.
-    from_top = F.row_number().over(Window.partitionBy(PLACE).orderBy(F.desc("id")))
+    pile = Window.partitionBy(F.xxhash64(*PLACE), *PLACE)
+    from_top = F.row_number().over(pile.orderBy(F.desc("id")))
     greatest = keyed.select(*PLACE, F.col("id").alias("last_id"), from_top.alias("from_top"))
     first_id = F.when(F.col("from_top") == min_pts, F.col("id")).otherwise(F.col("last_id"))
     return (

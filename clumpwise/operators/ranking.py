@@ -42,7 +42,9 @@ def with_row_number(
     ranged = _in_ranges(frame, order, by)
     ranges = ranged.groupBy(RANGE).agg(F.count("*").alias("n"), F.min("sort_row").alias("first"))
     shift = _sum_over("n", _earlier(["grp"], "sort_range")) - F.col("first")
-    shifted = ranged.join(ranges.select(*RANGE, shift.alias("sort_shift")), RANGE)
+    shifts = ranges.select(*RANGE, shift.alias("sort_shift"))
+    # Without groups there is just one shift per partition.
+    shifted = ranged.join(shifts if by else F.broadcast(shifts), RANGE)
     return shifted.select(*frame.columns, (F.col("sort_row") + F.col("sort_shift")).alias(name))
 
 

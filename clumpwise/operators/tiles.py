@@ -34,6 +34,10 @@ SAMPLE_ROWS_PER_TILE = 64
 MIN_SAMPLE_ROWS = 2048
 CUTS_SCHEMA = "cut_axis array<int>, cut_value array<double>, cut_id array<bigint>"
 CUTS_PER_STAGE = 5
+# Up to this many rows, even a tile that all probes visit is light work.
+ALWAYS_LIGHT_ROWS = 100_000
+LOAD_SAMPLE_ROWS = 20_000
+LOAD_SAMPLE_SHARE = 1 / 16
 
 
 def one_way() -> Column:
@@ -107,7 +111,7 @@ class Tiles:
         """
         spark = points.sparkSession
         points = points.withColumn("tile", F.lit(0).cast("bigint"))
-        sizes = _tile_sizes(points)
+        sizes = checkpoint(_tile_sizes(points))
         n_groups, n_points, largest, width = sizes.selectExpr(
             "count(*)", "nvl(sum(count), 0)", "nvl(max(count), 0)", "nvl(max(width), 1)"
         ).first()
@@ -175,22 +179,31 @@ class Tiles:
 
         A tile with too many visitors is copied, and each copy meets one slice of them.
         """
-        limit = _rows_for_width(settings.VISITOR_ROWS.get(visitors.sparkSession), self.width)
-        targets, keys, n_rows = self.points, TILE, self.n_points
-        if max(n_probes, self.n_points) > limit:
-            load = checkpoint(visitors.groupBy(TILE).count())
-            n_rows += load.selectExpr("nvl(sum(count), 0)").first()[0]
-            slices = load.select(*TILE, F.ceil(F.col("count") / limit).alias("slice"))
-            slices = broadcast_if_small(slices, self.max_tiles)
-            visitors = visitors.join(slices, TILE).withColumn(
-                "slice", F.pmod(F.xxhash64("id"), "slice")
-            )
-            targets = targets.join(slices, TILE).withColumn(
-                "slice", F.explode(F.sequence(F.lit(0), F.col("slice") - 1))
-            )
-            keys = [*TILE, "slice"]
-        both = both_sides(visitors, targets)
-        return self._run(both, keys, n_rows, partial(two_sided, kernel), schema).drop("slice")
+        rows, keys, n_rows = both_sides(visitors, self.points), TILE, self.n_points
+        limit = _rows_for_width(settings.VISITOR_ROWS.get(rows.sparkSession), self.width)
+        if max(n_probes, self.n_points) > min(limit, ALWAYS_LIGHT_ROWS):
+            rows, n_visits = self._in_slices(rows, n_probes, limit)
+            keys, n_rows = [*TILE, "slice"], n_rows + n_visits
+        return self._run(rows, keys, n_rows, partial(two_sided, kernel), schema).drop("slice")
+
+    def _in_slices(self, rows: DataFrame, n_probes: int, limit: int) -> tuple[DataFrame, int]:
+        """Give each probe one ``slice`` of its tile and each target all; also count the visits.
+
+        Where probes are few, all are counted, and tiles that none visits are left out. Otherwise
+        a sample tells the busy tiles well enough.
+        """
+        rate = min(1.0, max(LOAD_SAMPLE_ROWS, LOAD_SAMPLE_SHARE * self.n_points) / max(n_probes, 1))
+        counted = rows.where(F.col("is_probe") & (unit_draw("id", "load") < rate))
+        load = checkpoint(counted.groupBy(TILE).agg((F.count("*") / rate).alias("visits")))
+        n_visits = int(load.selectExpr("nvl(sum(visits), 0)").first()[0])
+        slice_rows = min(limit, max(LOAD_SAMPLE_ROWS, 1.5 * n_visits / parallelism(rows.sparkSession)))
+
+        slices = load.select(*TILE, F.ceil(F.col("visits") / slice_rows).alias("n_slices"))
+        how = "inner" if rate == 1 else "left"
+        joined = rows.join(broadcast_if_small(slices, self.max_tiles), TILE, how)
+        one, each = "array(pmod(xxhash64(id), nvl(n_slices, 1)))", "sequence(0, nvl(n_slices, 1) - 1)"
+        chosen = f"explode(if(is_probe, {one}, {each})) AS slice"
+        return joined.selectExpr(*rows.columns, chosen), n_visits
 
     def _run(
         self, frame: DataFrame, keys: list[str], n_rows: int, kernel: Kernel, schema: str

@@ -38,6 +38,6 @@ BROADCAST_ROWS = Limit("spark.clumpwise.broadcastRows", 250_000)
 # Rows above which one join key is handled apart from the others.
 HOT_KEY_ROWS = Limit("spark.clumpwise.hotKeyRows", 50_000)
 # Edges of a graph that one task merges at a time.
-TASK_EDGES = Limit("spark.clumpwise.taskEdges", 1_000_000)
+TASK_EDGES = Limit("spark.clumpwise.taskEdges", 500_000)
 # Points per block where every distance counts, as in the exact silhouette.
 BLOCK_ROWS = Limit("spark.clumpwise.blockRows", 32_768)

@@ -68,8 +68,9 @@ def score_songs(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def cluster_points(spark: SparkSession, args: Arguments) -> DataFrame:
     """Cluster a Parquet point set and quarantine its invalid vectors."""
-    points, rule = _points(spark, args), _rule(args)
-    return point_clustering.run_clustering(points, rule, args.dimensions, args.output, args.truncate)
+    return point_clustering.run_clustering(
+        _points(spark, args), _rule(args), args.dimensions, args.output, args.truncate
+    )
 
 
 def cluster_resumably(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -43,9 +43,10 @@ def label_agreement(clustered: DataFrame, label_columns: Sequence[str]) -> DataF
     """
     cells = _cells(clustered.where(F.col("cluster_id") != NOISE), label_columns).dropna()
     size = F.sum("n_points").alias("size")
+    agreeing = F.sum(pairs_among(F.col("n_points"))).alias("both")
     by_cluster = (
         cells.groupBy("label_column", "cluster_id")
-        .agg(size, F.max("n_points").alias("top"), F.sum(pairs_among(F.col("n_points"))).alias("both"))
+        .agg(size, F.max("n_points").alias("top"), agreeing)
         .groupBy("label_column")
         .agg(
             F.sum("size").alias("n_points"),

@@ -69,17 +69,18 @@ class BoxTree:
         fanout_bits = math.ceil(depth / n_levels)
         sides = [(side, fold, a) for side, fold in (("lo", "min"), ("hi", "max")) for a in axes]
         of_points = [F.expr(f"{fold}(features[{a}]) AS {side}{a}") for side, fold, a in sides]
-        levels = [checkpoint(points.groupBy("grp", "tile").agg(*of_points, *totals))]
-        while len(levels) < n_levels:
-            of_boxes = [F.expr(f"{fold}({side}{a}) AS {side}{a}") for side, fold, a in sides]
-            parent = F.shiftright("tile", fanout_bits).alias("tile")
-            levels.insert(0, checkpoint(levels[0].groupBy("grp", parent).agg(*of_boxes, *totals)))
+        of_boxes = [F.expr(f"{fold}({side}{a}) AS {side}{a}") for side, fold, a in sides]
+        corners, levels = points.groupBy("grp", "tile").agg(*of_points, *totals), []
+        for level in range(n_levels):
+            if level:
+                parent = F.shiftright("tile", fanout_bits).alias("tile")
+                corners = levels[0].groupBy("grp", parent).agg(*of_boxes, *totals)
+            # Stored in their final form: a filter pushed through the many derived columns makes
+            # the optimiser infer exponentially many constraints.
+            levels.insert(0, checkpoint(_centred(corners, axes, width)))
 
         few = max_tiles <= settings.BROADCAST_ROWS.get(points.sparkSession)
-        hinted = [
-            broadcast_if_small(_centred(boxes, axes, width), max_tiles if few else boxes.count())
-            for boxes in levels
-        ]
+        hinted = [broadcast_if_small(each, max_tiles if few else each.count()) for each in levels]
         return cls(hinted, axes, fanout_bits)
 
     def route(self, probes: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from clumpwise.operators.joins import join_summary
 from clumpwise.operators.points import group_key
 from clumpwise.operators.tasks import map_chunks, map_groups
 from clumpwise.session import parallelism
-from clumpwise.sources.scratch import checkpoint, scratch_table
+from clumpwise.sources.scratch import checkpoint
 
 EDGE_SCHEMA = "grp string, src bigint, dst bigint"
 
@@ -33,7 +33,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each vertex, the one with the lowest draw among itself and its neighbours."""
     lower = F.expr(f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst) AS lower")
     ends = edges.select("grp", lower, F.explode(F.array("src", "dst")).alias("id"))
-    return ends.groupBy("grp", "id").agg(F.expr(f"min_by(lower, xxhash64({seed}, lower)) component"))
+    leader = F.expr(f"min_by(lower, xxhash64({seed}, lower)) AS component")
+    return ends.groupBy("grp", "id").agg(leader)
 
 
 def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -59,15 +60,15 @@ def component_labels(edges: DataFrame) -> DataFrame:
     limit = settings.TASK_EDGES.get(edges.sparkSession)
     edges, passes = checkpoint(_as_stars(edges)), []
     while edges.count() > limit:
-        leaders = scratch_table(_choose_leaders(edges, seed=len(passes)))
+        leaders = checkpoint(_choose_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        merged = _relabel(scratch_table(_relabel(edges, "src", leaders)), "dst", leaders)
+        merged = _relabel(_relabel(edges, "src", leaders), "dst", leaders)
         edges = checkpoint(_as_stars(merged.where("src != dst")))
 
     stars = map_groups(edges, ["grp"], star_edges, "src bigint, dst bigint")
     labels = stars.toDF("grp", "id", "component")
     for leaders in reversed(passes):
-        labels = scratch_table(_relabel(leaders, "component", labels))
+        labels = checkpoint(_relabel(leaders, "component", labels))
     return _name_by_least_id(labels) if passes else labels
 
 

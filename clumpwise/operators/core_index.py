@@ -27,7 +27,7 @@ class CoreIndex:
         """Index the cores in the output of :func:`~clumpwise.operators.dbscan.dbscan`."""
         cores = (
             clustered.where(F.col("role") == "core")
-            .groupBy(group_key(()), "features", "cluster_id")
+            .groupBy(group_key(), "features", "cluster_id")
             .agg(F.min("id").alias("id"))
         )
         return cls(Tiles.split(checkpoint(cores.withColumn("value", F.col("id")))))

@@ -15,7 +15,7 @@ from clumpwise.sources.scratch import checkpoint
 
 def keyed_points(points: DataFrame) -> DataFrame:
     """Store a point set in the form that tiles take, as one group."""
-    return checkpoint(points.select(group_key(()), "id", "features"))
+    return checkpoint(points.select(group_key(), "id", "features"))
 
 
 def weighted_sites(keyed: DataFrame) -> Tiles:
@@ -27,7 +27,7 @@ def weighted_sites(keyed: DataFrame) -> Tiles:
 
 
 def pairs_in_tiles(tiles: Tiles, epsilon: float, reach: float) -> DataFrame:
-    """The pairs within ``epsilon`` that turn up when a point searches the boxes within ``reach``."""
+    """The pairs within ``epsilon`` that points find by searching the boxes within ``reach``."""
     probes = tiles.points.withColumnRenamed("tile", "home").withColumn("reach", F.lit(float(reach)))
     visitors = tiles.route(probes).where(one_way() | (F.col("home") == F.col("tile")))
     kernel = partial(list_pairs, radius=float(epsilon))
@@ -72,7 +72,7 @@ def fold_within(keyed: DataFrame, targets: Tiles, epsilon: float, fold: str) ->
 def count_within(probes: DataFrame, targets: DataFrame, epsilon: float) -> DataFrame:
     """``id`` and ``n_within`` of each probe that has targets within ``epsilon``."""
     keyed = keyed_points(probes)
-    sites = weighted_sites(keyed if targets is probes else targets.withColumn("grp", group_key(())))
+    sites = weighted_sites(keyed if targets is probes else targets.withColumn("grp", group_key()))
     counts = fold_within(keyed, sites, epsilon, "sum")
     return counts.select("id", F.col("value").alias("n_within"))
 

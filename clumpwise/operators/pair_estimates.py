@@ -82,7 +82,7 @@ def estimate_pair_counts(
     """
     radii = sorted(map(float, radii))
     require_radius(radii[0])
-    sites = weighted_sites(points.select(group_key(()), "id", "features"))
+    sites = weighted_sites(points.select(group_key(), "id", "features"))
     n_points = sites.points.selectExpr("nvl(sum(value), 0)").first()[0]
     estimates, n_probes = [(0.0, 0.0)] * len(radii), 2 * N_PROBES
     while n_points:

@@ -35,7 +35,7 @@ def invalid_points(points: DataFrame, width: int) -> DataFrame:
     )
 
 
-def group_key(by: Sequence[str]) -> Column:
+def group_key(by: Sequence[str] = ()) -> Column:
     """One never-null text column, ``grp``, that stands for any number of grouping columns."""
     if not by:
         return F.lit("").alias("grp")

@@ -196,14 +196,15 @@ class Tiles:
         counted = rows.where(F.col("is_probe") & (unit_draw("id", "load") < rate))
         load = checkpoint(counted.groupBy(TILE).agg((F.count("*") / rate).alias("visits")))
         n_visits = int(load.selectExpr("nvl(sum(visits), 0)").first()[0])
-        slice_rows = min(limit, max(LOAD_SAMPLE_ROWS, 1.5 * n_visits / parallelism(rows.sparkSession)))
+        fair_share = 1.5 * n_visits / parallelism(rows.sparkSession)
+        slice_rows = min(limit, max(LOAD_SAMPLE_ROWS, fair_share))
 
         slices = load.select(*TILE, F.ceil(F.col("visits") / slice_rows).alias("n_slices"))
         how = "inner" if rate == 1 else "left"
         joined = rows.join(broadcast_if_small(slices, self.max_tiles), TILE, how)
-        one, each = "array(pmod(xxhash64(id), nvl(n_slices, 1)))", "sequence(0, nvl(n_slices, 1) - 1)"
-        chosen = f"explode(if(is_probe, {one}, {each})) AS slice"
-        return joined.selectExpr(*rows.columns, chosen), n_visits
+        chosen = "if(is_probe, array(pmod(xxhash64(id), n_slices)), sequence(0, n_slices - 1))"
+        sliced = joined.fillna({"n_slices": 1}).withColumn("slice", F.explode(F.expr(chosen)))
+        return sliced.drop("n_slices"), n_visits
 
     def _run(
         self, frame: DataFrame, keys: list[str], n_rows: int, kernel: Kernel, schema: str

@@ -12,9 +12,10 @@ from clumpwise.operators.categories import frequent_first, indicators
 from clumpwise.operators.cluster_reports import clustering_totals
 from clumpwise.operators.dbscan import Density, dbscan
 from clumpwise.operators.experiments import Settings, cluster_at_settings, settings_table
+from clumpwise.operators.grouping import Grouping
 from clumpwise.operators.pca import FeatureSpace
 from clumpwise.operators.points import invalid_points, leading_coordinates, valid_points
-from clumpwise.operators.quality import Grouping
+from clumpwise.operators.quality import calinski_harabasz
 from clumpwise.sources.scratch import checkpoint
 from clumpwise.sources.tables import write_table
 
@@ -90,7 +91,7 @@ def run_parameter_selection(points: DataFrame, settings: Settings, output: str)
     variants = settings_table(points.sparkSession, settings)
     clustered = checkpoint(cluster_at_settings(points, settings))
     totals = clustering_totals(clustered, ["setting"]).select("setting", "n_clusters", "n_noise")
-    scores = Grouping(clustered, "cluster_id", ["setting"]).calinski_harabasz()
+    scores = calinski_harabasz(Grouping(clustered, "cluster_id", ["setting"]))
     report = checkpoint(
         variants.join(F.broadcast(totals), "setting", "left")
         .fillna(0)

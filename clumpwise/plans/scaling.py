@@ -65,5 +65,6 @@ def run_log_load(lines: DataFrame, output: str) -> DataFrame:
     """Write ``runs`` and, with their raw text, ``quarantined_lines``; return the rows of both."""
     parsed = parse_runs(lines)
     runs = write_table(parsed.where("is_valid").drop("raw_line"), output, "runs")
-    damaged = write_table(parsed.where("NOT is_valid").drop(*RUN_FIELDS), output, "quarantined_lines")
-    return runs.unionByName(damaged.drop("raw_line"), allowMissingColumns=True)
+    damaged = parsed.where("NOT is_valid").drop(*RUN_FIELDS)
+    quarantined = write_table(damaged, output, "quarantined_lines")
+    return runs.unionByName(quarantined.drop("raw_line"), allowMissingColumns=True)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from clumpwise import songs
 from clumpwise.operators.cluster_reports import cluster_sizes, clustering_totals
 from clumpwise.operators.dbscan import NOISE, Density, dbscan
+from clumpwise.operators.grouping import Grouping
 from clumpwise.operators.nearest import nearest_neighbors
-from clumpwise.operators.quality import Grouping
+from clumpwise.operators.quality import SCORES, quality_scores
 from clumpwise.operators.sampling import in_portable_sample
 from clumpwise.plans.song_cleaning import clean_songs, report_genres
 from clumpwise.plans.song_features import song_points
@@ -19,7 +20,6 @@ from clumpwise.sources.tables import small_table, write_table
 
 STANDARD_RULE = Density(songs.EPSILON, songs.MIN_PTS)
 FORWARD_RULE = Density(songs.EPSILON, songs.MIN_PTS, forward=True)
-SCORES = ("calinski_harabasz", "davies_bouldin", "silhouette")
 # Distances this close are equal but for the rounding of the projection.
 TIE_TOLERANCE = 1e-12
 
@@ -68,7 +68,7 @@ def run_song_scoring(
         clustered.selectExpr("id", *axes, "cluster_id", *songs.CATEGORIES), output, "cluster_map"
     )
     counts = clustering_totals(clustered).select("n_points", "n_clusters", "n_noise")
-    scores = Grouping(clustered, "cluster_id").scores().select(*SCORES)
+    scores = quality_scores(Grouping(clustered, "cluster_id")).select(*SCORES)
     row = (*counts.first(), *(scores.first() or [None] * len(SCORES)))
     schema = f"{counts.schema.toDDL()}, {scores.schema.toDDL()}"
     return small_table(table.sparkSession, [row], schema)

@@ -1,7 +1,6 @@
 """Density clustering of songs, prepared points and other tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clumpwise import songs
 from clumpwise.operators import components

@@ -35,7 +35,8 @@ RESUMED_CLUSTERS = f"SELECT id, cluster_id, role FROM {sql.clustered(sql.POINTS,
 UPDATED_CLUSTERS = f"""
 WITH winners AS (
     SELECT id, features FROM point_feed
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY sent_at DESC NULLS LAST, event_id DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY sent_at DESC NULLS LAST, event_id DESC) = 1),
 merged AS MATERIALIZED (FROM winners UNION ALL FROM points ANTI JOIN winners USING (id))
 SELECT id, now.cluster_id, now.role, earlier.cluster_id AS previous_cluster_id
 FROM {sql.clustered(sql.valid("merged", 14), 2, 20)} now

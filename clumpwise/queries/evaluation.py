@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clumpwise import songs
-from clumpwise.operators import agreement, cluster_reports, experiments
+from clumpwise.operators import agreement, cluster_reports, experiments, quality
 from clumpwise.operators.dbscan import NOISE, dbscan
+from clumpwise.operators.grouping import Grouping
 from clumpwise.operators.pca import FeatureSpace
 from clumpwise.operators.profiling import one_row_each
-from clumpwise.operators.quality import Grouping
+from clumpwise.operators.silhouette import approximate_silhouettes, silhouettes
 from clumpwise.operators.tsne import tsne_map
 from clumpwise.plans import point_clustering, song_clustering, song_features
 from clumpwise.plans.song_clustering import STANDARD_RULE
@@ -44,6 +45,12 @@ def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return cluster_reports.cluster_shapes(checkpoint(_clustered_points(spark, folder)))
 
 
+def core_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """How many cores reach each point, and the first of them: the labels before merging."""
+    points = inputs.sound_points(spark, folder)
+    return cluster_reports.core_labels(points, songs.EPSILON, songs.MIN_PTS)
+
+
 def noise_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The points that no cluster takes, and how far each lies from the nearest core."""
     return cluster_reports.noise_outliers(inputs.sound_points(spark, folder), STANDARD_RULE)
@@ -56,24 +63,24 @@ def ambiguous_borders(spark: SparkSession, folder: str) -> DataFrame:
 
 def calinski_harabasz(spark: SparkSession, folder: str) -> DataFrame:
     """How well genres and subgenres separate the points, by variance between and within them."""
-    scores = _by_each_category(spark, folder).calinski_harabasz()
+    scores = quality.calinski_harabasz(_by_each_category(spark, folder))
     sums = ["n_points", "n_groups", "between_ss", "within_ss"]
     return one_row_each(scores, "label_column", songs.CATEGORIES, sums)
 
 
 def davies_bouldin(spark: SparkSession, folder: str) -> DataFrame:
     """How much each genre and each subgenre overlaps the one most like it."""
-    return _by_each_category(spark, folder).davies_bouldin()
+    return quality.davies_bouldin(_by_each_category(spark, folder))
 
 
 def silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """How much nearer each point is to its own genre than to the next, exactly."""
-    return Grouping(inputs.labelled_points(spark, folder), songs.GENRE).silhouettes()
+    return silhouettes(Grouping(inputs.labelled_points(spark, folder), songs.GENRE))
 
 
 def silhouette_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Each genre's mean silhouette, estimated in linear time."""
-    return Grouping(inputs.labelled_points(spark, folder), songs.GENRE).approximate_silhouettes()
+    return approximate_silhouettes(Grouping(inputs.labelled_points(spark, folder), songs.GENRE))
 
 
 def cluster_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +91,7 @@ def cluster_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("variant", F.explode(F.lit(variants)))
         .where((F.col("variant") == "with_noise") | (F.col("cluster_id") != NOISE))
     )
-    scores = Grouping(scored, "cluster_id", by=["variant"]).scores()
+    scores = quality.quality_scores(Grouping(scored, "cluster_id", by=["variant"]))
     return one_row_each(scores, "variant", variants, ["n_points", "n_groups"])
 
 

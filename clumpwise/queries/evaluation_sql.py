@@ -29,6 +29,12 @@ SELECT cluster_id, n_points, count(*) FILTER (role = 'core') AS n_core, centroid
 FROM clusters JOIN {_shapes("clusters", "cluster_id")} USING (cluster_id)
 WHERE cluster_id != -1 GROUP BY ALL"""
 
+CORE_LABELS = f"""
+WITH near AS MATERIALIZED {sql.close_pairs(sql.POINTS, 2)},
+cores AS (SELECT src AS label FROM near GROUP BY src HAVING count(*) >= 20)
+SELECT src AS id, count(*) >= 20 AS is_core, count(label) AS n_labels, min(label) AS first_label
+FROM near LEFT JOIN cores ON dst = label GROUP BY src"""
+
 NOISE_OUTLIERS = f"""
 WITH {CLUSTERS},
 around AS (

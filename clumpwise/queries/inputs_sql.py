@@ -14,7 +14,8 @@ DRAW = f"('0x' || md5('{songs.SEED}:' || id)[:8])::BIGINT"
 YEAR = "try_cast(regexp_extract(track_album_release_date, '^[0-9]{4}') AS INTEGER)"
 MEASURE_NAMES = f"(SELECT unnest({list(songs.MEASURES)}) AS measure)"
 COLUMN_NAMES = f"""(
-    SELECT unnest({list(songs.COLUMNS)}) AS column_name, unnest(range(1, 24))::INTEGER AS ordinal)"""
+    SELECT unnest({list(songs.COLUMNS)}) AS column_name,
+        unnest(range(1, 24))::INTEGER AS ordinal)"""
 KIND = f"if(column_name IN {songs.MEASURES}, 'numeric', 'text')"
 
 
@@ -99,7 +100,8 @@ PARSED_LINES = f"""(
     SELECT *, {", ".join(f"nullif(f[{i}], '') AS {c}" for i, c in enumerate(songs.COLUMNS, 1))}
     FROM (
         SELECT *, [
-            replace(regexp_extract(x, '^{QUOTED}', 1), '""', '"') || regexp_replace(x, '^{QUOTED}', '')
+            replace(regexp_extract(x, '^{QUOTED}', 1), '""', '"')
+                || regexp_replace(x, '^{QUOTED}', '')
             FOR x IN regexp_extract_all(raw_line || ',', '((?:{QUOTED})?[^,]*),', 1)] AS f
         FROM song_lines))"""
 RECORDS = f"(FROM {PARSED_LINES} WHERE raw_line NOT IN ('', '{HEADER}'))"

@@ -24,7 +24,8 @@ def csv_read_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_infer_types(spark: SparkSession, folder: str) -> DataFrame:
     """The narrowest type that holds each CSV column, with the field counts that decide it."""
-    return song_cleaning.run_typed_load(inputs.song_lines(spark, folder), new_folder(spark, "typed"))
+    lines = inputs.song_lines(spark, folder)
+    return song_cleaning.run_typed_load(lines, new_folder(spark, "typed"))
 
 
 def cast_failures(spark: SparkSession, folder: str) -> DataFrame:

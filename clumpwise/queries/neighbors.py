@@ -55,7 +55,7 @@ def ring_candidate_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def k_distances(spark: SparkSession, folder: str) -> DataFrame:
-    """The radius above which each point is a core, for each minimum tried: a guide to the radius."""
+    """A guide to the radius: above which one each point is a core, for each minimum tried."""
     return nearest.k_distances(inputs.sound_points(spark, folder), MINIMUMS)
 
 

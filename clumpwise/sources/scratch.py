@@ -28,17 +28,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and cut its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute ``frame`` once, store it in the shared folder and cut its lineage.
 
-
-def scratch_table(frame: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but through Parquet.
-
-    Loops need this form: a checkpoint inherits the size estimate of its plan, which every join
-    multiplies, whereas a table starts again from its true size.
+    ``DataFrame.checkpoint`` keeps the size estimate of the plan that it replaces. Each join
+    multiplies estimates, so along a chain of checkpoints their digits grow exponentially until
+    planning stalls. The stored rows are therefore wrapped anew, without an estimate.
     """
-    path = new_folder(frame.sparkSession, "scratch")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    shared_folder(spark)
+    stored = frame.checkpoint()._jdf
+    rows, schema = stored.logicalPlan().rdd(), stored.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, schema, False), spark)

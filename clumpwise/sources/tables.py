@@ -42,8 +42,8 @@ def write_tables(
 
     with ThreadPoolExecutor(len(builders)) as pool:
         # Each thread gets its own copy of the caller's job properties.
-        tasks = {name: pool.submit(inheritable_thread_target(spark)(write), name) for name in builders}
-    return {name: task.result() for name, task in tasks.items()}
+        tasks = [pool.submit(inheritable_thread_target(spark)(write), name) for name in builders]
+    return {name: task.result() for name, task in zip(builders, tasks)}
 
 
 def is_complete(spark: SparkSession, folder: str, name: str) -> bool:

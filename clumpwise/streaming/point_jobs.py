@@ -13,6 +13,7 @@ from clumpwise.streaming.batch_table import BatchTable
 from clumpwise.streaming.job import StreamJob
 
 FEED_SCHEMA = "event_id bigint, sent_at timestamp, id bigint, features array<double>"
+LABEL_SCHEMA = "event_id bigint, id bigint, status string, cluster_id bigint"
 
 
 class ClusterAssignment(StreamJob):
@@ -30,9 +31,7 @@ class ClusterAssignment(StreamJob):
             CoreIndex.build(dbscan(valid_points(points, dimensions), rule)).save(folder, "cores")
         self._cores = CoreIndex.load(spark, folder, "cores")
         self.events = BatchTable(spark, f"{folder}/events", FEED_SCHEMA)
-        self.labels = BatchTable(
-            spark, f"{folder}/labels", "event_id bigint, id bigint, status string, cluster_id bigint"
-        )
+        self.labels = BatchTable(spark, f"{folder}/labels", LABEL_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(["event_id"])

@@ -28,8 +28,9 @@ class RunTimes(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        valid = parse_runs(stream).where("is_valid")
         # The state store tells -0.0 from 0.0, and adding 0 makes them one.
-        runs = parse_runs(stream).where("is_valid").withColumn("percentage", F.col("percentage") + 0)
+        runs = valid.withColumn("percentage", F.expr("percentage + 0"))
         return runs.groupBy(*SETTING).agg(
             F.count("*").alias("n_runs"),
             F.avg("runtime").alias("mean_runtime"),

@@ -20,6 +20,8 @@ from clumpwise.streaming.batch_table import INITIAL_LOAD, BatchTable, last_writt
 from clumpwise.streaming.job import StreamJob
 
 LINE_SCHEMA = "line_id bigint, file_name string, raw_line string"
+ACCEPTED_SCHEMA = f"line_id bigint, file_name string, {songs.TYPED_SCHEMA}, {songs.YEAR} int"
+QUARANTINE_SCHEMA = f"{LINE_SCHEMA}, status string"
 FEED_SCHEMA = f"event_id bigint, fetched_at timestamp, row_id bigint, {songs.TYPED_SCHEMA}"
 
 
@@ -30,9 +32,8 @@ class SongCleaning(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        typed = f"line_id bigint, file_name string, {songs.TYPED_SCHEMA}, {songs.YEAR} int"
-        self.accepted = BatchTable(spark, f"{folder}/accepted", typed)
-        self.quarantined = BatchTable(spark, f"{folder}/quarantined", f"{LINE_SCHEMA}, status string")
+        self.accepted = BatchTable(spark, f"{folder}/accepted", ACCEPTED_SCHEMA)
+        self.quarantined = BatchTable(spark, f"{folder}/quarantined", QUARANTINE_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         status = (

@@ -1,4 +1,4 @@
-"""Fixtures: a Spark session, the tables to analyse, and limits small enough to split tiny inputs."""
+"""Fixtures: a Spark session, the tables to analyse, and limits that split even tiny inputs."""
 
 import os
 from pathlib import Path

@@ -13,12 +13,12 @@ DECIMAL = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
 
 
 def distance_matrix(left, right=None):
-    right = left if right is None else right
-    total = np.zeros((len(left), len(right)))
+    axes = np.ascontiguousarray((left if right is None else right).T)
+    total = np.zeros((len(left), axes.shape[1]))
     with np.errstate(over="ignore"):
-        for a, b in zip(left.T, right.T):
-            total += (a[:, None] - b) ** 2
-    return np.sqrt(total)
+        for row, point in zip(total, left):
+            row += sum((point[:, None] - axes) ** 2)
+    return np.sqrt(total, out=total)
 
 
 def dbscan(ids, vectors, epsilon, min_pts, forward=False):

@@ -17,7 +17,8 @@ def sql_views(folder):
 
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float | list | None)]
-    return exact, [f"{value + 0:.6g}" if isinstance(value, float) else str(value is None) for value in row]
+    rough = [f"{v + 0:.6g}" if isinstance(v, float) else str(v is None) for v in row]
+    return exact, rough
 
 
 def _same(left, right):

@@ -28,8 +28,9 @@ def _chain(rng):
 
 def _extremes(rng):
     """Coordinates whose squares overflow or vanish, and a clump far from the origin."""
-    far = [[1e308, 0, 0]] * 6 + [[-1e308, 1e200, 0], [1e20, 0, 0], [0.0, -0.0, 1e-320], [-0.0, 0, 0]]
-    return np.vstack([_clumps(rng, 3, 150), _clumps(rng, 3, 100) + 1e9, far])
+    far = [[1e308, 0, 0]] * 6 + [[-1e308, 1e200, 0], [1e20, 0, 0]]
+    tiny = [[0.0, -0.0, 1e-320], [-0.0, 0, 0]]
+    return np.vstack([_clumps(rng, 3, 150), _clumps(rng, 3, 100) + 1e9, far, tiny])
 
 
 SHAPES = {

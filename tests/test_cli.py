@@ -41,6 +41,7 @@ def test_a_timed_run_feeds_the_scaling_report(spark, song_files, tmp_path):
 
 
 def test_a_radius_of_zero_is_refused_before_anything_is_written(spark, data_root, tmp_path):
+    points = f"{data_root}/sf0.001/points.parquet"
     with pytest.raises(ValueError, match="radius"):
-        main(["cluster-points", f"{data_root}/sf0.001/points.parquet", str(tmp_path), "--epsilon=0"])
+        main(["cluster-points", points, str(tmp_path), "--epsilon=0"])
     assert not list(tmp_path.iterdir())

@@ -65,5 +65,5 @@ def test_merging_names_each_set_by_its_least_member(edges):
 def test_distance_sums_keep_their_digits_for_twins_far_from_the_centre():
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(30, 5)).repeat(50, axis=0) * 1e4 + rng.normal(size=(1500, 5)) * 1e-5
-    (sums,) = separation.distance_sums(block(vectors), block(vectors, weight=1.0))
+    (sums,) = separation.distance_sums(block(vectors), block(vectors, weight=1.0, label=0))
     assert sums["total"] == pytest.approx(brute_force.distance_matrix(vectors).sum(1), rel=1e-12)

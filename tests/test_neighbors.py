@@ -83,7 +83,8 @@ def test_tiles_stay_bounded_when_a_third_of_the_rows_are_equal(spark, tiny_limit
 def test_a_crowd_is_counted_without_sending_it_to_every_tile(spark, tiny_limits):
     crowd = np.random.default_rng(0).normal(size=(600, 2)) * 0.01
     keyed = keyed_points(point_frame(spark, range(600), crowd))
-    visitors, _ = weighted_sites(keyed).route_or_enclose(keyed.withColumn("reach", F.lit(1.0)), "sum")
+    probes = keyed.withColumn("reach", F.lit(1.0))
+    visitors, _ = weighted_sites(keyed).route_or_enclose(probes, "sum")
     assert visitors.isEmpty()
 
 

@@ -57,7 +57,8 @@ def test_csv_lines_parse_as_the_standard_library_parses_them(spark):
     expected = []
     for line in lines:
         fields = next(csv.reader([line]))
-        expected.append((line, *[field or None for field in [*fields, "", ""][:3]], len(fields) == 3))
+        values = [field or None for field in [*fields, "", ""][:3]]
+        expected.append((line, *values, len(fields) == 3))
     table = small_table(spark, zip(lines), "raw_line string")
     assert_rows(csv_lines.with_fields(table, ["a", "b", "c"]), expected)
 
@@ -103,7 +104,8 @@ def test_projection_ignores_units_and_keeps_equal_vectors_equal(spark):
     projected = []
     for units in (np.ones(5), [1, 1000, 1e-3, 60, 1]):
         points = point_frame(spark, range(303), vectors * units)
-        reduced = points.withColumn("features", FeatureSpace.fit(points, 5).projection(3)("features"))
+        projection = FeatureSpace.fit(points, 5).projection(3)
+        reduced = points.withColumn("features", projection("features"))
         projected.append(np.array([row.features for row in sorted(reduced.collect())]))
     assert projected[0] == pytest.approx(projected[1], abs=1e-9)
     assert len(np.unique(projected[0], axis=0)) == 101

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from clumpwise.operators.agreement import label_agreement
-from clumpwise.operators.quality import Grouping
+from clumpwise.operators.grouping import Grouping
+from clumpwise.operators.quality import quality_scores
+from clumpwise.operators.silhouette import approximate_silhouettes
 from clumpwise.sources.tables import small_table
 from tests.support import brute_force
 from tests.support.compare import assert_rows
@@ -29,7 +31,8 @@ def test_hand_cases(spark):
         for key, (x, label) in enumerate(zip(positions, labels))
     ]
     points = small_table(spark, rows, "name string, id bigint, features array<double>, kind int")
-    scores = {row.name: row[3:] for row in Grouping(points, "kind", ["name"]).scores().collect()}
+    found = quality_scores(Grouping(points, "kind", by=["name"]))
+    scores = {row.name: row[3:] for row in found.collect()}
     assert scores == {name: pytest.approx(case[2], abs=1e-6) for name, case in HAND_CASES.items()}
 
 
@@ -37,7 +40,7 @@ def test_hand_cases(spark):
 def test_many_small_blocks_give_the_exact_scores(spark, tiny_limits, name, cell):
     ids, vectors = shape(name)
     names, labels = np.unique(vectors // cell, axis=0, return_inverse=True)
-    scores = Grouping(point_frame(spark, ids, vectors, kind=labels), "kind").scores()
+    scores = quality_scores(Grouping(point_frame(spark, ids, vectors, kind=labels), "kind"))
     assert_rows(scores, [(len(ids), len(names), *brute_force.scores(vectors, labels))])
 
 
@@ -48,7 +51,7 @@ def test_sampled_silhouettes_survive_far_outliers(spark):
     vectors[:6] *= 2000
     exact = brute_force.silhouettes(vectors, labels)
     grouping = Grouping(point_frame(spark, range(6000), vectors, kind=labels), "kind")
-    for kind, n_points, estimate in grouping.approximate_silhouettes(sample_rows=800).collect():
+    for kind, n_points, estimate in approximate_silhouettes(grouping, sample_rows=800).collect():
         assert n_points == (labels == kind).sum()
         assert estimate == pytest.approx(exact[labels == kind].mean(), abs=0.02)
 

@@ -100,10 +100,10 @@ def test_sample_size_sweep(spark, tables):
 def test_cluster_quality_scores(spark, tables):
     ids, vectors = brute_force.valid_points(tables)
     cluster, _ = brute_force.dbscan(ids, vectors, 2, 20)
-    expected = [
-        (name, kept.sum(), len(set(cluster[kept])), *brute_force.scores(vectors[kept], cluster[kept]))
-        for name, kept in (("with_noise", cluster >= -1), ("without_noise", cluster >= 0))
-    ]
+    expected = []
+    for name, kept in ("with_noise", cluster >= -1), ("without_noise", cluster >= 0):
+        scores = brute_force.scores(vectors[kept], cluster[kept])
+        expected.append((name, kept.sum(), len(set(cluster[kept])), *scores))
     assert_rows(evaluation.cluster_quality_scores(spark, tables), expected)
 
 

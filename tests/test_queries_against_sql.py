@@ -66,6 +66,7 @@ STATEMENTS = {
     clusters.extend_sample_clusters: clusters_sql.EXTENDED_CLUSTERS,
     clusters.connected_components: clusters_sql.CONNECTED_COMPONENTS,
     evaluation.cluster_sizes: evaluation_sql.CLUSTER_SHAPES,
+    evaluation.core_labels: evaluation_sql.CORE_LABELS,
     evaluation.noise_outliers: evaluation_sql.NOISE_OUTLIERS,
     evaluation.ambiguous_borders: evaluation_sql.AMBIGUOUS_BORDERS,
     evaluation.calinski_harabasz: evaluation_sql.VARIANCE_RATIOS,

@@ -20,7 +20,8 @@ def test_map_keeps_neighbours_better_than_the_leading_coordinates(spark, tables)
     ids, vectors = brute_force.valid_points(tables)
     mapped = tsne_map_2d(spark, tables).toPandas().set_index("id")
     assert sorted(mapped.index) == sorted(ids)
-    flat, cluster = mapped.loc[ids, ["tsne1", "tsne2"]].to_numpy(), mapped.cluster_id[ids].to_numpy()
+    flat = mapped.loc[ids, ["tsne1", "tsne2"]].to_numpy()
+    cluster = mapped.cluster_id[ids].to_numpy()
     assert (cluster == brute_force.dbscan(ids, vectors, 2, 20)[0]).all()
 
     _, distinct = np.unique(vectors, axis=0, return_index=True)

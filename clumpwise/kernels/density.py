@@ -88,7 +88,8 @@ def find_patches(sites: pa.Table, forward: bool, stretch: float) -> Iterator[Col
     if proven.any():
         cores, nodes = points.compress(proven, axis=1), np.arange(proven.sum())
         patch[proven] = ids[proven][_link(cores, cores, nodes, nodes, epsilon[proven], stretch)]
-    yield columns_of(sites) | {"proven": proven, "patch": patch}
+    spread = np.full(len(ids), np.sqrt(points.var(axis=1).mean()))
+    yield columns_of(sites) | {"proven": proven, "patch": patch, "tile_spread": spread}
 
 
 def _patch_links(probes: pa.Table, targets: pa.Table, stretch: float) -> Columns:

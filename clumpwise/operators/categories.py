@@ -13,12 +13,12 @@ from clumpwise.sources.scratch import checkpoint
 
 
 def allow_list_report(frame: DataFrame, column: str, allowed: Sequence[str]) -> DataFrame:
-    """Per value, null included: ``n_rows``, whether it is ``allowed``, and how many values there
-    are before and after the others are dropped."""
-    counts = frame.groupBy(column).agg(
-        F.count("*").alias("n_rows"),
-        F.coalesce(F.col(column).isin(*allowed), F.lit(False)).alias("allowed"),
-    )
+    """Per value, null included: ``n_rows`` and whether it is ``allowed``.
+
+    Every row also tells how many values there are before and after the others are dropped.
+    """
+    is_allowed = F.coalesce(F.col(column).isin(*allowed), F.lit(False)).alias("allowed")
+    counts = checkpoint(frame.groupBy(column).agg(F.count("*").alias("n_rows"), is_allowed))
     return counts.withColumns(
         {
             "n_values_before": counts.select(F.count("allowed")).scalar(),

@@ -21,11 +21,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clumpwise import settings
-from clumpwise.functions.draws import unit_draw
 from clumpwise.kernels import density
+from clumpwise.operators import dense_links
 from clumpwise.operators.components import component_labels
-from clumpwise.operators.dense_links import remaining_visits
 from clumpwise.operators.joins import broadcast_if_small, join_summary
 from clumpwise.operators.points import group_key, require_radius
 from clumpwise.operators.tiles import Tiles, one_way
@@ -34,8 +32,6 @@ from clumpwise.sources.scratch import checkpoint
 NOISE = -1
 PLACE = ["grp", "features"]
 CONTACT_SCHEMA = "src bigint, dst bigint, weight bigint, first_id bigint, min_pts bigint"
-N_TRIAL_SITES = 2000
-SITES_PER_SCOUT = 128
 
 
 @dataclass(frozen=True)
@@ -106,7 +102,7 @@ def find_patches(points: DataFrame, rule: Density, by: Sequence[str] = ()) -> Ti
     """Steps 1 and 2: the tiled sites, with ``proven`` and their ``patch``, its least id."""
     tiles = Tiles.split(checkpoint(_sites(points, rule, by)))
     kernel = partial(density.find_patches, **rule.kernel_options)
-    return tiles.annotate(kernel, "proven boolean, patch bigint")
+    return tiles.annotate(kernel, "proven boolean, patch bigint, tile_spread double")
 
 
 def find_contacts(sites: Tiles, rule: Density) -> DataFrame:
@@ -120,25 +116,15 @@ def find_contacts(sites: Tiles, rule: Density) -> DataFrame:
     def meet(visitors: DataFrame) -> DataFrame:
         return sites.meet(visitors, sites.n_points, kernel, CONTACT_SCHEMA).drop("tile")
 
-    def visits(chosen: DataFrame) -> DataFrame:
-        return sites.route(chosen).where(~F.col("proven") | one_way())
-
-    def among(n_drawn: int) -> Column:
-        return unit_draw("id", "scouts") * sites.n_points < n_drawn
-
     probes = sites.points.drop("last_id", "n_copies", "weight").withColumnRenamed("tile", "home")
     proven = probes.where("proven")
-    allowed = settings.CORE_VISITS.get(probes.sparkSession)
-    n_trials = min(N_TRIAL_SITES, sites.n_points)
-    few_tiles = 2**sites.depth <= 4 * allowed
-    if few_tiles or visits(proven.where(among(n_trials))).count() <= allowed * n_trials:
-        return meet(visits(probes))
-
-    # A patch's first site is a scout, and so is every unproven site, being its own patch.
-    is_scout = (F.col("id") == F.col("patch")) | among(sites.n_points // SITES_PER_SCOUT)
-    scouted = checkpoint(meet(visits(probes.where(is_scout))))
+    if not dense_links.is_dense(sites, proven):
+        return meet(sites.route(probes).where(~F.col("proven") | one_way()))
+
+    unproven_visits = sites.route(probes.where("NOT proven"))
+    scouted = checkpoint(meet(unproven_visits.union(dense_links.scout_visits(sites, proven))))
     known = component_labels(scouted.where(F.col("min_pts").isNull()))
-    return scouted.union(meet(remaining_visits(sites, proven, known)))
+    return scouted.union(meet(dense_links.remaining_visits(sites, proven, known)))
 
 
 def find_sparse_sites(contacts: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Deciding which proven cores still have to visit other tiles once most links are known.
+"""Linking patches of cores in dense data, without sending every core to every tile near it.
 
 Where tiles are not much wider than the radius, every core lies near a large share of them, and
-sending it to all would shuffle the data thousands of times over. But there a few scouts already
-join nearly all patches into a handful of components, and only links between *different*
-components can still be missing. Each such pair is searched from its smaller side alone, so:
+sending it to all would shuffle the data thousands of times over. But there a few scouts, sent just
+across the borders of their tiles, already join nearly all patches into a handful of components.
+Only links between *different* components can then be missing, and each such pair is searched from
+its smaller side alone, so:
 
 * a core skips the tiles that hold no larger component, and the largest one stays put;
 * a core of another giant stays put too, unless it is within reach of the hull of a larger one.
@@ -15,18 +16,42 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clumpwise import settings
 from clumpwise.functions.draws import unit_draw
 from clumpwise.kernels.hulls import AXES_SAMPLE, Hull, choose_frame, keep_exposed, measure_extents
 from clumpwise.operators.joins import broadcast_if_small, join_summary
 from clumpwise.operators.tasks import CHUNK_VALUES, map_chunks, map_groups
-from clumpwise.operators.tiles import TILE, Tiles
+from clumpwise.operators.tiles import TILE, Tiles, one_way
 from clumpwise.sources.scratch import checkpoint
 from clumpwise.sources.tables import small_table
 
+N_TRIAL_SITES = 2000
+SCOUT_SHARE = 1 / 32
+# How far from its tile a scout goes, relative to the spread of the tile's points.
+SCOUT_RANGE = 0.25
 N_GIANTS = 64
 COMPONENT = ["grp", "component"]
 
 
+def is_dense(sites: Tiles, probes: DataFrame) -> bool:
+    """Whether, going by a sample, the proven ``probes`` would visit too many tiles."""
+    allowed = settings.CORE_VISITS.get(probes.sparkSession)
+    if 2**sites.depth <= 2 * allowed:
+        return False
+    n_trials = min(N_TRIAL_SITES, sites.n_points)
+    trials = probes.where(unit_draw("id", "trial") * sites.n_points < n_trials)
+    return sites.route(trials).where(one_way()).count() > allowed * n_trials
+
+
+def scout_visits(sites: Tiles, probes: DataFrame) -> DataFrame:
+    """Route a few of the proven ``probes``, and each patch's first, to the adjoining tiles."""
+    is_scout = (unit_draw("id", "scouts") < SCOUT_SHARE) | (F.col("id") == F.col("patch"))
+    short = F.least("reach", SCOUT_RANGE * F.col("tile_spread"))
+    scouts = probes.where(is_scout).withColumns({"radius": F.col("reach"), "reach": short})
+    visits = sites.route(scouts).where("tile != home")
+    return visits.withColumn("reach", F.col("radius")).drop("radius")
+
+
 def _measure_hulls(cores: DataFrame, chunk_rows: int) -> list[Hull]:
     """One hull per ``hull`` number, holding every one of the cores with that number."""
     drawn = unit_draw("id", "hull") * F.col("size") < AXES_SAMPLE

@@ -35,6 +35,13 @@ def invalid_points(points: DataFrame, width: int) -> DataFrame:
     )
 
 
+def require_unique_ids(points: DataFrame) -> None:
+    """Refuse a point set in which an id is null or comes twice; results would be meaningless."""
+    odd = points.groupBy("id").count().where("count > 1 OR id IS NULL").first()
+    if odd is not None:
+        raise ValueError(f"ids must be unique and not null, but {odd['count']} rows have {odd.id}")
+
+
 def group_key(by: Sequence[str] = ()) -> Column:
     """One never-null text column, ``grp``, that stands for any number of grouping columns."""
     if not by:

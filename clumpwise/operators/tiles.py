@@ -33,6 +33,8 @@ MIN_TILE_ROWS = 128
 SAMPLE_ROWS_PER_TILE = 64
 MIN_SAMPLE_ROWS = 2048
 CUTS_SCHEMA = "cut_axis array<int>, cut_value array<double>, cut_id array<bigint>"
+# Cuts that weigh as much as one narrow row in a broadcast, and that fit one generated method.
+CUTS_PER_ROW = 8
 CUTS_PER_STAGE = 5
 # Up to this many rows, even a tile that all probes visit is light work.
 ALWAYS_LIGHT_ROWS = 100_000
@@ -63,19 +65,19 @@ class _Cuts:
 
     @classmethod
     def fit(
-        cls, points: DataFrame, sizes: DataFrame, capacity: int, depth: int, n_tiles: int
+        cls, points: DataFrame, sizes: DataFrame, n_regions: int, capacity: int, depth: int
     ) -> _Cuts:
-        """Choose cuts, from a bounded sample of each tile, that make at most ``n_tiles``."""
+        """Choose cuts from a bounded sample of each of at most ``n_regions`` oversized tiles."""
         halvings = F.least(F.ceil(F.log2(F.col("count") / capacity)), F.lit(depth)).cast("int")
         oversized = sizes.where(F.col("count") > capacity).withColumn("n_halvings", halvings)
         wanted = F.greatest(SAMPLE_ROWS_PER_TILE * F.pow(2, "n_halvings"), F.lit(MIN_SAMPLE_ROWS))
         sample = (
-            points.join(broadcast_if_small(oversized, n_tiles), TILE)
+            points.join(broadcast_if_small(oversized, n_regions), TILE)
             .where(unit_draw("id", "cuts") * F.col("count") < wanted)
             .select(*TILE, "id", "n_halvings", F.slice("features", 1, MAX_AXES).alias("features"))
         )
         table = checkpoint(map_groups(sample, TILE, choose_cuts, CUTS_SCHEMA))
-        return cls(broadcast_if_small(table, n_tiles), depth)
+        return cls(broadcast_if_small(table, n_regions * math.ceil(2**depth / CUTS_PER_ROW)), depth)
 
     def apply(self, points: DataFrame) -> DataFrame:
         """Append to each point's tile number one bit per cut: the side on which it lies."""
@@ -107,7 +109,8 @@ class Tiles:
         """Tile ``points``, which are read several times and so should be stored.
 
         Each pass samples the regions that are still too large and halves them many times over,
-        so three passes are enough for trillions of points. No pass shuffles the points.
+        so three passes are enough for trillions of points. The points are not shuffled as long
+        as the cuts are few enough to broadcast.
         """
         spark = points.sparkSession
         points = points.withColumn("tile", F.lit(0).cast("bigint"))
@@ -123,7 +126,7 @@ class Tiles:
         while largest > capacity:
             needed = math.ceil(math.log2(largest / capacity))
             depth = min(needed, settings.SPLIT_DEPTH.get(spark))
-            steps.append(_Cuts.fit(points, sizes, capacity, depth, n_split))
+            steps.append(_Cuts.fit(points, sizes, min(n_regions, n_split), capacity, depth))
             points = steps[-1].apply(points)
             if depth == needed:
                 break
@@ -195,16 +198,18 @@ class Tiles:
         rate = min(1.0, max(LOAD_SAMPLE_ROWS, LOAD_SAMPLE_SHARE * self.n_points) / max(n_probes, 1))
         counted = rows.where(F.col("is_probe") & (unit_draw("id", "load") < rate))
         load = checkpoint(counted.groupBy(TILE).agg((F.count("*") / rate).alias("visits")))
-        n_visits = int(load.selectExpr("nvl(sum(visits), 0)").first()[0])
+        n_visited, n_visits = load.selectExpr("count(*)", "nvl(bigint(sum(visits)), 0)").first()
         fair_share = 1.5 * n_visits / parallelism(rows.sparkSession)
         slice_rows = min(limit, max(LOAD_SAMPLE_ROWS, fair_share))
 
         slices = load.select(*TILE, F.ceil(F.col("visits") / slice_rows).alias("n_slices"))
-        how = "inner" if rate == 1 else "left"
-        joined = rows.join(broadcast_if_small(slices, self.max_tiles), TILE, how)
+        if rate == 1:
+            joined = rows.join(broadcast_if_small(slices, n_visited), TILE)
+        else:
+            busy = broadcast_if_small(slices.where("n_slices > 1"), int(n_visits / slice_rows))
+            joined = rows.join(busy, TILE, "left").fillna({"n_slices": 1})
         chosen = "if(is_probe, array(pmod(xxhash64(id), n_slices)), sequence(0, n_slices - 1))"
-        sliced = joined.fillna({"n_slices": 1}).withColumn("slice", F.explode(F.expr(chosen)))
-        return sliced.drop("n_slices"), n_visits
+        return joined.withColumn("slice", F.explode(F.expr(chosen))).drop("n_slices"), n_visits
 
     def _run(
         self, frame: DataFrame, keys: list[str], n_rows: int, kernel: Kernel, schema: str

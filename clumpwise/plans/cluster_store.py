@@ -1,6 +1,6 @@
 """A stored, clustered point set that takes new and changed vectors."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from clumpwise.operators.neighbors import fold_within, keyed_points, weighted_si
 from clumpwise.operators.points import valid_points
 from clumpwise.operators.versions import latest
 from clumpwise.sources.files import StoragePath
+from clumpwise.sources.job_files import claim_folder
 from clumpwise.sources.scratch import checkpoint
 from clumpwise.sources.tables import is_complete, read_table, write_table
 
@@ -33,6 +34,10 @@ class ClusterStore:
     min_pts: int
     dimensions: int
 
+    def __post_init__(self) -> None:
+        rule = Density(self.epsilon, self.min_pts)
+        claim_folder(self.spark, self.folder, asdict(rule) | {"dimensions": self.dimensions})
+
     def create(self, points: DataFrame) -> DataFrame:
         """Cluster and store the first version."""
         if self._n_versions():

@@ -1,6 +1,5 @@
 """Clustering jobs for any point set or table."""
 
-import logging
 import math
 from collections.abc import Sequence
 
@@ -14,13 +13,17 @@ from clumpwise.operators.dbscan import Density, dbscan
 from clumpwise.operators.experiments import Settings, cluster_at_settings, settings_table
 from clumpwise.operators.grouping import Grouping
 from clumpwise.operators.pca import FeatureSpace
-from clumpwise.operators.points import invalid_points, leading_coordinates, valid_points
+from clumpwise.operators.points import (
+    invalid_points,
+    leading_coordinates,
+    require_unique_ids,
+    valid_points,
+)
 from clumpwise.operators.quality import calinski_harabasz
+from clumpwise.sources.job_files import report_counts
 from clumpwise.sources.scratch import checkpoint
 from clumpwise.sources.tables import write_table
 
-log = logging.getLogger(__name__)
-
 MAX_VALUES_PER_CATEGORY = 1000
 # Equal clusterings can score this far apart, because sums are added in no fixed order.
 TIE = 1e-11
@@ -29,7 +32,7 @@ TIE = 1e-11
 def quarantine_invalid(points: DataFrame, width: int, output: str) -> DataFrame:
     """Write ``quarantined_points``: the rows with a broken vector, and why it is broken."""
     quarantined = write_table(invalid_points(points, width), output, "quarantined_points")
-    log.info("%d rows with invalid vectors set aside", quarantined.count())
+    report_counts(points.sparkSession, output, "validation", invalid_vectors=quarantined.count())
     return quarantined
 
 
@@ -49,6 +52,7 @@ def run_clustering(
     """
     if dimensions < 1:
         raise ValueError(f"dimensions must be at least 1, got {dimensions}")
+    require_unique_ids(points)
     if truncate:
         points = leading_coordinates(points, dimensions)
     quarantine_invalid(points, dimensions, output)

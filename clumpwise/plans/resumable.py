@@ -1,6 +1,5 @@
 """A clustering run that can be stopped, or die, and be taken up again by another application."""
 
-import json
 import logging
 from collections.abc import Callable
 from dataclasses import asdict
@@ -11,6 +10,7 @@ from clumpwise.operators import dbscan
 from clumpwise.operators.points import valid_points
 from clumpwise.operators.tiles import Tiles
 from clumpwise.sources.files import StoragePath
+from clumpwise.sources.job_files import claim_folder
 from clumpwise.sources.tables import is_complete, read_table, table_path, write_table
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,8 @@ class ResumableClustering:
         self._folder = folder
         self._progress = f"{folder}/progress"
         fingerprint = self._points.selectExpr("count(*)", "bit_xor(xxhash64(id, features))").first()
-        self._claim(asdict(rule) | {"dimensions": dimensions, "input": list(fingerprint)})
+        parameters = asdict(rule) | {"dimensions": dimensions, "input": list(fingerprint)}
+        claim_folder(self._spark, self._progress, parameters)
 
     def find_cores(self) -> dbscan.DensityGraph:
         """Do the distance work, which is most of the cost, and stop with the cores known."""
@@ -61,11 +62,3 @@ class ResumableClustering:
             log.info("stage %s is already done", name)
             return read_table(self._spark, self._progress, name)
         return write_table(compute(), self._progress, name)
-
-    def _claim(self, parameters: dict) -> None:
-        manifest = StoragePath(self._spark, f"{self._progress}/parameters.json")
-        if not manifest.exists():
-            manifest.write_text(json.dumps(parameters))
-        saved = json.loads(manifest.read_text())
-        if saved != parameters:
-            raise ValueError(f"{self._folder} holds progress for {saved}, not for {parameters}")

@@ -1,18 +1,16 @@
 """From the logs of timed runs to the curves that show how the clustering scales."""
 
-import logging
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clumpwise.sources.job_files import report_counts
 from clumpwise.sources.run_logs import RUN_FIELDS, parse_runs
 from clumpwise.sources.scratch import checkpoint
 from clumpwise.sources.tables import write_table
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Curve:
@@ -52,7 +50,8 @@ def run_scaling_report(lines: DataFrame, output: str) -> DataFrame:
         .agg(F.count("*").alias("n_runs"), F.sum("runtime").alias("runtime"))
     )
     used = F.col("is_valid") & F.col("log_name").isin(*CURVES)
-    log.info("%d lines skipped", totals.where(~used).selectExpr("nvl(sum(n_runs), 0)").first()[0])
+    skipped = totals.where(~used).selectExpr("nvl(sum(n_runs), 0)").first()[0]
+    report_counts(lines.sparkSession, output, "scaling", lines_skipped=skipped)
     curves = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
         (_curve(totals.where(used), name, curve) for name, curve in CURVES.items()),

@@ -1,7 +1,5 @@
 """From the lines of song CSV files to typed tables."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +8,9 @@ from clumpwise.functions.numbers import leading_year
 from clumpwise.operators.casting import infer_types, with_types
 from clumpwise.operators.categories import allow_list_report
 from clumpwise.sources import csv_lines
+from clumpwise.sources.job_files import report_counts
 from clumpwise.sources.tables import write_table
 
-log = logging.getLogger(__name__)
-
 CLEAN_COLUMNS = ("id", *songs.MEASURES, songs.YEAR, *songs.CATEGORIES)
 
 
@@ -39,7 +36,7 @@ def report_genres(lines: DataFrame, output: str) -> DataFrame:
     found = allow_list_report(csv_lines.records(lines, songs.COLUMNS), songs.GENRE, songs.GENRES)
     report = write_table(found, output, "genre_report")
     before, after = report.select("n_values_before", "n_values_after").first() or (0, 0)
-    log.info("%d genre values before dropping corrupt rows, %d after", before, after)
+    report_counts(lines.sparkSession, output, "cleaning", genres_before=before, genres_after=after)
     return report
 
 

@@ -16,7 +16,7 @@ from clumpwise.plans.song_cleaning import clean_songs, report_genres
 from clumpwise.plans.song_features import song_points
 from clumpwise.sources.run_logs import append_run
 from clumpwise.sources.scratch import checkpoint
-from clumpwise.sources.tables import small_table, write_table
+from clumpwise.sources.tables import small_table, spread, write_table
 
 STANDARD_RULE = Density(songs.EPSILON, songs.MIN_PTS)
 FORWARD_RULE = Density(songs.EPSILON, songs.MIN_PTS, forward=True)
@@ -82,7 +82,7 @@ def run_timed_clustering(
     The clock covers the whole clustering up to its stored result, but not loading and fitting.
     Returns ``point``, ``component`` and ``core_point`` for all points but noise.
     """
-    points = _sampled_points(checkpoint(clean_songs(lines.repartition(cores))), fraction)
+    points = _sampled_points(checkpoint(clean_songs(spread(lines, cores))), fraction)
     started = time.perf_counter()
     members = checkpoint(
         dbscan(points, FORWARD_RULE)

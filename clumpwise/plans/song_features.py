@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,10 +14,9 @@ from clumpwise.functions.numbers import all_finite, leading_year
 from clumpwise.operators.categories import indicators
 from clumpwise.operators.pca import FeatureSpace, Projection
 from clumpwise.sources.files import StoragePath
+from clumpwise.sources.job_files import report_counts
 from clumpwise.sources.tables import write_table
 
-log = logging.getLogger(__name__)
-
 GENRE_FEATURES = tuple(f"genre={genre}" for genre in songs.GENRES)
 FEATURES = (*songs.MEASURES, *GENRE_FEATURES, songs.YEAR)
 
@@ -98,5 +96,7 @@ def run_preparation(table: DataFrame, output: str) -> DataFrame:
     model.save(table.sparkSession, f"{output}/model.json")
     points = write_table(model.transform(usable).select("id", "features"), output, "points")
     write_table(usable.select("id", *songs.CATEGORIES), output, "point_labels")
-    log.info("%d songs left out as incomplete or of no known genre", table.count() - points.count())
+    kept = points.count()
+    left_out = table.count() - kept
+    report_counts(table.sparkSession, output, "preparation", kept=kept, left_out=left_out)
     return points

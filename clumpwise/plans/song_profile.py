@@ -1,6 +1,5 @@
 """A first look at song CSV files: the tables behind the usual exploration charts."""
 
-import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,11 +11,10 @@ from clumpwise.operators.categories import breakdown, rank_by_mean
 from clumpwise.operators.correlation import spearman_matrix
 from clumpwise.operators.profiling import describe, histograms
 from clumpwise.sources import csv_lines
+from clumpwise.sources.job_files import report_counts
 from clumpwise.sources.scratch import checkpoint
 from clumpwise.sources.tables import small_table, write_tables
 
-log = logging.getLogger(__name__)
-
 # Each ranking's grouping column and length; all genres are listed.
 RANKINGS = {
     "artist": ("track_artist", songs.TOP),
@@ -72,7 +70,8 @@ def run_profile(lines: DataFrame, output: str) -> DataFrame:
     fields = csv_lines.records(lines, songs.COLUMNS).where("is_whole").select(*songs.COLUMNS)
     table = checkpoint(with_types(fields, types))
     n_records = table.count()
-    log.info("%d records read, %d lines skipped", n_records, lines.count() - n_records)
+    skipped = lines.count() - n_records
+    report_counts(lines.sparkSession, output, "profile", records=n_records, lines_skipped=skipped)
     reports = {
         "column_profile": lambda: _column_profile(table, n_records),
         "histograms": lambda: histograms(table, songs.MEASURES, songs.HISTOGRAM_BINS),

@@ -18,7 +18,7 @@ def csv_read_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Export the song lines as CSV files, and read those as 23 text columns."""
     files = new_folder(spark, "song_csv")
     csv_lines.write_lines(read_table(spark, folder, "song_lines"), files)
-    lines = csv_lines.read_text_lines(spark, files)
+    lines = csv_lines.read_text_lines(spark, files, line_end="\n")
     return csv_lines.records(lines, songs.COLUMNS).select(*songs.COLUMNS)
 
 

@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 
 from clumpwise.operators.ranking import with_row_number
 
-# Quotes inside a quoted field are doubled; a backslash is plain text.
-DOUBLED_QUOTES = {"escape": '"'}
+# Quotes inside a quoted field are doubled; a backslash is plain text, and so is a NUL character.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 NO_QUOTES = {"quote": ""}
 # Whole fields, then the opening quote of a field that was cut off before its first character.
 ENDS_IN_OPENING_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"\z'
 ONLY_NAMES = r"^[A-Za-z_]\w*+(?:,[A-Za-z_]\w*+)*+\z"
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``raw_line`` and ``file_name`` of every line in a file or under a folder."""
-    text = spark.read.text(path, recursiveFileLookup=True)
+def read_text_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """The ``raw_line`` and ``file_name`` of every line in a file or under a folder.
+
+    Unless ``line_end`` is given, a line ends at a line feed, a carriage return or both.
+    """
+    text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
     return text.select("_metadata.file_name", F.col("value").alias("raw_line"))
 
 

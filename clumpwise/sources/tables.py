@@ -58,11 +58,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Spread a freshly read table over all cores if it may have fewer row groups than those.
+def spread(frame: DataFrame, cores: int | None = None) -> DataFrame:
+    """Spread a freshly read table over the cores if it may have fewer row groups than those.
 
     Spark cuts a small table into about one split per core, but most splits can be empty.
     """
-    cores = parallelism(frame.sparkSession)
+    cores = cores or parallelism(frame.sparkSession)
     small = frame.rdd.getNumPartitions() < 2 * cores
     return frame.repartition(cores) if small and len(frame.inputFiles()) < cores else frame

@@ -1,5 +1,6 @@
 """The Parquet table that a streaming job writes to."""
 
+import re
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -13,6 +14,7 @@ from clumpwise.sources.tables import is_complete, small_table, table_path, write
 # The batch number of rows that were there before the stream started.
 INITIAL_LOAD = -1
 SNAPSHOT_INTERVAL = 50
+BATCH_FOLDER = re.compile(r"batch_(-?\d+)\.parquet")
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -61,7 +63,7 @@ class BatchTable:
     def batch_ids(self) -> list[int]:
         """The complete batches, in order. Only the last one written can be unfinished."""
         names = StoragePath(self._spark, self._folder).names()
-        ids = sorted(int(name.removeprefix("batch_").removesuffix(".parquet")) for name in names)
+        ids = sorted(int(found[1]) for found in map(BATCH_FOLDER.fullmatch, names) if found)
         unfinished = ids and not is_complete(self._spark, self._folder, self._name(ids[-1]))
         return ids[:-1] if unfinished else ids
 

@@ -1,5 +1,7 @@
 """Streaming jobs over arriving vectors. Each event counts once, however often it is delivered."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from clumpwise.operators.core_index import CoreIndex
 from clumpwise.operators.dbscan import NOISE, Density, dbscan
 from clumpwise.operators.neighbors import count_within
 from clumpwise.operators.points import as_points, valid_points
+from clumpwise.sources.job_files import claim_folder
 from clumpwise.sources.scratch import checkpoint
 from clumpwise.sources.tables import is_complete
 from clumpwise.streaming.batch_table import BatchTable
@@ -27,6 +30,7 @@ class ClusterAssignment(StreamJob):
         super().__init__(spark, folder)
         self._epsilon = rule.epsilon
         self._dimensions = dimensions
+        claim_folder(spark, folder, asdict(rule) | {"dimensions": dimensions})
         if not is_complete(spark, folder, "cores"):
             CoreIndex.build(dbscan(valid_points(points, dimensions), rule)).save(folder, "cores")
         self._cores = CoreIndex.load(spark, folder, "cores")

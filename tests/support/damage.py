@@ -41,6 +41,7 @@ ODD_SONG_LINES = [
     'cut,"',
     'cut,"a,"',
     'cut,"a ""b',
+    'cut,"a\rb",c\r',
     "," * 22,
     f'#t,"say ""hi"", now",back\\slash\\,+5.,a,"",{TAIL},2e5',
     f't, padded ,NA, .5E+1 ,a,"""",{TAIL},200000,surplus',

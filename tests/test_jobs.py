@@ -1,7 +1,7 @@
 """What the batch jobs store and report, and how they behave when they are run again."""
 
 import datetime
-import logging
+import json
 
 import numpy as np
 import pytest
@@ -22,17 +22,24 @@ def small(spark, data_root):
     return lambda name: read_table(spark, str(data_root / "sf0.001"), name)
 
 
+def counts_in(folder, job):
+    return json.loads((folder / f"{job}_counts.json").read_text())
+
+
 def files_in(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-def test_cleaning_twice_doubles_nothing(spark, small, tmp_path, caplog):
-    caplog.set_level(logging.INFO, "clumpwise")
+def test_cleaning_twice_doubles_nothing(spark, small, tmp_path):
     first = song_cleaning.run_cleaning(small("song_lines"), str(tmp_path)).collect()
     assert_rows(song_cleaning.run_cleaning(small("song_lines"), str(tmp_path)), first)
     categories = [(row.id, row.playlist_genre, row.playlist_subgenre) for row in first]
     assert_rows(read_table(spark, str(tmp_path), "song_categories"), categories)
-    assert "genre values before" in caplog.text
+    n_found = read_table(spark, str(tmp_path), "genre_report").count()
+    assert counts_in(tmp_path, "cleaning") == {
+        "genres_before": n_found,
+        "genres_after": len({row.playlist_genre for row in first}),
+    }
 
 
 def test_loading_logs_twice_doubles_nothing_and_keeps_damaged_text(spark, tmp_path):
@@ -46,7 +53,8 @@ def test_loading_logs_twice_doubles_nothing_and_keeps_damaged_text(spark, tmp_pa
 
 def test_scaling_ratios_need_a_baseline_and_a_divisor(spark, tmp_path):
     runs = [("speedup", line) for line in ("1,1.0,10", "1,1.0,14", "2,1.0,8", "4,1.0,0")]
-    lines = small_table(spark, [*runs, ("sizeup", "8,0.2,5")], "log_name string, raw_line string")
+    runs += [("sizeup", "8,0.2,5"), ("sizeup", "8,0.1"), ("warmup", "1,0.1,1")]
+    lines = small_table(spark, runs, "log_name string, raw_line string")
     expected = [
         ("speedup", 1, None, 2, 12.0, 1.0, 1.0),
         ("speedup", 2, None, 1, 8.0, 1.5, 2.0),
@@ -54,6 +62,17 @@ def test_scaling_ratios_need_a_baseline_and_a_divisor(spark, tmp_path):
         ("sizeup", None, 0.2, 1, 5.0, None, 2.0),
     ]
     assert_rows(scaling.run_scaling_report(lines, str(tmp_path)), expected)
+    assert counts_in(tmp_path, "scaling") == {"lines_skipped": 2}
+
+
+def test_clustering_sets_invalid_vectors_aside_and_refuses_repeated_ids(spark, tmp_path):
+    vectors = [[0.0], [0.5], None, [], [None], [float("inf")]]
+    points = small_table(spark, enumerate(vectors), "id bigint, features array<double>")
+    stored = point_clustering.run_clustering(points, Density(1.0, 2), 1, str(tmp_path))
+    assert_rows(stored, [(0, 0, "core"), (1, 0, "core")])
+    assert counts_in(tmp_path, "validation") == {"invalid_vectors": 4}
+    with pytest.raises(ValueError, match="unique"):
+        point_clustering.run_clustering(points.union(points), Density(1.0, 2), 1, str(tmp_path))
 
 
 def test_typed_load_takes_its_columns_from_the_header(spark, tmp_path):
@@ -67,7 +86,7 @@ def test_typed_load_takes_its_columns_from_the_header(spark, tmp_path):
 
 def test_profile_delivers_the_tables_behind_the_charts(spark, small, tmp_path):
     song_profile.run_profile(small("song_lines"), str(tmp_path))
-    stored = {path.stem: spark.read.parquet(str(path)) for path in tmp_path.iterdir()}
+    stored = {path.stem: spark.read.parquet(str(path)) for path in tmp_path.glob("*.parquet")}
     assert (stored["histograms"].count(), stored["spearman"].count()) == (13 * 50, 13 * 13)
     assert {row.layer for row in stored["genre_counts"].collect()} == {"genre", "subgenre"}
     lengths = dict(stored["popularity_rankings"].groupBy("ranking").count().collect())

@@ -19,6 +19,8 @@ from clumpwise.sources.tables import small_table
 from tests.support.compare import assert_rows
 from tests.support.shapes import point_frame
 
+AWKWARD = 'aa  ,,""\\#\t\r\0\x85\u2028\ufeff'
+
 
 def applied(spark, function, values, kind="string"):
     table = small_table(spark, zip(values), f"x {kind}")
@@ -50,7 +52,7 @@ def test_csv_lines_parse_as_the_standard_library_parses_them(spark):
     # Made-up records of awkward characters, most of them cut off somewhere.
     chance, lines = random.Random(0), []
     for _ in range(5000):
-        fields = ["".join(chance.choices('a ,"\\#\t', k=chance.randrange(4))) for _ in range(4)]
+        fields = ["".join(chance.choices(AWKWARD, k=chance.randrange(4))) for _ in range(4)]
         text = io.StringIO()
         csv.writer(text, lineterminator="").writerow(fields)
         lines.append(text.getvalue()[: chance.randint(1, 20)])

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clumpwise import settings
@@ -61,20 +60,21 @@ class BoxTree:
     fanout_bits: int
 
     @classmethod
-    def measure(
-        cls, points: DataFrame, width: int, depth: int, max_tiles: int, totals: Sequence[Column]
-    ) -> BoxTree:
-        """Measure tiled points. ``totals`` are further aggregates to keep at every level."""
+    def measure(cls, points: DataFrame, width: int, depth: int, max_tiles: int) -> BoxTree:
+        """Measure tiled points. If they have a ``value``, each box keeps its sum and minimum."""
         axes, n_levels = range(min(width, MAX_AXES)), max(1, math.ceil(depth / MAX_FANOUT_BITS))
         fanout_bits = math.ceil(depth / n_levels)
-        sides = [(side, fold, a) for side, fold in (("lo", "min"), ("hi", "max")) for a in axes]
-        of_points = [F.expr(f"{fold}(features[{a}]) AS {side}{a}") for side, fold, a in sides]
-        of_boxes = [F.expr(f"{fold}({side}{a}) AS {side}{a}") for side, fold, a in sides]
-        corners, levels = points.groupBy("grp", "tile").agg(*of_points, *totals), []
+        totals = [("min", f"features[{axis}]", f"lo{axis}") for axis in axes]
+        totals += [("max", f"features[{axis}]", f"hi{axis}") for axis in axes]
+        if "value" in points.columns:
+            totals += [("try_sum", "value", "box_sum"), ("min", "value", "box_min")]
+        of_points = [F.expr(f"{fold}({source}) AS {name}") for fold, source, name in totals]
+        of_boxes = [F.expr(f"{fold}({name}) AS {name}") for fold, _, name in totals]
+        corners, levels = points.groupBy("grp", "tile").agg(*of_points), []
         for level in range(n_levels):
             if level:
                 parent = F.shiftright("tile", fanout_bits).alias("tile")
-                corners = levels[0].groupBy("grp", parent).agg(*of_boxes, *totals)
+                corners = levels[0].groupBy("grp", parent).agg(*of_boxes)
             # Stored in their final form: a filter pushed through the many derived columns makes
             # the optimiser infer exponentially many constraints.
             levels.insert(0, checkpoint(_centred(corners, axes, width)))
@@ -90,7 +90,7 @@ class BoxTree:
             visitors = self._descend(visitors, boxes).where(is_near)
         return end_codegen_stage(visitors.select(*probes.columns, "tile"))
 
-    def route_or_enclose(self, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def route_or_enclose(self, probes: DataFrame, fold: str) -> tuple[DataFrame, DataFrame]:
         """The visits to tiles that are partly within reach, and the boxes that wholly are."""
         # A box is partly within reach if its gap lies between reach - diagonal and reach. Stated
         # as an offset from the middle of that range, each test computes the gap only once.
@@ -100,7 +100,7 @@ class BoxTree:
         for boxes in self.levels:
             tested = self._descend(visitors, boxes)
             inside = tested.where(f"diagonal < reach AND {offset} < -{slack}")
-            enclosed.append(inside.select("grp", "id", "value"))
+            enclosed.append(inside.selectExpr("grp", "id", f"box_{fold} AS value"))
             visitors = tested.where(f"abs({offset}) <= {slack}")
         visitors = end_codegen_stage(visitors.select(*probes.columns, "tile"))
         return visitors, reduce(DataFrame.unionByName, enclosed)

@@ -15,7 +15,7 @@ Pairs grow with the square of the density, so the work is arranged to need few o
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -111,12 +111,13 @@ def find_contacts(sites: Tiles, rule: Density) -> DataFrame:
     Where ``src`` is an unproven site, the row also has its ``min_pts``, the ``weight`` that it
     counts in ``dst`` and the ``first_id`` that it touches there.
     """
+    sites = replace(sites, points=sites.points.drop("last_id", "n_copies"))
     kernel = partial(density.find_contacts, **rule.kernel_options)
 
     def meet(visitors: DataFrame) -> DataFrame:
         return sites.meet(visitors, sites.n_points, kernel, CONTACT_SCHEMA).drop("tile")
 
-    probes = sites.points.drop("last_id", "n_copies", "weight").withColumnRenamed("tile", "home")
+    probes = sites.points.withColumnRenamed("tile", "home")
     proven = probes.where("proven")
     if not dense_links.is_dense(sites, proven):
         return meet(sites.route(probes).where(~F.col("proven") | one_way()))

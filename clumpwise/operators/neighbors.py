@@ -1,7 +1,5 @@
 """Distance joins within a radius. All take valid points, and "within" always means strictly."""
 
-from __future__ import annotations
-
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -70,13 +68,19 @@ def fold_within(keyed: DataFrame, targets: Tiles, epsilon: float, fold: str) ->
 
 
 def count_within(probes: DataFrame, targets: DataFrame, epsilon: float) -> DataFrame:
-    """``id`` and ``n_within`` of each probe that has targets within ``epsilon``."""
-    keyed = keyed_points(probes)
-    sites = weighted_sites(keyed if targets is probes else targets.withColumn("grp", group_key()))
-    counts = fold_within(keyed, sites, epsilon, "sum")
-    return counts.select("id", F.col("value").alias("n_within"))
+    """``grp``, ``id`` and ``n_within`` of each stored probe with targets of its group in reach."""
+    counts = fold_within(probes, weighted_sites(targets), epsilon, "sum")
+    return counts.withColumnRenamed("value", "n_within")
+
+
+def pair_counts(keyed: DataFrame, epsilon: float) -> DataFrame:
+    """Per ``grp`` of stored points: ``n_points`` and their close ``n_pairs``, never listed."""
+    per_group = count_within(keyed, keyed, epsilon).groupBy("grp")
+    return per_group.agg(F.count("*").alias("n_points"), F.expr("sum(n_within - 1) DIV 2 n_pairs"))
 
 
 def core_points(points: DataFrame, epsilon: float, min_pts: int) -> DataFrame:
     """Every ``id`` with its exact ``n_within``, itself included, and ``is_core``."""
-    return count_within(points, points, epsilon).withColumn("is_core", F.col("n_within") >= min_pts)
+    keyed = keyed_points(points)
+    counts = count_within(keyed, keyed, epsilon).drop("grp")
+    return counts.withColumn("is_core", F.col("n_within") >= min_pts)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clumpwise.functions.numbers import pairs_among
 from clumpwise.functions.vectors import distance
-from clumpwise.operators.neighbors import fold_within, weighted_sites
+from clumpwise.operators.neighbors import pair_counts
 from clumpwise.operators.points import require_radius
 from clumpwise.sources.scratch import checkpoint
 
@@ -42,9 +42,9 @@ def ring_candidate_counts(points: DataFrame, epsilon: float) -> DataFrame:
     members = checkpoint(
         pivot_rings(points, epsilon).selectExpr("string(ring) AS grp", "id", "features")
     )
-    counts = fold_within(members, weighted_sites(members), epsilon, "sum")
-    return counts.groupBy(F.col("grp").cast("bigint").alias("ring")).agg(
-        F.count("*").alias("n_members"),
-        pairs_among(F.count("*")).cast("bigint").alias("n_candidates"),
-        F.expr("sum(value - 1) DIV 2 AS n_close"),
+    return pair_counts(members, epsilon).select(
+        F.col("grp").cast("bigint").alias("ring"),
+        F.col("n_points").alias("n_members"),
+        pairs_among(F.col("n_points")).cast("bigint").alias("n_candidates"),
+        F.col("n_pairs").alias("n_close"),
     )

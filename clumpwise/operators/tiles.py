@@ -138,18 +138,14 @@ class Tiles:
     @classmethod
     def load(cls, points: DataFrame) -> Tiles:
         """Take up stored points that were tiled earlier."""
-        *measured, last_tile = (
-            _tile_sizes(points)
-            .selectExpr(
-                "nvl(max(width), 1)",
-                "nvl(sum(count), 0)",
-                "count(DISTINCT grp)",
-                "count(*)",
-                "nvl(max(tile), 0)",
-            )
-            .first()
+        totals = _tile_sizes(points).selectExpr(
+            "nvl(max(width), 1) AS width",
+            "nvl(sum(count), 0) AS n_points",
+            "count(DISTINCT grp) AS n_groups",
+            "count(*) AS max_tiles",
+            "length(bin(nvl(max(tile), 0))) AS depth",
         )
-        return cls(points, *measured, depth=last_tile.bit_length())
+        return cls(points, **totals.first().asDict())
 
     def per_tile(self, rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
         """Run a kernel on each tile's share of ``rows``, which are about as many as the points."""
@@ -175,7 +171,7 @@ class Tiles:
         For those the second frame holds ``grp``, ``id`` and the sum or minimum of the points'
         ``value``. A crowd is thus counted box by box rather than pair by pair.
         """
-        return self._measure(F.expr(f"{fold}(value) AS value")).route_or_enclose(probes)
+        return self._boxes.route_or_enclose(probes, fold)
 
     def meet(self, visitors: DataFrame, n_probes: int, kernel: Kernel, schema: str) -> DataFrame:
         """Run ``kernel(probes, targets)`` on every tile and the routed probes that visit it.
@@ -223,7 +219,4 @@ class Tiles:
 
     @cached_property
     def _boxes(self) -> BoxTree:
-        return self._measure()
-
-    def _measure(self, *totals: Column) -> BoxTree:
-        return BoxTree.measure(self.points, self.width, self.depth, self.max_tiles, totals)
+        return BoxTree.measure(self.points, self.width, self.depth, self.max_tiles)

@@ -23,7 +23,9 @@ NEVER_CORE = 2**62
 class ClusterStore:
     """Numbered versions of a table with ``id``, ``features``, ``cluster_id`` and ``role``.
 
-    Rows also keep ``previous_cluster_id`` and the ``sent_at`` and ``event_id`` that last set them.
+    Rows also keep the ``sent_at`` and ``event_id`` that last set them, and ``previous_cluster_id``,
+    their cluster before the last update.
+
     Invalid vectors stay, with a null cluster, so that an older event cannot bring a point back.
     A version counts only once it is complete, so a failed update leaves the last one in force.
     """
@@ -42,16 +44,17 @@ class ClusterStore:
         """Cluster and store the first version."""
         if self._n_versions():
             raise ValueError(f"{self.folder} already holds a clustered point set")
-        rows = points.selectExpr(
+        clustered = self._cluster_all(points).drop("features")
+        version = points.join(clustered, "id", "left").selectExpr(
             "id",
             "features",
             "timestamp(NULL) AS sent_at",
             "bigint(NULL) AS event_id",
-            "bigint(NULL) AS cluster_id",
-            "string(NULL) AS role",
-            "true AS changed",
+            "cluster_id",
+            "role",
+            "cluster_id AS previous_cluster_id",
         )
-        return self._store(rows, self._cluster_all(rows))
+        return write_table(version, self.folder, self._name(0))
 
     def current(self) -> DataFrame:
         """The latest complete version."""

@@ -47,12 +47,11 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def find_header(lines: DataFrame) -> list[str] | None:
-    """The column names, from the widest line that holds nothing but names."""
-    names = lines.where(F.col("raw_line").rlike(ONLY_NAMES)).select(
-        F.split("raw_line", ",").alias("names"), "line_id"
-    )
-    header = names.orderBy(F.size("names").desc(), "line_id").first()
-    return header.names if header else None
+    """The column names that most files start with, or ``None`` if no file starts with names."""
+    firsts = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
+    headers = lines.where(F.col("raw_line").rlike(ONLY_NAMES)).join(firsts, "line_id", "left_semi")
+    usual = headers.groupBy("raw_line").count().orderBy(F.desc("count"), "raw_line").first()
+    return usual.raw_line.split(",") if usual else None
 
 
 def is_blank() -> Column:

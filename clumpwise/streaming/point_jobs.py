@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clumpwise.operators.core_index import CoreIndex
 from clumpwise.operators.dbscan import NOISE, Density, dbscan
 from clumpwise.operators.neighbors import count_within
-from clumpwise.operators.points import as_points, valid_points
+from clumpwise.operators.points import as_points, group_key, valid_points
 from clumpwise.sources.job_files import claim_folder
 from clumpwise.sources.scratch import checkpoint
 from clumpwise.sources.tables import is_complete
@@ -16,6 +16,7 @@ from clumpwise.streaming.batch_table import BatchTable
 from clumpwise.streaming.job import StreamJob
 
 FEED_SCHEMA = "event_id bigint, sent_at timestamp, id bigint, features array<double>"
+POINT_SCHEMA = "grp string, id bigint, features array<double>"
 LABEL_SCHEMA = "event_id bigint, id bigint, status string, cluster_id bigint"
 
 
@@ -76,11 +77,12 @@ class CoreTracking(StreamJob):
         super().__init__(spark, folder)
         self._rule = rule
         self._dimensions = dimensions
-        self.points = BatchTable(spark, f"{folder}/points", "id bigint, features array<double>")
+        self.points = BatchTable(spark, f"{folder}/points", POINT_SCHEMA)
         self.counts = BatchTable(spark, f"{folder}/counts", "id bigint, n_within bigint", _add_up)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return valid_points(as_points(stream, "event_id"), self._dimensions).dropDuplicates(["id"])
+        points = valid_points(as_points(stream, "event_id"), self._dimensions)
+        return points.dropDuplicates(["id"]).select(group_key(), "*")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         new, earlier = self.points.write(batch, batch_id), self.points.read(before=batch_id)

@@ -77,7 +77,8 @@ def test_clustering_sets_invalid_vectors_aside_and_refuses_repeated_ids(spark, t
 
 def test_typed_load_takes_its_columns_from_the_header(spark, tmp_path):
     text = ["name,size,price,gap", "a,1,2,NA", "b, -3 ,2.5,", "name,size,price,gap", "c,short"]
-    lines = small_table(spark, enumerate(text), "line_id bigint, raw_line string")
+    rows = [(key, "a.csv", line) for key, line in enumerate([*text, "name,size,price,gap,more"])]
+    lines = small_table(spark, rows, "line_id bigint, file_name string, raw_line string")
     song_cleaning.run_typed_load(lines, str(tmp_path))
     loaded = read_table(spark, str(tmp_path), "typed_records")
     assert [kind for _, kind in loaded.dtypes] == ["string", "bigint", "double", "string"]
@@ -139,6 +140,8 @@ def test_small_updates_merge_and_split_clusters_as_a_fresh_run_would(spark, tmp_
     vectors = dict(enumerate([*chains, *rng.uniform(0, 26, (900, 2)).tolist()]))
     store = ClusterStore(spark, str(tmp_path), epsilon=1.0, min_pts=4, dimensions=2)
     store.create(point_frame(spark, vectors, list(vectors.values())))
+    untouched = store.apply(small_table(spark, [], FEED_SCHEMA))
+    assert untouched.where("previous_cluster_id = cluster_id").count() == len(vectors)
 
     def fresh():
         cluster, role = brute_force.dbscan(list(vectors), np.array(list(vectors.values())), 1.0, 4)

@@ -39,6 +39,12 @@ def columns_of(table: pa.Table) -> Columns:
     return dict(zip(table.column_names, table.columns))
 
 
+def first_of_each(chunk: pa.Table, key: str) -> Iterator[Columns]:
+    """One row of the chunk for each value of a whole-number key."""
+    _, first = np.unique(chunk[key].to_numpy(), return_index=True)
+    yield columns_of(chunk.take(first))
+
+
 def gather(pieces: Iterable, target: int, size: Callable[..., int]) -> Iterator[list]:
     """Group consecutive pieces into non-empty lists whose sizes add up to about ``target``."""
     held, total = [], 0

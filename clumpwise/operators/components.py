@@ -83,14 +83,12 @@ def connected_components(
     spark = vertices.sparkSession
     keyed = vertices.select("*", group_key(by))
     links = edges.select(group_key(by), "src", "dst").where("src != dst")
-    n_tasks = max(parallelism(spark), math.ceil(edges.count() / settings.TASK_EDGES.default))
     for end in ("src", "dst"):
-        known = keyed.select("grp", F.col("id").alias(end))
-        links = links.join(known, ["grp", end], "left_semi").repartition(n_tasks, "src", "dst")
+        links = links.join(keyed.select("grp", F.col("id").alias(end)), ["grp", end], "left_semi")
+    n_tasks = max(parallelism(spark), math.ceil(edges.count() / settings.TASK_EDGES.default))
+    labels = component_labels(links.repartition(n_tasks, "src", "dst"))
 
-    labelled = checkpoint(
-        _relabel(keyed.withColumn("component", F.col("id")), "component", component_labels(links))
-    )
+    labelled = checkpoint(_relabel(keyed.withColumn("component", F.col("id")), "component", labels))
     keys = ["grp", "component"]
     sizes = checkpoint(labelled.groupBy(keys).agg(F.count("*").alias("component_size")))
     sized = join_summary(labelled, sizes, keys, "component_size")

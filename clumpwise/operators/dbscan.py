@@ -178,9 +178,11 @@ class DensityGraph:
             self.sites.points.join(self._per_site(self.sparse_sites), ["grp", "id"], "left")
             .join(self._per_site(hosts), ["grp", "id"], "left")
             .withColumn("role", role)
-            .withColumn("patch", F.when(is_core, F.col("patch")).otherwise(F.col("host")))
+            .withColumn("patch", F.coalesce("host", "patch"))
         )
-        return self._with_cluster(sites, "patch", patch_clusters)
+        # Noise is joined under its own patch, because a null key would gather it all in one task.
+        named = self._with_cluster(sites, "patch", patch_clusters)
+        return named.withColumn("cluster_id", F.expr(f"if(role = 'noise', {NOISE}, cluster_id)"))
 
     def _per_site(self, frame: DataFrame) -> DataFrame:
         return broadcast_if_small(frame, self.sites.n_points)
@@ -194,7 +196,7 @@ class DensityGraph:
     def _with_cluster(self, frame: DataFrame, patch: str, patch_clusters: DataFrame) -> DataFrame:
         lookup = self._per_site(patch_clusters.withColumnRenamed("id", patch))
         joined = frame.join(lookup, ["grp", patch], "left")
-        return joined.withColumn("cluster_id", F.coalesce("component", patch, F.lit(NOISE)))
+        return joined.withColumn("cluster_id", F.coalesce("component", patch))
 
 
 def spread_to_points(

@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from clumpwise import settings
 
 # Keys that each hold over 1/n of a table's rows number fewer than n.
 MAX_HOT_KEYS = 10_000
-# Array elements that weigh as much as one narrow row in a broadcast.
-ELEMENTS_PER_ROW = 16
+# Bytes of text or of array elements that weigh as much as one narrow row in a broadcast.
+ROW_BYTES = 128
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
@@ -20,6 +20,17 @@ def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(frame) if small else frame
 
 
+def _bulk(frame: DataFrame) -> Column:
+    """How many narrow rows a row is worth."""
+    bulk = F.lit(1)
+    for field in frame.schema:
+        if isinstance(field.dataType, ArrayType):
+            bulk += F.zeroifnull(F.array_size(field.name)) * 8 / ROW_BYTES
+        elif isinstance(field.dataType, StringType):
+            bulk += F.zeroifnull(F.octet_length(field.name)) / ROW_BYTES
+    return bulk
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Join rows with a stored summary of them, whose column ``size`` counts the rows of each key.
 
@@ -27,13 +38,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size:
     rows are, so that those rows stay where they are; the others are joined by shuffle.
     """
     spark, keys = rows.sparkSession, list(keys)
-    arrays = [field.name for field in summary.schema if isinstance(field.dataType, ArrayType)]
-    bulk = sum((F.array_size(name) / ELEMENTS_PER_ROW for name in arrays), F.lit(1))
-    weight, n_rows, largest = summary.select(F.sum(bulk), F.sum(size), F.max(size)).first()
-    if (weight or 0) <= settings.BROADCAST_ROWS.get(spark):
+    bulk, n_rows, largest = summary.select(F.sum(_bulk(summary)), F.sum(size), F.max(size)).first()
+    if (bulk or 0) <= settings.BROADCAST_ROWS.get(spark):
         return rows.join(F.broadcast(summary), keys)
 
-    if set(arrays) & set(keys):
+    if any(isinstance(summary.schema[key].dataType, ArrayType) for key in keys):
         # Sorting by an array is slow; a hash in front of it settles nearly every comparison.
         rows, summary = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, summary))
         keys = ["key_hash", *keys]

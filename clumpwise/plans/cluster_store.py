@@ -114,9 +114,12 @@ class ClusterStore:
 
         around = checkpoint(points.join(within(points, 3.001), "id", "left_semi"))
         touched = around.select("cluster_id").union(rows.where("changed").select("cluster_id"))
-        touched = touched.where(F.col("cluster_id") != NOISE).distinct()
-        unclustered = around.where(F.coalesce("cluster_id", F.lit(NOISE)) == NOISE)
-        affected = points.join(touched, "cluster_id", "left_semi").unionByName(unclustered)
+        in_cluster = F.coalesce("cluster_id", F.lit(NOISE)) != NOISE
+        touched = checkpoint(touched.where(in_cluster).distinct())
+        members = points.where(in_cluster).join(
+            broadcast_if_small(touched, touched.count()), "cluster_id", "left_semi"
+        )
+        affected = members.unionByName(around.where(~in_cluster))
 
         min_pts = (
             F.when(F.col("near"), self.min_pts)

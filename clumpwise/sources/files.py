@@ -2,6 +2,7 @@
 
 from contextlib import closing
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +14,9 @@ class StoragePath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         # The checksummed view of the local disk cannot append.
-        self._system = system.getRawFileSystem() if system.getScheme() == "file" else system
+        checksummed = spark._jvm.org.apache.hadoop.fs.ChecksumFileSystem
+        wrapped = is_instance_of(spark.sparkContext._gateway, system, checksummed)
+        self._system = system.getRawFileSystem() if wrapped else system
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""

@@ -1,10 +1,26 @@
 """What all streaming jobs share: a checkpointed query that writes each batch exactly once."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clumpwise.kernels.arrow import first_of_each
+from clumpwise.operators.tasks import map_chunks
+
+THINNING_ROWS = 100_000
+
+
+def once_per_event(stream: DataFrame, key: str = "event_id") -> DataFrame:
+    """Drop redeliveries, however late they come.
+
+    A stream's ``dropDuplicates`` sends all copies of an event to one task, so each task first
+    drops the copies among its own rows.
+    """
+    kernel = partial(first_of_each, key=key)
+    return map_chunks(stream, kernel, stream.schema.toDDL(), THINNING_ROWS).dropDuplicates([key])
+
 
 class StreamJob(ABC):
     """A job whose tables and checkpoint lie in ``folder``; made again there, it carries on."""

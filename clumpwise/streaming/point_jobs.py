@@ -13,7 +13,7 @@ from clumpwise.sources.job_files import claim_folder
 from clumpwise.sources.scratch import checkpoint
 from clumpwise.sources.tables import is_complete
 from clumpwise.streaming.batch_table import BatchTable
-from clumpwise.streaming.job import StreamJob
+from clumpwise.streaming.job import StreamJob, once_per_event
 
 FEED_SCHEMA = "event_id bigint, sent_at timestamp, id bigint, features array<double>"
 POINT_SCHEMA = "grp string, id bigint, features array<double>"
@@ -39,7 +39,7 @@ class ClusterAssignment(StreamJob):
         self.labels = BatchTable(spark, f"{folder}/labels", LABEL_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["event_id"])
+        return once_per_event(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         events = self.events.write(batch, batch_id)
@@ -82,7 +82,7 @@ class CoreTracking(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         points = valid_points(as_points(stream, "event_id"), self._dimensions)
-        return points.dropDuplicates(["id"]).select(group_key(), "*")
+        return once_per_event(points, "id").select(group_key(), "*")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         new, earlier = self.points.write(batch, batch_id), self.points.read(before=batch_id)

@@ -17,7 +17,7 @@ from clumpwise.plans.song_cleaning import typed_songs
 from clumpwise.sources import csv_lines
 from clumpwise.sources.scratch import checkpoint
 from clumpwise.streaming.batch_table import INITIAL_LOAD, BatchTable, last_written
-from clumpwise.streaming.job import StreamJob
+from clumpwise.streaming.job import StreamJob, once_per_event
 
 LINE_SCHEMA = "line_id bigint, file_name string, raw_line string"
 ACCEPTED_SCHEMA = f"line_id bigint, file_name string, {songs.TYPED_SCHEMA}, {songs.YEAR} int"
@@ -102,7 +102,7 @@ class GenrePopularity(StreamJob):
         return (
             stream.where(F.col("fetched_at").isNotNull() & F.col(songs.GENRE).isin(*songs.GENRES))
             .select("event_id", day.alias("fetch_day"), songs.GENRE, songs.POPULARITY)
-            .dropDuplicates(["event_id"])
+            .transform(once_per_event)
             .groupBy("fetch_day", songs.GENRE)
             .agg(
                 F.count("*").alias("n_events"),
@@ -151,7 +151,7 @@ class FeatureDrift(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         events = stream.select("event_id", songs.GENRE, *songs.MEASURES)
-        return _moments(events.dropDuplicates(["event_id"]))
+        return _moments(once_per_event(events))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.write(batch, batch_id)

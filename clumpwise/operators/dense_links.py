@@ -89,8 +89,8 @@ def remaining_visits(sites: Tiles, probes: DataFrame, known: DataFrame) -> DataF
         rows = [(giant.grp, giant.component, number) for number, giant in enumerate(giants)]
         numbers = small_table(probes.sparkSession, rows, "grp string, component bigint, hull int")
         numbered = cores.join(F.broadcast(numbers), COMPONENT, "left")
-        chunk_rows = CHUNK_VALUES // sites.width
-        exposed = partial(keep_exposed, hulls=_measure_hulls(numbered.dropna(), chunk_rows))
+        in_giant, chunk_rows = numbered.where("hull IS NOT NULL"), CHUNK_VALUES // sites.width
+        exposed = partial(keep_exposed, hulls=_measure_hulls(in_giant, chunk_rows))
         cores = checkpoint(map_chunks(numbered, exposed, cores.schema.toDDL(), chunk_rows))
 
     largest = patches.withColumnRenamed("home", "tile").groupBy(TILE).agg(F.max(rank).alias("top"))

@@ -82,7 +82,7 @@ def run_timed_clustering(
     The clock covers the whole clustering up to its stored result, but not loading and fitting.
     Returns ``point``, ``component`` and ``core_point`` for all points but noise.
     """
-    points = _sampled_points(checkpoint(clean_songs(spread(lines, cores))), fraction)
+    points = _sampled_points(checkpoint(clean_songs(spread(lines))), fraction)
     started = time.perf_counter()
     members = checkpoint(
         dbscan(points, FORWARD_RULE)

@@ -22,6 +22,10 @@ class StoragePath:
         """Whether a file or folder is there."""
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file."""
+        return self._system.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if the folder is absent."""
         if not self.exists():

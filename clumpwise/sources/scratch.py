@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,3 +40,20 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     stored = frame.checkpoint()._jdf
     rows, schema = stored.logicalPlan().rdd(), stored.schema()
     return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, schema, False), spark)
+
+
+def store(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` as a Parquet table in the shared folder and return the stored rows.
+
+    Unlike a checkpoint, the table has a known size and is read column by column. Spark drops the
+    shuffle files behind it as soon as it is written, so a job needs disk for one step at a time.
+    """
+    spark = frame.sparkSession
+    path = new_folder(spark, "table")
+    cleanup = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        frame.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from clumpwise.session import parallelism
 from clumpwise.sources.files import StoragePath
 
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table of that name lies."""
@@ -58,11 +61,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
-def spread(frame: DataFrame, cores: int | None = None) -> DataFrame:
+def spread(frame: DataFrame) -> DataFrame:
     """Spread a freshly read table over the cores if it may have fewer row groups than those.
 
     Spark cuts a small table into about one split per core, but most splits can be empty.
     """
-    cores = cores or parallelism(frame.sparkSession)
-    small = frame.rdd.getNumPartitions() < 2 * cores
-    return frame.repartition(cores) if small and len(frame.inputFiles()) < cores else frame
+    spark, files = frame.sparkSession, frame.inputFiles()
+    cores = parallelism(spark)
+    sizes = (StoragePath(spark, unquote(file)).size() for file in files)
+    small = 0 < len(files) < cores and sum(sizes) < cores * ROW_GROUP_BYTES
+    return frame.repartition(cores) if small else frame

@@ -3,8 +3,8 @@
 The graph is shrunk until what is left of it is small. First each task replaces its own edges by
 stars, much as a combiner would. Then, while too many edges remain, every vertex is merged into
 the neighbour that draws the lowest random number (Bögeholz, Brand and Todor, 2020). Such a pass
-about halves even a path, and it uses only ``min`` aggregates and joins, so that a hub's edges are
-never gathered in one place.
+about halves even a path. It uses only ``min`` aggregates and joins that split off busy keys, so a
+hub's edges are never gathered in one place.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clumpwise import settings
 from clumpwise.kernels.forest import star_edges
-from clumpwise.operators.joins import join_summary
+from clumpwise.operators.joins import join_lookup, join_summary
 from clumpwise.operators.points import group_key
 from clumpwise.operators.tasks import map_chunks, map_groups
 from clumpwise.session import parallelism
@@ -30,18 +30,26 @@ def _as_stars(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each vertex, the one with the lowest draw among itself and its neighbours."""
+    """For each vertex, its ``degree`` and the lowest draw among itself and its neighbours."""
     lower = F.expr(f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst) AS lower")
     ends = edges.select("grp", lower, F.explode(F.array("src", "dst")).alias("id"))
     leader = F.expr(f"min_by(lower, xxhash64({seed}, lower)) AS component")
-    return ends.groupBy("grp", "id").agg(leader)
+    return ends.groupBy("grp", "id").agg(leader, F.count("*").alias("degree"))
 
 
-def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the vertices in ``column`` by their labels, where they have one."""
-    lookup = labels.select("grp", F.col("id").alias(column), F.col("component").alias("label"))
-    joined = frame.join(lookup, ["grp", column], "left")
-    return joined.withColumn(column, F.coalesce("label", column)).drop("label")
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges between the leaders of their ends."""
+    for end in ("src", "dst"):
+        led = join_summary(edges, leaders.withColumnRenamed("id", end), ["grp", end], "degree")
+        edges = led.withColumn(end, F.col("component")).select("grp", "src", "dst")
+    return edges.where("src != dst")
+
+
+def _relabel(frame: DataFrame, labels: DataFrame) -> DataFrame:
+    """Replace the vertices in ``component`` by their labels, where they have one."""
+    lookup = checkpoint(labels.toDF("grp", "component", "label"))
+    joined = join_lookup(frame, lookup, ["grp", "component"], "left")
+    return joined.select("grp", "id", F.coalesce("label", "component").alias("component"))
 
 
 def _name_by_least_id(labels: DataFrame) -> DataFrame:
@@ -62,13 +70,12 @@ def component_labels(edges: DataFrame) -> DataFrame:
     while edges.count() > limit:
         leaders = checkpoint(_choose_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        merged = _relabel(_relabel(edges, "src", leaders), "dst", leaders)
-        edges = checkpoint(_as_stars(merged.where("src != dst")))
+        edges = checkpoint(_as_stars(_contract(edges, leaders)))
 
     stars = map_groups(edges, ["grp"], star_edges, "src bigint, dst bigint")
     labels = stars.toDF("grp", "id", "component")
     for leaders in reversed(passes):
-        labels = checkpoint(_relabel(leaders, "component", labels))
+        labels = _relabel(leaders, labels)
     return _name_by_least_id(labels) if passes else labels
 
 
@@ -84,11 +91,12 @@ def connected_components(
     keyed = vertices.select("*", group_key(by))
     links = edges.select(group_key(by), "src", "dst").where("src != dst")
     for end in ("src", "dst"):
-        links = links.join(keyed.select("grp", F.col("id").alias(end)), ["grp", end], "left_semi")
+        links = join_lookup(links, keyed.select("grp", F.col("id").alias(end)), ["grp", end])
     n_tasks = max(parallelism(spark), math.ceil(edges.count() / settings.TASK_EDGES.default))
     labels = component_labels(links.repartition(n_tasks, "src", "dst"))
 
-    labelled = checkpoint(_relabel(keyed.withColumn("component", F.col("id")), "component", labels))
+    labelled = keyed.join(labels, ["grp", "id"], "left")
+    labelled = checkpoint(labelled.withColumn("component", F.coalesce("component", "id")))
     keys = ["grp", "component"]
     sizes = checkpoint(labelled.groupBy(keys).agg(F.count("*").alias("component_size")))
     sized = join_summary(labelled, sizes, keys, "component_size")

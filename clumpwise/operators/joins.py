@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from clumpwise import settings
+from clumpwise.sources.scratch import checkpoint
 
 # Keys that each hold over 1/n of a table's rows number fewer than n.
 MAX_HOT_KEYS = 10_000
@@ -26,11 +27,17 @@ def _bulk(frame: DataFrame) -> Column:
     for field in frame.schema:
         if isinstance(field.dataType, ArrayType):
             bulk += F.zeroifnull(F.array_size(field.name)) * 8 / ROW_BYTES
-        elif isinstance(field.dataType, StringType):
+        elif isinstance(field.dataType, StringType | BinaryType):
             bulk += F.zeroifnull(F.octet_length(field.name)) / ROW_BYTES
     return bulk
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure a stored frame and tell whether it is within the limit on broadcasts."""
+    (bulk,) = frame.select(F.sum(_bulk(frame))).first()
+    return (bulk or 0) <= settings.BROADCAST_ROWS.get(frame.sparkSession)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Join rows with a stored summary of them, whose column ``size`` counts the rows of each key.
 
@@ -52,3 +59,19 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size:
     hot = summary.where(F.col(size) > threshold)
     others = rows.join(F.broadcast(hot.select(keys)), keys, "left_anti").join(summary, keys)
     return rows.join(F.broadcast(hot), keys).unionByName(others).drop("key_hash")
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of two stored frames on keys that are not null, and unique in one.
+
+    If ``lookup`` is too large to broadcast, it is joined with the row counts per key, which then
+    serve :func:`join_summary`. So no task gets all rows of a busy key.
+    """
+    keys = list(keys)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    counts = rows.groupBy(keys).agg(F.count("*").alias("rows_of_key"))
+    summary = checkpoint(counts.join(lookup, keys, how))
+    return join_summary(rows, summary, keys, "rows_of_key").drop("rows_of_key")

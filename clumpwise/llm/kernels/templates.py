@@ -13,6 +13,7 @@ from clumpwise.llm.kernels.ragged import strings
 
 # Elements that are parts of a running text; any other element is a box that may hold one.
 PROSE_TAGS = {*HEADINGS, *"address blockquote dd dl dt figure li ol p pre ul".split()}
+ARTICLE_TAGS = ("article", "main")
 # The shares of an element's prose that a box must hold to stand for it, with and without the title.
 TITLED_SHARE, UNTITLED_SHARE = 0.2, 0.5
 # How much running text may lie beside such a box, relative to that in it.
@@ -24,7 +25,6 @@ class Role(NamedTuple):
     """A token's equivalence class, and the mean prose in it and directly in it, over the pages."""
 
     class_id: int
-    support: int
     repeats: bool = False
     prose: float = 0.0
     loose: float = 0.0
@@ -72,25 +72,34 @@ class Layout:
             self.link_chars[parent] += self.link_chars[index] + nodes[index].link_chars
             titled[parent] |= titled[index]
 
-        self.furniture, self.title = [False] * n, None
+        self.furniture, self._in_article = [False] * n, [False] * n
         for index, node in enumerate(nodes):
             # A marked box around the title and most of the text is just a wrapper of the page.
-            wrapper = titled[index] and node.tag != "header" and 2 * self.chars[index] > self.chars[0]
-            self.furniture[index] = self.furniture[node.parent] or (node.marked and not wrapper)
-            if self.title is None and node.text and node.token not in fixed and self._is_title(node):
-                self.title = index
+            wrapper = titled[index] and 2 * self.chars[index] > self.chars[0]
+            marked = node.marked and (node.tag == "header" or not wrapper)
+            self.furniture[index] = marked or self.furniture[node.parent]
+            self._in_article[index] = node.tag in ARTICLE_TAGS or self._in_article[node.parent]
+        self.title = self._find_title(fixed)
 
         self.prose, self.loose = [0] * n, [0] * n
         for index in range(n - 1, -1, -1):
             if not self.furniture[index]:
                 self._weigh(index, fixed)
 
-    def _is_title(self, text: Node) -> bool:
-        """Whether a text is in a main heading, which may stand in a header other than the page's."""
-        heading = self.nodes[text.parent]
-        around_header = self.nodes[heading.parent].parent
-        in_own_header = around_header > 0 and not self.furniture[around_header]
-        return heading.tag == "h1" and (not self.furniture[text.parent] or in_own_header)
+    def _find_title(self, fixed: dict[int, Role]) -> int | None:
+        """The text of the main heading, by preference one within an article.
+
+        In a header it may be the name of the site, unless the template or an article says not.
+        """
+        titles = []
+        for index, node in enumerate(self.nodes):
+            heading = self.nodes[node.parent]
+            if node.text and heading.tag == "h1" and node.token not in fixed:
+                vouched = self._in_article[index] or heading.token in fixed
+                header_in_prose = not self.furniture[self.nodes[heading.parent].parent]
+                if not self.furniture[index] or (vouched and header_in_prose):
+                    titles.append((not self._in_article[index], self.furniture[index], index))
+        return min(titles)[-1] if titles else None
 
     def _weigh(self, index: int, fixed: dict[int, Role]) -> None:
         node, boxes = self.nodes[index], {}
@@ -117,37 +126,52 @@ class Layout:
         return found
 
 
-def _class_orders(nodes: list[Node], template: dict[int, Role]) -> dict[int, int | None]:
-    """For each class in a page, a hash of the order of its tokens; None if it is not valid here.
+def _stray_texts(nodes: list[Node], template: dict[int, Role]) -> tuple[set[int], set[int]]:
+    """The texts that lie in no element of their own class, and the classes made mostly of such.
 
-    Its tokens must come in the same order each time that it occurs, its texts must lie within one
-    of its own elements, and an occurrence must fit between two tokens of the class around it.
+    These are lines and articles that several pages have in common, not parts of a template.
     """
-    sequences, within, broken = defaultdict(list), [frozenset()] * len(nodes), set()
+    within, strays, balance = [frozenset()] * len(nodes), set(), Counter()
     for index, node in enumerate(nodes):
         within[index] = within[node.parent]
         if role := template.get(node.token):
-            sequences[role.class_id].append(node.token)
-            if role.class_id not in within[index]:
+            enclosed = role.class_id in within[index]
+            balance[role.class_id] += len(node.text) if enclosed else -len(node.text)
+            if node.text and not enclosed:
+                strays.add(node.token)
+            elif not enclosed:
                 within[index] |= {role.class_id}
-                broken.update([role.class_id] if node.text else [])
-    orders = {key: list(dict.fromkeys(tokens)) for key, tokens in sequences.items()}
+    return strays, set(-balance)
+
+
+def token_orders(nodes: list[Node], template: dict[int, Role]) -> dict[int, int]:
+    """For each token whose class is valid in this page, a hash of the order of that class.
+
+    The tokens of a class must come in the same order each time that it occurs, and an occurrence
+    must fit between two tokens of the class around it.
+    """
+    strays, broken = _stray_texts(nodes, template)
+    tokens = [node.token for node in nodes if node.token in template and node.token not in strays]
+    sequences = defaultdict(list)
+    for token in tokens:
+        sequences[template[token].class_id].append(token)
+    orders = {key: tuple(dict.fromkeys(sequence)) for key, sequence in sequences.items()}
     for key, order in orders.items():
-        if order * (len(sequences[key]) // len(order)) != sequences[key]:
+        if list(order) * (len(sequences[key]) // len(order)) != sequences[key]:
             broken.add(key)
 
     unfinished = []
-    for node in nodes:
-        role = template.get(node.token)
-        if role is None or role.class_id in broken:
+    for token in tokens:
+        if (key := template[token].class_id) in broken:
             continue
-        if node.token == orders[role.class_id][0]:
-            unfinished.append(role.class_id)
-        while unfinished[-1] != role.class_id:
+        if token == orders[key][0]:
+            unfinished.append(key)
+        while unfinished[-1] != key:
             broken.add(unfinished.pop())
-        if node.token == orders[role.class_id][-1]:
+        if token == orders[key][-1]:
             unfinished.pop()
-    return {key: None if key in broken else hash(tuple(order)) for key, order in orders.items()}
+    hashes = {key: hash(order) for key, order in orders.items() if key not in broken}
+    return {token: hashes[key] for key in hashes for token in orders[key]}
 
 
 def examine_classes(tables: Iterator[pa.Table]) -> Iterator[Columns]:
@@ -156,64 +180,67 @@ def examine_classes(tables: Iterator[pa.Table]) -> Iterator[Columns]:
     for table in tables:
         rows = []
         for host, (nodes, template) in zip(table["host"].to_pylist(), _pages(table)):
-            layout, orders = Layout(nodes, template), _class_orders(nodes, template)
+            layout, orders = Layout(nodes, template), token_orders(nodes, template)
             weights = sorted(zip(layout.prose, layout.loose, (node.token for node in nodes)))
             largest = {token: weight for *weight, token in weights if token in template}
             for token, weight in largest.items():
-                rows.append((host, token, orders[template[token].class_id], *weight))
+                rows.append((host, token, orders.get(token), *weight))
         if rows:
             yield dict(zip(names, map(list, zip(*rows))))
 
 
+def _weight(layout: Layout, template: dict[int, Role], index: int) -> Role:
+    """The prose that an element holds on the host's pages or, outside the template, on this one."""
+    own = Role(0, prose=layout.prose[index], loose=layout.loose[index])
+    return template.get(layout.nodes[index].token, own)
+
+
 def _main_slot(layout: Layout, template: dict[int, Role]) -> int:
     """Descend through the template for as long as one box holds the prose of the one around it."""
     nodes, titled = layout.nodes, layout.ancestors(layout.title)
 
-    def weight(index: int) -> Role:
-        own = Role(0, 1, prose=layout.prose[index], loose=layout.loose[index])
-        return template.get(nodes[index].token, own)
+    def stands_for(box: int, slot: int) -> bool:
+        prose, around = _weight(layout, template, box).prose, _weight(layout, template, slot)
+        share = TITLED_SHARE if box in titled else UNTITLED_SHARE
+        return prose > share * around.prose and around.loose <= LOOSE_SHARE * prose
 
-    articles = [index for index in titled if nodes[index].tag == "article"]
-    slot = max(articles, default=0)
+    slot = max((index for index in titled if nodes[index].tag == "article"), default=0)
     while nodes[slot].tag != "article":
         boxes = [c for c in layout.children[slot] if layout.is_box(c) and not layout.furniture[c]]
         repeats = Counter(nodes[box].token for box in boxes)
-        around = weight(slot)
-        fitting = [
-            box
-            for box in boxes
-            if repeats[nodes[box].token] == 1
-            and weight(box).prose > around.prose * (TITLED_SHARE if box in titled else UNTITLED_SHARE)
-            and around.loose <= weight(box).prose * LOOSE_SHARE
-        ]
+        fitting = [box for box in boxes if repeats[nodes[box].token] == 1 and stands_for(box, slot)]
         if not fitting:
             break
         slot = max(fitting, key=lambda box: box in titled)
     return slot
 
 
+def _slot_contents(layout: Layout, template: dict[int, Role], slot: int) -> set[int]:
+    """The nodes in a slot but for furniture, boxes of links, and repeated boxes with fixed labels."""
+    nodes, inside = layout.nodes, {slot}
+    labelled = {template[n.token].class_id for n in nodes if n.text and n.token in template}
+    for index, node in enumerate(nodes[slot + 1 :], slot + 1):
+        role = template.get(node.token)
+        is_menu = layout.link_chars[index] > MENU_LINK_SHARE * layout.chars[index]
+        is_record = role is not None and role.repeats and role.class_id in labelled
+        apart = layout.furniture[index] or (node.tag in ("div", "section") and (is_menu or is_record))
+        if node.parent in inside and not apart:
+            inside.add(index)
+    return inside
+
+
 def _main_text(nodes: list[Node], template: dict[int, Role]) -> str:
+    # Where nothing varies, or less than is fixed, the pages are copies of one article.
     if not any(role.prose for role in template.values()):
         template = {}
     layout = Layout(nodes, template)
     slot = _main_slot(layout, template)
-
-    # A box of links is a menu, and a repeated box with fixed labels a list of comments or teasers.
-    labelled = {template[node.token].class_id for node in nodes if node.text and node.token in template}
-    inside = {slot}
-    for index in range(slot + 1, len(nodes)):
-        role = template.get(nodes[index].token)
-        is_menu = layout.link_chars[index] > MENU_LINK_SHARE * layout.chars[index]
-        is_record = role is not None and role.repeats and role.class_id in labelled
-        apart = nodes[index].tag in ("div", "section") and (is_menu or is_record)
-        if nodes[index].parent in inside and not (layout.furniture[index] or apart):
-            inside.add(index)
-
-    blocks = [nodes[index] for index in sorted(inside | {layout.title or slot}) if nodes[index].text]
-    # Where more is fixed than varies, the pages are copies of one article rather than a template.
+    chosen = _slot_contents(layout, template, slot) | {layout.title or slot}
+    blocks = [nodes[index] for index in sorted(chosen) if nodes[index].text]
     n_fixed = sum(len(block.text) for block in blocks if block.token in template)
-    usual = template[nodes[slot].token].prose if nodes[slot].token in template else layout.prose[slot]
-    return "\n".join(block.text for block in blocks if n_fixed > usual or block.token not in template)
+    if n_fixed <= _weight(layout, template, slot).prose:
+        blocks = [block for block in blocks if block.token not in template]
+    return "\n".join(block.text for block in blocks)
 
 
 def extract_texts(tables: Iterator[pa.Table]) -> Iterator[Columns]:

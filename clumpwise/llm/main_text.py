@@ -20,8 +20,6 @@ from clumpwise.operators.joins import join_lookup, join_summary
 from clumpwise.sources.scratch import checkpoint
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]+)"
-# Every page has one root, whose token is this.
-ROOT = 0
 
 
 def _host() -> Column:
@@ -30,7 +28,9 @@ def _host() -> Column:
     return F.when(name != "", F.xxhash64(name)).otherwise(F.xxhash64("page_id", "html"))
 
 
-def _frequent_tokens(pages: DataFrame, hosts: DataFrame, min_pages: int, min_share: float):
+def _frequent_tokens(
+    pages: DataFrame, hosts: DataFrame, min_pages: int, min_share: float
+) -> DataFrame:
     """The tokens on enough pages of their host, each with the ``class_id`` of its vector.
 
     A host has no more of them than its average page has tokens, divided by ``min_share``.
@@ -48,8 +48,8 @@ def _frequent_tokens(pages: DataFrame, hosts: DataFrame, min_pages: int, min_sha
         )
         .where(F.col("support") >= min_pages)
     )
-    frequent = F.col("support") >= min_share * F.col("n_pages")
-    return checkpoint(join_lookup(tokens, hosts, ["host"]).where(frequent).drop("n_pages"))
+    frequent = join_lookup(tokens, hosts, ["host"]).where(f"support >= {min_share} * n_pages")
+    return checkpoint(frequent.drop("support", "n_pages"))
 
 
 def _with_templates(pages: DataFrame, hosts: DataFrame, tokens: DataFrame) -> DataFrame:

@@ -84,8 +84,8 @@ def _runs(data: np.ndarray, bounds: np.ndarray, width: int) -> Runs:
 
     start = np.concatenate(starts)
     row = owners(np.searchsorted(start, bounds))
-    offset = start - bounds[row]
-    runs = start, np.diff(start, append=n_starts), row, offset // ZONE_BYTES, np.concatenate(anchors)
+    offset, length = start - bounds[row], np.diff(start, append=n_starts)
+    runs = start, length, row, offset // ZONE_BYTES, np.concatenate(anchors)
     within_document = offset < n_windows[row]
     return Runs(*(column[within_document] for column in runs))
 
@@ -136,12 +136,36 @@ def _first_holders(substrings: pa.Array) -> np.ndarray:
     return np.unique(codes, return_index=True)[1][codes]
 
 
+def _single_windows(texts: pa.Array, doc_id: np.ndarray, width: int) -> tuple[np.ndarray, Columns]:
+    """Split stretches into windows, but join up again those that an earlier document has.
+
+    Returns the number of the stretch that each piece comes from, and the pieces. Equal ones have
+    the same number, and only the first of them has ``bytes``.
+    """
+    data, bounds = unpacked(texts)
+    n_windows = np.diff(bounds) - width + 1
+    places, source = ranges(bounds[:-1], n_windows), owners(bounds_of(n_windows))
+    windows = _substrings(data, places, width)
+    holders = _first_holders(windows)
+    repeated = doc_id[source] > doc_id[source[holders]]
+    pieces = run_bounds(~repeated | changes(repeated) | changes(source))
+    firsts = pieces[:-1]
+    return source[firsts], {
+        "piece": holders[firsts],
+        "family": _string_hashes(data, width)[places[firsts]].view(np.int64),
+        "bytes": pc.if_else(holders[firsts] == firsts, windows.take(firsts), None),
+        "start": places[firsts] - bounds[source[firsts]],
+        "length": np.diff(pieces) + width - 1,
+        "repeated": repeated[firsts],
+    }
+
+
 def cut_stretches(width: int, replies: pa.Table, block: pa.Table) -> Iterator[Columns]:
     """The stretches of a block that may repeat, as rows of two kinds.
 
-    A *place* has a ``document``, and says where in it a ``stretch`` stands. A *piece* has a
-    ``family`` and ``bytes``; it is a distinct stretch or, of a hot one, a single window. Either is
-    ``repeated`` if an earlier document of the block has the very same, and is then sent nowhere.
+    A *place* has a ``document``, and says where in it a ``stretch`` stands. A ``piece`` has a
+    ``family``; it is a distinct stretch or, of a hot one, a single window. Either is ``repeated``
+    if an earlier document of the block has the very same. Only pieces with ``bytes`` travel on.
     """
     block = block.sort_by("doc_id")
     data, bounds = unpacked(block["text"])
@@ -149,19 +173,19 @@ def cut_stretches(width: int, replies: pa.Table, block: pa.Table) -> Iterator[Co
     route = answers_in_order(replies, np.uint32)[np.unique(runs.anchor, return_inverse=True)[1]]
     runs, route = Runs(*(column[route != UNIQUE] for column in runs)), route[route != UNIQUE]
     family = np.where(route > BY_WINDOW, route, runs.anchor).view(np.int64)
-    gaps = runs.start - bounds_of(runs.n_windows)[:-1]
-    firsts = np.flatnonzero(changes(family) | changes(gaps) | changes(runs.zone))
+    n_skipped = runs.start - bounds_of(runs.n_windows)[:-1]
+    firsts = np.flatnonzero(changes(family) | changes(n_skipped) | changes(runs.zone))
 
     start, row, family, route = (part[firsts] for part in (runs.start, runs.row, family, route))
-    length = np.add.reduceat(runs.n_windows, firsts) + width - 1
-    doc_id = block["doc_id"].to_numpy()[row]
+    n_windows = np.add.reduceat(runs.n_windows, firsts)
+    length, doc_id = n_windows + width - 1, block["doc_id"].to_numpy()[row]
     texts = _substrings(data, start, length)
     stretch = _first_holders(texts)
 
-    def rows(stretches: np.ndarray, **columns) -> Columns:
-        absent = dict.fromkeys(("document", "family", "bytes"), pa.nulls(len(stretches)))
-        number = pa.repeat(block["block"][0], len(stretches))
-        return {"block": number, "stretch": stretches, "doc_id": doc_id[stretches], **absent, **columns}
+    def rows(numbers: np.ndarray, **columns) -> Columns:
+        keys = {"block": pa.repeat(block["block"][0], len(numbers)), "stretch": numbers}
+        absent = dict.fromkeys(("document", "piece", "family", "bytes"), pa.nulls(len(numbers)))
+        return keys | {"doc_id": doc_id[numbers]} | absent | columns
 
     yield rows(
         stretch,
@@ -170,28 +194,19 @@ def cut_stretches(width: int, replies: pa.Table, block: pa.Table) -> Iterator[Co
         length=length,
         repeated=doc_id > doc_id[stretch],
     )
-    distinct = stretch == np.arange(len(stretch))
-    whole, hot = (np.flatnonzero(distinct & kind) for kind in (route != BY_WINDOW, route == BY_WINDOW))
+    distinct = np.flatnonzero(stretch == np.arange(len(stretch)))
+    whole, hot = distinct[route[distinct] != BY_WINDOW], distinct[route[distinct] == BY_WINDOW]
     yield rows(
         whole,
+        piece=whole,
         family=family[whole],
         bytes=texts.take(whole),
         start=np.zeros_like(whole),
         length=length[whole],
         repeated=np.zeros(len(whole), bool),
     )
-    n_windows = length - width + 1
     for low, high in pairwise(run_bounds(changes(np.cumsum(n_windows[hot]) // WINDOWS_AT_ONCE))):
         some = hot[low:high]
-        joined, edges = unpacked(texts.take(some))
-        places, source = ranges(edges[:-1], n_windows[some]), np.repeat(some, n_windows[some])
-        windows = _substrings(joined, places, width)
-        repeated = doc_id[source] > doc_id[source[_first_holders(windows)]]
-        yield rows(
-            source,
-            family=_string_hashes(joined, width)[places].view(np.int64),
-            bytes=pc.if_else(repeated, None, windows),
-            start=ranges(np.zeros_like(some), n_windows[some]),
-            length=np.full(len(places), width),
-            repeated=repeated,
-        )
+        source, pieces = _single_windows(texts.take(some), doc_id[some], width)
+        pieces["piece"] += (low + 1) << 32
+        yield rows(some[source], **pieces)

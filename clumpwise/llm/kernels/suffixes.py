@@ -72,7 +72,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
 
 
 class MergedWindows:
-    """The distinct windows of the shards so far, sorted, each with the first document to hold it."""
+    """The distinct windows of the shards so far, sorted, each with its first document."""
 
     def __init__(self, data: np.ndarray, width: int):
         self._windows = np.ndarray(len(data) - width + 1, f"S{width}", data, strides=(1,))
@@ -87,7 +87,7 @@ class MergedWindows:
         return below
 
     def merge(self, starts: np.ndarray, first_docs: np.ndarray) -> np.ndarray:
-        """Add the sorted distinct windows of a later shard; return their first documents overall."""
+        """Add a later shard's sorted distinct windows; return their first documents overall."""
         wanted = self._windows[starts]
         places = self._search(wanted)
         known = places < len(self._starts)
@@ -107,7 +107,7 @@ def find_repeats(width: int, shard_bytes: int, pieces: pa.Table) -> Iterator[Col
     """
     pieces = pieces.sort_by([("family", "ascending"), ("doc_id", "ascending")])
     data, bounds = unpacked(pieces["bytes"])
-    family, doc_id, offset = (pieces[name].to_numpy() for name in ("family", "doc_id", "start"))
+    family, doc_id = pieces["family"].to_numpy(), pieces["doc_id"].to_numpy()
     open_families = {}
     for low, high in pairwise(run_bounds(changes(bounds[:-1] // shard_bytes))):
         base, shard = bounds[low], data[bounds[low] : bounds[high]]
@@ -131,7 +131,7 @@ def find_repeats(width: int, shard_bytes: int, pieces: pa.Table) -> Iterator[Col
         found = piece_at[starts]
         yield {
             "block": pieces["block"].take(found),
-            "stretch": pieces["stretch"].take(found),
-            "start": offset[found] + base + starts - bounds[found],
+            "piece": pieces["piece"].take(found),
+            "start": base + starts - bounds[found],
             "length": stops - starts + width - 1,
         }

@@ -25,16 +25,15 @@ from clumpwise.llm.kernels.suffixes import find_repeats
 from clumpwise.llm.keys import document_key
 from clumpwise.sources.scratch import store
 
-STRETCH = ["block", "stretch"]
 STRETCH_SCHEMA = """block int, stretch int, doc_id bigint, start int, length int, repeated boolean,
-    document struct<doc_id: bigint, text_hash: bigint>, family bigint, bytes binary"""
+    document struct<doc_id: bigint, text_hash: bigint>, piece bigint, family bigint, bytes binary"""
 CUT_SCHEMA = "spans array<struct<start: int, stop: int>>, kept binary"
 
 
 def _stretches(docs: DataFrame, width: int) -> DataFrame:
     spark = docs.sparkSession
     keyed = docs.select(F.col("doc_id").cast("bigint"), "text", document_key())
-    blocks = TextBlocks(keyed.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= width)))
+    blocks = TextBlocks(keyed.where(f"doc_id IS NOT NULL AND octet_length(text) >= {width}"))
     limits = settings.BUSY_PASSAGE.get(spark), settings.HOT_PASSAGE.get(spark)
     routes = blocks.ask(
         partial(anchors.count_anchors, width),
@@ -44,35 +43,38 @@ def _stretches(docs: DataFrame, width: int) -> DataFrame:
     return store(blocks.with_replies(routes, partial(anchors.cut_stretches, width), STRETCH_SCHEMA))
 
 
-def _repeated_parts(pieces: DataFrame, width: int) -> DataFrame:
-    """What earlier documents cover of each stretch, in the block's first document to hold it."""
+def _search(pieces: DataFrame, width: int) -> DataFrame:
+    """What earlier documents cover of each piece, in the block's first document to hold it."""
     spark = pieces.sparkSession
-    sent = pieces.where("NOT repeated")
-    (size,) = sent.select(F.sum(F.col("length") + ROW_BYTES)).first()
-    found = map_bundles(
-        sent.select(*STRETCH, "start", "doc_id", "family", "bytes"),
+    (size,) = pieces.select(F.sum(F.col("length") + ROW_BYTES)).first()
+    return map_bundles(
+        pieces.select("block", "piece", "doc_id", "family", "bytes"),
         ["family"],
         group_count(spark, size, settings.BLOCK_BYTES.get(spark)),
         partial(find_repeats, width, settings.SHARD_BYTES.get(spark)),
-        "block int, stretch int, start int, length int",
+        "block int, piece bigint, start int, length int",
     )
-    return found.unionByName(pieces.where("repeated").select(found.columns))
 
 
-def _spans(docs: DataFrame, width: int) -> DataFrame:
-    """The ``spans``, which may overlap, of each ``document`` that has any."""
-    stretches = _stretches(docs, width)
-    places = stretches.where("family IS NULL")
-    parts = _repeated_parts(stretches.where("family IS NOT NULL"), width)
+def _carry(spans: DataFrame, inner: str, places: DataFrame, outer: str) -> DataFrame:
+    """Turn spans of ``inner`` texts into spans of the ``outer`` texts that hold them."""
     partly = (
         places.where("NOT repeated")
-        .select(*STRETCH, "document", F.col("start").alias("origin"))
-        .join(parts, STRETCH)
-        .selectExpr("document", "origin + start AS start", "length")
+        .select("block", inner, outer, F.col("start").alias("origin"))
+        .join(spans, ["block", inner])
+        .selectExpr("block", outer, "origin + start AS start", "length")
     )
-    covered = partly.unionByName(places.where("repeated").select(partly.columns))
+    return partly.unionByName(places.where("repeated").select(partly.columns))
+
+
+def _spans(docs: DataFrame, width: int) -> DataFrame:
+    """The ``spans``, which may overlap, of each ``document`` that has any."""
+    rows = _stretches(docs, width)
+    of_pieces = _search(rows.where("bytes IS NOT NULL"), width)
+    of_stretches = _carry(of_pieces, "piece", rows.where("piece IS NOT NULL"), "stretch")
+    of_documents = _carry(of_stretches, "stretch", rows.where("piece IS NULL"), "document")
     span = F.struct("start", (F.col("start") + F.col("length")).alias("stop"))
-    return store(covered.groupBy("document").agg(F.collect_list(span).alias("spans")))
+    return store(of_documents.groupBy("document").agg(F.collect_list(span).alias("spans")))
 
 
 def _cut(docs: DataFrame, width: int, whole_characters: bool) -> DataFrame:

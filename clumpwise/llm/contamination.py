@@ -20,6 +20,7 @@ from clumpwise.sources.scratch import store
 
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 WORD = f"[^{SEPARATORS}]+"
+WORD_AND_GAP = f"{WORD}[{SEPARATORS}]*"
 # A hash set has so many rows at most, each with a bit for 64 hash values.
 SET_ROWS = 2**21
 
@@ -137,8 +138,8 @@ def drop_contaminated(
 def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> DataFrame:
     """All rows and columns of ``docs``, without the hit words and the separators after them."""
     text, spans = F.col("row.text"), F.col("spans")
-    words = F.regexp_extract_all(text, F.lit(f"{WORD}[{SEPARATORS}]*"), 0)
-    rows = _rows_with_hits(docs, benchmark, width).withColumn("words", F.when(spans.isNotNull(), words))
+    words = F.when(spans.isNotNull(), F.regexp_extract_all(text, F.lit(WORD_AND_GAP), 0))
+    rows = _rows_with_hits(docs, benchmark, width).withColumn("words", words)
     between = F.zip_with(
         F.array_prepend(spans["stop"], 0),
         F.array_append(spans["start"], F.size("words")),

@@ -81,7 +81,8 @@ class MarkovModel:
             backward = np.ones_like(now)
             backward[: len(ahead)] = ahead @ self.transitions.T
             now *= backward
-            ahead = backward * self.emissions.take(symbols[start:stop], 0) / scales[start:stop, None]
+            ahead = backward * self.emissions.take(symbols[start:stop], 0)
+            ahead /= scales[start:stop, None]
         emitted = [np.bincount(symbols, state, len(self.emissions)) for state in beliefs.T]
         starts = beliefs[: len(bounds) - 1].sum(axis=0, dtype=float)
         return np.vstack([starts, moves * self.transitions, np.stack(emitted, axis=1)])

@@ -14,6 +14,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Far beyond Unicode, and possibly too long for ``int``.
+HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 # Kinds of HTML elements: those within a line of text, those without content, those whose content
 # is not markup, and those that a browser does not show.
@@ -75,7 +77,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     classes, label = values.get("class", ""), values.get("id", "")
     words = WORD.findall(f"{classes} {label} {values.get('role', '')}")
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    marked = hidden or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+    named = any(word.lower() in FURNITURE_WORDS for word in words)
+    marked = hidden or named or tag in FURNITURE_TAGS
     return "".join(classes.split()[:1]) or label.rstrip("0123456789"), marked
 
 
@@ -91,7 +94,7 @@ class _Reader:
         self.nodes.append(Node(parent, token, **fields))
 
     def add_text(self, text: str) -> None:
-        self._parts.append(unescape(text))
+        self._parts.append(unescape(HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
         self._link_chars += len(text) * self.in_link
 
     def end_block(self) -> None:

@@ -12,6 +12,8 @@ from clumpwise.kernels.arrow import Columns
 from clumpwise.kernels.forest import merge
 from clumpwise.llm.kernels.ragged import bounds_of, changes, ranges, run_bounds
 
+# Items of like size share a strip, so that bounds on the sizes rule out whole columns.
+ROW_ORDER = "cell", "low", "high", "block", "size"
 STRIP_ROWS = 512
 # A column is multiplied densely if it adds to more than this share of the product's cells.
 DENSE_SHARE = 1 / 256
@@ -92,7 +94,7 @@ def link_tiles(matcher: Callable[[pa.Table], Matcher], bundle: pa.Table) -> Iter
     ``root`` is one item that stands for all to which the tile connects it. Items that share
     several ``cells`` are linked in the least of them only.
     """
-    bundle = bundle.sort_by([(key, "ascending") for key in ("cell", "low", "high", "block", "size")])
+    bundle = bundle.sort_by([(key, "ascending") for key in ROW_ORDER])
     item, copies, cell, low, high, block = (
         bundle[name].to_numpy() for name in ("item", "copies", "cell", "low", "high", "block")
     )

@@ -19,6 +19,8 @@ def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def unpacked(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds in a column of binaries or texts; null is an empty list."""
+    if not len(column):
+        return np.empty(0, dtype), np.zeros(1, np.int64)
     array = pc.fill_null(column.cast(pa.large_binary()), b"")
     if isinstance(array, pa.ChunkedArray):
         array = array.combine_chunks()

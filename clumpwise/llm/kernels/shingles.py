@@ -72,14 +72,14 @@ def describe_sets(
     entries = entries[np.lexsort((frequency[entries], rows[entries]))]
     shared, shared_bounds = shingles[columns[entries]].view(np.int64), bounds_of(n_shared * chosen)
     n_prefix = (n_shared - needed + 1) * chosen
-    prefix = shared[ranges(shared_bounds[:-1], n_prefix)]
+    prefix, prefix_bounds = shared[ranges(shared_bounds[:-1], n_prefix)], bounds_of(n_prefix)
     yield {
         "id": block["doc_id"],
         "document": block["document"],
         "size": size,
         "digest": pc.if_else(size > 0, packed(digests.ravel(), 2 * np.arange(len(bounds))), None),
         "shingles": pc.if_else(chosen, packed(shared, shared_bounds), None),
-        "prefix": pa.LargeListArray.from_arrays(bounds_of(n_prefix), prefix, mask=pa.array(~chosen)),
+        "prefix": pa.LargeListArray.from_arrays(prefix_bounds, prefix, mask=pa.array(~chosen)),
     }
 
 

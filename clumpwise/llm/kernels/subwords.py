@@ -40,7 +40,8 @@ def subwords(text: str) -> Iterator[np.ndarray]:
         hashes = np.empty((n, MAX_SUBWORD), np.uint32)
         rolling = np.full(n, HASH_MULTIPLIER)
         for k in range(MAX_SUBWORD):
-            hashes[:, k] = rolling = ((rolling ^ (rolling >> 15)) + codes[k : k + n]) * HASH_MULTIPLIER
+            rolling = ((rolling ^ (rolling >> 15)) + codes[k : k + n]) * HASH_MULTIPLIER
+            hashes[:, k] = rolling
         inside = np.empty((n, MAX_SUBWORD), bool)
         inside[:, 0] = in_word[:n]
         inside[:, 1] = in_word[:n] | in_word[1 : n + 1]

@@ -216,15 +216,15 @@ def _main_slot(layout: Layout, template: dict[int, Role]) -> int:
 
 
 def _slot_contents(layout: Layout, template: dict[int, Role], slot: int) -> set[int]:
-    """The nodes in a slot but for furniture, boxes of links, and repeated boxes with fixed labels."""
+    """The nodes in a slot, less furniture, boxes of links and repeated boxes with fixed labels."""
     nodes, inside = layout.nodes, {slot}
     labelled = {template[n.token].class_id for n in nodes if n.text and n.token in template}
     for index, node in enumerate(nodes[slot + 1 :], slot + 1):
         role = template.get(node.token)
         is_menu = layout.link_chars[index] > MENU_LINK_SHARE * layout.chars[index]
         is_record = role is not None and role.repeats and role.class_id in labelled
-        apart = layout.furniture[index] or (node.tag in ("div", "section") and (is_menu or is_record))
-        if node.parent in inside and not apart:
+        apart = node.tag in ("div", "section") and (is_menu or is_record)
+        if node.parent in inside and not (apart or layout.furniture[index]):
             inside.add(index)
     return inside
 

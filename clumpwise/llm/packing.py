@@ -95,9 +95,10 @@ def pack_pieces(
             "first_offset + (rank - first_rank) % per_sequence * length AS offset",
         )
     )
-    row = F.col("row").withField("sequence_id", F.col("sequence_id"))
-    placed = rows.join(places, "row_id").select(row.withField("offset", F.col("offset")).alias("row"))
-    return placed.select("row.*")
+    row = F.col("row")
+    for name in "sequence_id", "offset":
+        row = row.withField(name, F.col(name))
+    return rows.join(places, "row_id").select(row.alias("row")).select("row.*")
 
 
 def packed_sequences(placed: DataFrame) -> DataFrame:

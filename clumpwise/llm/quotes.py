@@ -154,7 +154,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     ``quoted``       the ``depth`` and ``turn`` of each message found in them
 
     A null text stays null. Null turns come last, tied turns in the order of a hash, and null
-    conversation ids form one conversation. Repeated rows share a position. Other columns are ignored.
+    conversation ids form one conversation. Repeated rows share a position. Other columns are
+    ignored.
     """
     tree = _reply_tree(messages)
     bare = F.regexp_replace("text", QUOTATIONS, "$1")
@@ -182,5 +183,6 @@ def transcripts(linked: DataFrame, max_messages: int = 1000) -> DataFrame:
     message = F.struct("position", F.format_string(CHAT_TEMPLATE, role, text).alias("markup"))
     in_order = F.sort_array(F.collect_set(message))
     return linked.groupBy("conv_id", F.expr(f"position DIV {max_messages} AS part")).agg(
-        F.size(in_order).alias("n_messages"), F.array_join(in_order["markup"], "").alias("transcript")
+        F.size(in_order).alias("n_messages"),
+        F.array_join(in_order["markup"], "").alias("transcript"),
     )

@@ -56,7 +56,7 @@ def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer_path: str) -> Da
         counted.select("doc_id", "text", "tree")
         .unionByName(changes, allowMissingColumns=True)
         .repartition(F.coalesce("doc_id", F.xxhash64("text")))
-        .sortWithinPartitions("doc_id", F.isnull("tree"), "edit_no", "position", "n_deleted", "text")
+        .sortWithinPartitions("doc_id", F.isnull("tree"), *changes.columns[1:])
     )
     shared = share_tokenizer(counted.sparkSession, tokenizer_path)
     return map_stream(rows, partial(edit_trees, shared), COUNTED_SCHEMA)

@@ -38,9 +38,8 @@ def with_clashing_columns(frame):
 
 
 def prose(seed, n_words, language="aa"):
-    draw = random.Random(seed)
-    words = ("".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 4))) for _ in range(n_words))
-    return " ".join(words)
+    draw, syllables = random.Random(seed), SYLLABLES[language]
+    return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(n_words))
 
 
 def edited(text, seed, n_edits):

@@ -38,7 +38,8 @@ def test_one_row_of_each_component_stays_with_all_its_columns(table):
     rows = corpus()
     docs = table(rows)
     kept = drop_near_duplicates(docs)
-    leaders = {row for row, found in zip(rows, plain.jaccard_rows(rows, 5, 80)) if found[2] == row[0]}
+    components = [found[2] for found in plain.jaccard_rows(rows, 5, 80)]
+    leaders = {row for row, component in zip(rows, components) if row[0] == component}
     assert kept.dtypes == docs.dtypes
     assert_rows(kept, [(*row, *docs.columns[2:]) for row in leaders])
 

@@ -10,6 +10,7 @@ from tests.support.compare import assert_rows
 
 SCHEMA = "page_id bigint, url string, html string"
 MENU = "".join(f'<a href="/{n}">Section {n}</a> ' for n in range(6))
+COMMENT = "<div class=k5><div class=k6>Reader {0}</div><p>{1}</p><div class=k7>Answer</div></div>"
 
 
 def article(n):
@@ -25,8 +26,7 @@ def body(n):
 
 
 def boxed_page(n):
-    comment = "<div class=k5><div class=k6>Reader {0}</div><p>{1}</p><div class=k7>Answer</div></div>"
-    comments = "".join(comment.format(f"{n} {k}", prose(f"{n} says {k}", 25)) for k in range(n % 7))
+    comments = "".join(COMMENT.format(f"{n} {k}", prose(f"{n} says {k}", 25)) for k in range(n % 7))
     offer = "<div class=k8>Three issues for the price of two</div>" * (n % 2)
     return f"""<div class=k1>{MENU}</div><div class=k2><div class=k3>{"".join(body(n))}
         <p>Thank you for reading.</p>{offer}</div><div class=k4>{comments}</div>
@@ -44,7 +44,8 @@ def marked_page(n):
     return f"""<html><head><title>{n}</title></head><body><div class="page has-sidebar">
         <header><h1>A site</h1></header><nav>{MENU}</nav><div class=ad>{prose("ad", 20)}</div>
         <article><header>{title}<p>By someone</p></header>{paragraphs}<aside>Aside</aside>
-        <form><label>Name</label></form><section id=comments><p>Nice</p></section></article></div>"""
+        <form><label>Name</label></form><section id=comments><p>Nice</p></section>
+        </article></div>"""
 
 
 @pytest.mark.parametrize(

@@ -51,7 +51,7 @@ def test_sequences_hold_exactly_the_pieces_of_the_documents(table, tiny_blocks):
     for row in sequences:
         ids = np.frombuffer(row.ids, "<u4")
         assert len(ids) <= capacity and row.offsets[0] == 0
-        unpacked.update(zip(row.doc_ids, (tuple(p.tolist()) for p in np.split(ids, row.offsets[1:]))))
+        unpacked.update(zip(row.doc_ids, map(tuple, np.split(ids, row.offsets[1:]))))
     assert unpacked == expected
     assert sorted(row.sequence_id for row in sequences) == list(range(len(sequences)))
 

@@ -11,7 +11,7 @@ from tests.llm.samples import SYLLABLES, edited, prose, with_clashing_columns
 SCHEMA = pa.schema(
     {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
 )
-CLEAN = {3 * n + k: (prose(n, 120, lang), lang) for n in range(15) for k, lang in enumerate(SYLLABLES)}
+CLEAN = {key: (prose(key, 120, lang), lang) for key, lang in enumerate(15 * list(SYLLABLES))}
 PASSAGE, QUESTION = " ".join(CLEAN[3][0].split()[20:80]), prose("question", 25)
 PLANTED = {
     100: (None, "aa"),

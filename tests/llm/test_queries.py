@@ -37,7 +37,7 @@ def test_query_matches_its_sql(spark, folder, views, query, statement):
 def test_held_out_languages_are_right(spark, folder, views):
     labels = views.sql(r"SELECT doc_id, if(text ~ '(?s).*\pL.*', lang, 'und') FROM documents")
     truth, found = dict(labels.fetchall()), queries.document_languages(spark, folder).collect()
-    right = [row.lang_pred == truth[row.doc_id] for row in found if row.held_out and truth[row.doc_id]]
+    right = [guess == truth[key] for key, held_out, guess, *_ in found if held_out and truth[key]]
     assert len(found) == len(truth) and sum(right) >= 0.99 * len(right) > 0
 
 

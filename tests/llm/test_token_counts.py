@@ -19,9 +19,10 @@ from tests.support.compare import assert_rows
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 EDIT_SCHEMA = "doc_id bigint, edit_no int, position int, n_deleted int, inserted string"
-FRAGMENTS = [" ", "  ", "\n", " ", " ", "\x1c", "\x85", "'s", "'", "é", "ΟΣ", "中。", "42"]
-TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "😀", prose(0, 40), prose(1, 120, "cc")])).map("".join)
-EDITS = st.lists(st.tuples(st.integers(-5, 3000), st.sampled_from([0, 1, 3, 700]), TEXTS), max_size=6)
+SPACES = [" ", "  ", "\n", "\xa0", "\u2003", "\x1c", "\x85"]
+FRAGMENTS = [*SPACES, "'s", "'", "é", "\u0301", "ΟΣ", "中。", "42", "😀"]
+TEXTS = st.lists(st.sampled_from([*FRAGMENTS, prose(0, 40), prose(1, 120, "cc")])).map("".join)
+EDIT = st.tuples(st.integers(-5, 3000), st.sampled_from([0, 1, 3, 700]), TEXTS)
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -45,7 +46,7 @@ def test_word_by_word_encoding_gives_the_same_ids(tokenizers, texts):
         assert ids[start:stop].tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
-@given(text=TEXTS, batches=st.lists(EDITS, max_size=3))
+@given(text=TEXTS, batches=st.lists(st.lists(EDIT, max_size=6), max_size=3))
 @settings(max_examples=60, deadline=None)
 def test_counts_follow_any_edits(tokenizers, text, batches):
     whole, shared = tokenizers
@@ -75,7 +76,8 @@ def test_odd_rows_and_odd_edits(table, tiny_blocks):
     edits += [(9007, None, 0, None, "<"), (9007, 1, 0, 2, None), (9007, 1, 9, 0, "tie")]
     edits += [(9008, 0, -3, 4, "both "), *((2, n, n * 37 % 900, n % 3, "ab ") for n in range(400))]
     void = [(None, 0, 0, 1, "x"), (9004, 0, None, 1, "x"), (555, 0, 0, 1, "x")]
-    found = apply_edits(count_tokens(table(rows), path), table(void + edits[::-1], EDIT_SCHEMA), path)
+    counted = count_tokens(table(rows), path)
+    found = apply_edits(counted, table(void + edits[::-1], EDIT_SCHEMA), path)
 
     whole, expected = Tokenizer.from_file(str(FOLDER / "byte_bpe_50k.json")), []
     for key, text in rows:

@@ -40,10 +40,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ``ids`` and its place in a 2,048-token sequence."""
+    """Each piece of a document, with its token ``ids`` and its place in a 2,048-token sequence."""
     placed = pack_pieces(token_pieces(docs, tokenizer_file(PACKING_TOKENIZER)))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return placed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    columns = "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
+    return placed.withColumn("ids_crc32", F.crc32("ids")).select(*columns)
 
 
 STAGES = [

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clumpwise.functions.numbers import pairs_among
 from clumpwise.operators.dbscan import NOISE
+from clumpwise.operators.joins import join_summary
 from clumpwise.operators.points import group_key
 from clumpwise.operators.profiling import one_row_each
 from clumpwise.sources.scratch import checkpoint
@@ -27,11 +28,10 @@ def contingency(clustered: DataFrame, label_columns: Sequence[str]) -> DataFrame
     cells = shares = _cells(clustered, label_columns)
     for side, share in ("cluster_id", "cluster_share"), ("label", "label_share"):
         key = group_key(["label_column", side])
-        totals = cells.groupBy(key).agg(F.sum("n_points").alias("total"))
-        shares = (
-            shares.select("*", key)
-            .join(totals, "grp")
-            .select(*shares.columns, (F.col("n_points") / F.col("total")).alias(share))
+        sums = F.sum("n_points").alias("total"), F.count("*").alias("n_cells")
+        totals = checkpoint(cells.groupBy(key).agg(*sums))
+        shares = join_summary(shares.select("*", key), totals, ["grp"], "n_cells").select(
+            *shares.columns, (F.col("n_points") / F.col("total")).alias(share)
         )
     return shares
 

@@ -44,16 +44,17 @@ def test_many_small_blocks_give_the_exact_scores(spark, tiny_limits, name, cell)
     assert_rows(scores, [(len(ids), len(names), *brute_force.scores(vectors, labels))])
 
 
-def test_sampled_silhouettes_survive_far_outliers(spark):
+@pytest.mark.parametrize("error", [0.02, 0.001])
+def test_sampled_silhouettes_keep_their_error_despite_far_outliers(spark, error):
     rng = np.random.default_rng(0)
     labels = rng.choice(3, 6000, p=[0.6, 0.39, 0.01])
     vectors = rng.normal(size=(6000, 8)) + labels[:, None]
     vectors[:6] *= 2000
     exact = brute_force.silhouettes(vectors, labels)
     grouping = Grouping(point_frame(spark, range(6000), vectors, kind=labels), "kind")
-    for kind, n_points, estimate in approximate_silhouettes(grouping, sample_rows=800).collect():
+    for kind, n_points, estimate in approximate_silhouettes(grouping, error).collect():
         assert n_points == (labels == kind).sum()
-        assert estimate == pytest.approx(exact[labels == kind].mean(), abs=0.02)
+        assert estimate == pytest.approx(exact[labels == kind].mean(), abs=error)
 
 
 def test_agreement_with_labels(spark):

@@ -108,29 +108,50 @@ def _patch_links(probes: pa.Table, targets: pa.Table, stretch: float) -> Columns
     return {"src": patches[moved], "dst": patches[root[moved]]} | unused
 
 
+def _contacts(
+    sites: pa.Table, others: pa.Table, i: np.ndarray, j: np.ndarray, forward: bool
+) -> Columns:
+    """What the sites ``i`` touch of each patch, given that they touch the others ``j``."""
+    ids, min_pts = (sites[name].to_numpy()[i] for name in ("id", "min_pts"))
+    other_ids, weight, patch = (others[name].to_numpy()[j] for name in ("id", "weight", "patch"))
+    pairs = {"src": ids, "dst": patch, "min_pts": min_pts}
+    contacts = (
+        pa.table(pairs | {"weight": weight * (other_ids >= ids) if forward else weight})
+        .append_column("id", pa.array(other_ids))
+        .group_by(list(pairs), use_threads=False)
+        .aggregate([("weight", "sum"), ("id", "min")])
+    )
+    return columns_of(contacts.rename_columns({"weight_sum": "weight", "id_min": "first_id"}))
+
+
 def _site_contacts(
-    probes: pa.Table, targets: pa.Table, forward: bool, stretch: float
+    sites: pa.Table, others: pa.Table, forward: bool, both_ends: bool = False
 ) -> Iterator[Columns]:
-    ids, reach, min_pts = (probes[name].to_numpy() for name in ("id", "reach", "min_pts"))
-    other_ids, weight, patch = (targets[name].to_numpy() for name in ("id", "weight", "patch"))
-    for i, j in pair_batches(coordinates(probes), coordinates(targets), reach, reach * stretch):
-        counted = weight[j] * (other_ids[j] >= ids[i]) if forward else weight[j]
-        pairs = {"src": ids[i], "dst": patch[j], "min_pts": min_pts[i]}
-        contacts = (
-            pa.table(pairs | {"weight": counted, "id": other_ids[j]})
-            .group_by(list(pairs), use_threads=False)
-            .aggregate([("weight", "sum"), ("id", "min")])
-        )
-        yield columns_of(contacts.rename_columns({"weight_sum": "weight", "id_min": "first_id"}))
+    if not (sites.num_rows and others.num_rows):
+        return
+    reach = sites["reach"].to_numpy()
+    for i, j in pair_batches(coordinates(sites), coordinates(others), reach, reach):
+        yield _contacts(sites, others, i, j, forward)
+        if both_ends:
+            yield _contacts(others, sites, j, i, forward)
+
+
+def _by_proof(sites: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return sites.filter(sites["proven"]), sites.filter(pc.invert(sites["proven"]))
 
 
 def find_contacts(
     probes: pa.Table, targets: pa.Table, forward: bool, stretch: float
 ) -> Iterator[Columns]:
-    """Links between patches, and for each unproven site what it touches of each patch."""
-    proven, unproven = probes.filter(probes["proven"]), probes.filter(pc.invert(probes["proven"]))
-    proven_targets = targets.filter(targets["proven"])
-    if proven.num_rows and proven_targets.num_rows:
-        yield _patch_links(proven, proven_targets, stretch)
-    if unproven.num_rows:
-        yield from _site_contacts(unproven, targets, forward, stretch)
+    """Links between patches, and for each unproven site what it touches of each patch.
+
+    A ``mutual`` probe also reports for the unproven targets, which need not return its visit.
+    """
+    (cores, unproven), (local_cores, local_unproven) = _by_proof(probes), _by_proof(targets)
+    if cores.num_rows and local_cores.num_rows:
+        yield _patch_links(cores, local_cores, stretch)
+    at_home = unproven.filter(pc.equal(unproven["home"], unproven["tile"]))
+    yield from _site_contacts(unproven, local_cores, forward)
+    yield from _site_contacts(at_home, local_unproven, forward)
+    yield from _site_contacts(unproven.filter(unproven["mutual"]), local_unproven, forward, True)
+    yield from _site_contacts(local_unproven, cores.filter(cores["mutual"]), forward)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clumpwise import settings
+from clumpwise.functions.draws import unit_draw
 from clumpwise.operators.joins import broadcast_if_small
 from clumpwise.sources.scratch import checkpoint
 
-# Boxes use the leading coordinates only. A distance over some coordinates never exceeds the full
-# one, so no neighbour is lost.
+# Boxes use so many coordinates at most, those with the widest spread. A distance over some
+# coordinates never exceeds the full one, so no neighbour is lost.
 MAX_AXES = 16
+AXES_SAMPLE_ROWS = 2048
 # At most 2**4 boxes share a parent, so a probe tests a few dozen of them instead of all.
 MAX_FANOUT_BITS = 4
 # Relative room for rounding, always on the side of visiting a tile.
@@ -31,13 +34,27 @@ def end_codegen_stage(frame: DataFrame) -> DataFrame:
     return frame.coalesce(2**31 - 1)
 
 
-def _gap(axes: range) -> str:
+def widest_axes(points: DataFrame, width: int, n_points: int) -> tuple[int, ...]:
+    """The coordinates that part the points best, by the spread of a sample's middle 80 percent."""
+    if width <= MAX_AXES:
+        return tuple(range(width))
+    sample = points.where(unit_draw("id", "axes") * n_points < AXES_SAMPLE_ROWS)
+    spreads = (
+        sample.select(F.posexplode("features").alias("axis", "x"))
+        .groupBy("axis")
+        .agg((F.percentile("x", 0.9) - F.percentile("x", 0.1)).alias("spread"))
+    )
+    widest = spreads.orderBy(F.desc("spread"), "axis").take(MAX_AXES)
+    return tuple(sorted(row.axis for row in widest))
+
+
+def _gap(axes: Sequence[int]) -> str:
     """SQL for the distance from a probe to a box, written without branches for speed."""
     beyond = [f"(abs(x{axis} - centre{axis}) - half{axis})" for axis in axes]
     return f"sqrt(0.5d * ({' + '.join(f'{b} * ({b} + abs({b}))' for b in beyond)}))"
 
 
-def _centred(corners: DataFrame, axes: range, width: int) -> DataFrame:
+def _centred(corners: DataFrame, axes: Sequence[int], width: int) -> DataFrame:
     """Boxes by ``centre`` and ``half`` width per axis, and by their ``diagonal``."""
     columns = []
     for axis in axes:
@@ -56,13 +73,15 @@ class BoxTree:
     """Per level, from the root down to single tiles, one box per ``grp`` and ``tile`` prefix."""
 
     levels: list[DataFrame]
-    axes: range
+    axes: Sequence[int]
     fanout_bits: int
 
     @classmethod
-    def measure(cls, points: DataFrame, width: int, depth: int, max_tiles: int) -> BoxTree:
+    def measure(
+        cls, points: DataFrame, axes: Sequence[int], width: int, depth: int, max_tiles: int
+    ) -> BoxTree:
         """Measure tiled points. If they have a ``value``, each box keeps its sum and minimum."""
-        axes, n_levels = range(min(width, MAX_AXES)), max(1, math.ceil(depth / MAX_FANOUT_BITS))
+        n_levels = max(1, math.ceil(depth / MAX_FANOUT_BITS))
         fanout_bits = math.ceil(depth / n_levels)
         totals = [("min", f"features[{axis}]", f"lo{axis}") for axis in axes]
         totals += [("max", f"features[{axis}]", f"hi{axis}") for axis in axes]

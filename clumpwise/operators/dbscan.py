@@ -5,9 +5,10 @@ Pairs grow with the square of the density, so the work is arranged to need few o
 1. Equal vectors collapse into one weighted *site*.
 2. Each tile counts neighbours among its own sites, stopping at ``min_pts``. That *proves* most
    cores, and the tile joins those into connected *patches*. Any other site is a patch by itself.
-3. Sites visit the tiles near them. Proven cores only link patches. Unproven sites, which have
-   few neighbours at home, list their *contacts*: what they touch of each patch. Where the cores
-   would visit too many tiles, most stay at home; see :mod:`clumpwise.operators.dense_links`.
+3. Of two tiles that lie near each other, the sites of one visit the other. Proven cores only link
+   patches. Unproven sites, which have few neighbours at home, get a list of their *contacts*: what
+   they touch of each patch. Where the cores would visit too many tiles, most stay at home; see
+   :mod:`clumpwise.operators.dense_links`.
 4. The contacts settle the remaining cores, the clusters are the connected components of the core
    patches, and every other site joins the cluster of its smallest-id core neighbour.
 """
@@ -25,11 +26,10 @@ from clumpwise.kernels import density
 from clumpwise.operators import dense_links
 from clumpwise.operators.components import component_labels
 from clumpwise.operators.joins import broadcast_if_small, join_summary
-from clumpwise.operators.points import group_key, require_radius
+from clumpwise.operators.points import NOISE, group_key, require_radius
 from clumpwise.operators.tiles import Tiles, one_way
 from clumpwise.sources.scratch import checkpoint
 
-NOISE = -1
 PLACE = ["grp", "features"]
 CONTACT_SCHEMA = "src bigint, dst bigint, weight bigint, first_id bigint, min_pts bigint"
 
@@ -43,7 +43,7 @@ class Density:
 
     With ``forward`` a point sees only greater ids, needs at least one of them to be a core, and
     claims only those as borders. With ``slack`` a pair up to that fraction beyond the radius may
-    count as well, which proves cores and links sooner.
+    count as well. That proves more cores within their tile, and those need no list of contacts.
     """
 
     epsilon: float | Column
@@ -71,9 +71,10 @@ class Density:
 def _sites(points: DataFrame, rule: Density, by: Sequence[str]) -> DataFrame:
     """Collapse equal vectors. A site stands for the ids from its ``id`` to its ``last_id``."""
     min_pts = max(rule.min_pts, 2) if rule.forward else rule.min_pts
+    refusal = F.raise_error(f"the id {NOISE} is reserved for noise")
     keyed = points.select(
         group_key(by),
-        "id",
+        F.when(F.col("id") == NOISE, refusal).otherwise(F.col("id")).alias("id"),
         "features",
         F.lit(rule.epsilon).cast("double").alias("reach"),
         F.lit(min_pts).cast("bigint").alias("min_pts"),
@@ -105,6 +106,12 @@ def find_patches(points: DataFrame, rule: Density, by: Sequence[str] = ()) -> Ti
     return tiles.annotate(kernel, "proven boolean, patch bigint, tile_spread double")
 
 
+def one_way_visits(sites: Tiles) -> DataFrame:
+    """Route the sites so that two tiles meet once: a ``mutual`` visit reports for both ends."""
+    visits = sites.route(sites.points.withColumnRenamed("tile", "home"))
+    return visits.withColumn("mutual", one_way()).where("mutual OR (tile = home AND NOT proven)")
+
+
 def find_contacts(sites: Tiles, rule: Density) -> DataFrame:
     """Step 3: rows that say that patch ``src`` touches patch ``dst``.
 
@@ -117,15 +124,19 @@ def find_contacts(sites: Tiles, rule: Density) -> DataFrame:
     def meet(visitors: DataFrame) -> DataFrame:
         return sites.meet(visitors, sites.n_points, kernel, CONTACT_SCHEMA).drop("tile")
 
+    def only_linking(visitors: DataFrame) -> DataFrame:
+        return visitors.withColumn("mutual", F.lit(False))
+
     probes = sites.points.withColumnRenamed("tile", "home")
     proven = probes.where("proven")
     if not dense_links.is_dense(sites, proven):
-        return meet(sites.route(probes).where(~F.col("proven") | one_way()))
+        return meet(one_way_visits(sites))
 
-    unproven_visits = sites.route(probes.where("NOT proven"))
-    scouted = checkpoint(meet(unproven_visits.union(dense_links.scout_visits(sites, proven))))
+    unproven = sites.route(probes.where("NOT proven")).withColumn("mutual", one_way())
+    scouts = only_linking(dense_links.scout_visits(sites, proven))
+    scouted = checkpoint(meet(unproven.union(scouts)))
     known = component_labels(scouted.where(F.col("min_pts").isNull()))
-    return scouted.union(meet(dense_links.remaining_visits(sites, proven, known)))
+    return scouted.union(meet(only_linking(dense_links.remaining_visits(sites, proven, known))))
 
 
 def find_sparse_sites(contacts: DataFrame) -> DataFrame:

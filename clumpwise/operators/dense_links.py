@@ -30,6 +30,8 @@ SCOUT_SHARE = 1 / 32
 # How far from its tile a scout goes, relative to the spread of the tile's points.
 SCOUT_RANGE = 0.25
 N_GIANTS = 64
+# The numbers in all hulls together, which go to every task. A hull has the square of the width.
+HULL_VALUES = 2**20
 COMPONENT = ["grp", "component"]
 
 
@@ -84,7 +86,8 @@ def remaining_visits(sites: Tiles, probes: DataFrame, known: DataFrame) -> DataF
     rank = F.struct("size", "component")
     cores = join_summary(probes, patches.drop("home"), ["grp", "patch"], "count").drop("count")
 
-    giants = patches.select(*COMPONENT, "size").distinct().orderBy(rank.desc()).take(N_GIANTS)
+    n_giants = min(N_GIANTS, HULL_VALUES // sites.width**2)
+    giants = patches.select(*COMPONENT, "size").distinct().orderBy(rank.desc()).take(n_giants)
     if giants:
         rows = [(giant.grp, giant.component, number) for number, giant in enumerate(giants)]
         numbers = small_table(probes.sparkSession, rows, "grp string, component bigint, hull int")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from clumpwise.functions.vectors import as_array, is_valid_vector, vector_defect
 
+# The cluster of the points that belong to none. Clusters are named by ids, so no id may be this.
+NOISE = -1
+
 
 def as_points(
     table: DataFrame, id_column: str = "id", vector_column: str = "features"
@@ -36,10 +39,11 @@ def invalid_points(points: DataFrame, width: int) -> DataFrame:
 
 
 def require_unique_ids(points: DataFrame) -> None:
-    """Refuse a point set in which an id is null or comes twice; results would be meaningless."""
-    odd = points.groupBy("id").count().where("count > 1 OR id IS NULL").first()
+    """Refuse a point set in which an id is null, comes twice, or could be taken for noise."""
+    odd = points.groupBy("id").count().where(f"count > 1 OR id IS NULL OR id = {NOISE}").first()
     if odd is not None:
-        raise ValueError(f"ids must be unique and not null, but {odd['count']} rows have {odd.id}")
+        found = f"{odd['count']} rows have {odd.id}"
+        raise ValueError(f"ids must be unique and neither null nor {NOISE}, but {found}")
 
 
 def group_key(by: Sequence[str] = ()) -> Column:

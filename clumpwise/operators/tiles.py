@@ -22,7 +22,7 @@ from clumpwise import settings
 from clumpwise.functions.draws import unit_draw
 from clumpwise.kernels.arrow import Kernel, two_sided
 from clumpwise.kernels.geometry import choose_cuts
-from clumpwise.operators.boxes import MAX_AXES, BoxTree, end_codegen_stage
+from clumpwise.operators.boxes import MAX_AXES, BoxTree, end_codegen_stage, widest_axes
 from clumpwise.operators.joins import broadcast_if_small
 from clumpwise.operators.tasks import both_sides, deal_groups, map_groups
 from clumpwise.session import parallelism
@@ -74,7 +74,7 @@ class _Cuts:
         sample = (
             points.join(broadcast_if_small(oversized, n_regions), TILE)
             .where(unit_draw("id", "cuts") * F.col("count") < wanted)
-            .select(*TILE, "id", "n_halvings", F.slice("features", 1, MAX_AXES).alias("features"))
+            .select(*TILE, "id", "n_halvings", "features")
         )
         table = checkpoint(map_groups(sample, TILE, choose_cuts, CUTS_SCHEMA))
         return cls(broadcast_if_small(table, n_regions * math.ceil(2**depth / CUTS_PER_ROW)), depth)
@@ -105,12 +105,13 @@ class Tiles:
     cuts: tuple[_Cuts, ...] = ()
 
     @classmethod
-    def split(cls, points: DataFrame) -> Tiles:
+    def split(cls, points: DataFrame, capacity: int | None = None) -> Tiles:
         """Tile ``points``, which are read several times and so should be stored.
 
         Each pass samples the regions that are still too large and halves them many times over,
         so three passes are enough for trillions of points. The points are not shuffled as long
-        as the cuts are few enough to broadcast.
+        as the cuts are few enough to broadcast. Without a ``capacity`` in rows, tiles are made
+        small enough for every core to get one.
         """
         spark = points.sparkSession
         points = points.withColumn("tile", F.lit(0).cast("bigint"))
@@ -119,13 +120,17 @@ class Tiles:
             "count(*)", "nvl(sum(count), 0)", "nvl(max(count), 0)", "nvl(max(width), 1)"
         ).first()
         fair_share = max(MIN_TILE_ROWS, math.ceil(n_points / parallelism(spark)))
-        capacity = min(fair_share, _rows_for_width(settings.TILE_ROWS.get(spark), width))
+        max_rows = _rows_for_width(settings.TILE_ROWS.get(spark), width)
+        capacity = capacity or min(fair_share, max_rows)
+        # Wider vectors are cut into fewer parts per pass, so that a sample is no heavier.
+        max_parts = _rows_for_width(2 ** settings.SPLIT_DEPTH.get(spark), width)
+        max_depth = max(1, max_parts.bit_length() - 1)
         n_split = 2 * n_points // capacity
 
         steps, n_regions = [], n_groups
         while largest > capacity:
             needed = math.ceil(math.log2(largest / capacity))
-            depth = min(needed, settings.SPLIT_DEPTH.get(spark))
+            depth = min(needed, max_depth)
             steps.append(_Cuts.fit(points, sizes, min(n_regions, n_split), capacity, depth))
             points = steps[-1].apply(points)
             if depth == needed:
@@ -219,4 +224,5 @@ class Tiles:
 
     @cached_property
     def _boxes(self) -> BoxTree:
-        return BoxTree.measure(self.points, self.width, self.depth, self.max_tiles)
+        axes = widest_axes(self.points, self.width, self.n_points)
+        return BoxTree.measure(self.points, axes, self.width, self.depth, self.max_tiles)

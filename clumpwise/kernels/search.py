@@ -1,6 +1,6 @@
 """What the probes of one task learn from the targets of one tile."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +20,39 @@ from clumpwise.kernels.geometry import (
 FOLDS = {"sum": (np.add, 0), "min": (np.minimum, np.iinfo(np.int64).max)}
 
 
+def _listed_here(probes: pa.Table, targets: pa.Table) -> Callable[..., np.ndarray]:
+    """Tells the pairs that this visit lists: inside a tile, only those from their smaller id."""
+    probe_ids, target_ids = probes["id"].to_numpy(), targets["id"].to_numpy()
+    visiting = probes["home"].to_numpy() != probes["tile"].to_numpy()
+    return lambda i, j: visiting[i] | (probe_ids[i] < target_ids[j])
+
+
 def list_pairs(probes: pa.Table, targets: pa.Table, radius: float) -> Iterator[Columns]:
     """Close pairs with the smaller id first; those inside the tile come once."""
-    p, q = coordinates(probes), coordinates(targets)
+    p, q, listed = coordinates(probes), coordinates(targets), _listed_here(probes, targets)
     probe_ids, target_ids = probes["id"].to_numpy(), targets["id"].to_numpy()
-    visiting = probes["home"].to_numpy() != probes["tile"].to_numpy()
     for i, j in pair_batches(p, q, probes["reach"].to_numpy(), np.full(len(probe_ids), radius)):
-        once = visiting[i] | (probe_ids[i] < target_ids[j])
+        once = listed(i, j)
         i, j = i[once], j[once]
         a, b = probe_ids[i], target_ids[j]
         yield {"src": np.minimum(a, b), "dst": np.maximum(a, b), "distance": distances(p, q, i, j)}
 
 
+def count_by_reach(probes: pa.Table, targets: pa.Table, n_steps: int) -> Iterator[Columns]:
+    """Per probe, how many of its :func:`list_pairs` each further step of its reach would add."""
+    p, q, listed = coordinates(probes), coordinates(targets), _listed_here(probes, targets)
+    radius = probes["reach"].to_numpy()
+    counts, step = np.zeros((len(radius), n_steps), np.int64), np.zeros(len(radius), int)
+    for rows, cols in near_blocks(p, q, radius):
+        near, leaf = p.take(rows, axis=1), q.take(cols, axis=1)
+        beyond = near - near.clip(leaf.min(axis=1, keepdims=True), leaf.max(axis=1, keepdims=True))
+        needed = np.sqrt(squared_lengths(beyond)) / radius[rows]
+        step[rows] = np.minimum(needed * n_steps, n_steps - 1)
+        i, j = close_pairs(p, q, rows, cols, radius)
+        np.add.at(counts, (i, step[i]), listed(i, j))
+    yield {"id": probes["id"], "counts": as_lists(counts)}
+
+
 def count_by_radius(probes: pa.Table, targets: pa.Table, radii: list[float]) -> Iterator[Columns]:
     """Per probe, the summed ``value`` of the targets found within each of the rising radii."""
     p, q = coordinates(probes), coordinates(targets)

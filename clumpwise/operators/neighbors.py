@@ -24,10 +24,15 @@ def weighted_sites(keyed: DataFrame) -> Tiles:
     return Tiles.split(checkpoint(sites))
 
 
+def pair_visits(tiles: Tiles, points: DataFrame, reach: float) -> DataFrame:
+    """Route tiled points to their own tile and, one way only, to the others within ``reach``."""
+    probes = points.withColumnRenamed("tile", "home").withColumn("reach", F.lit(float(reach)))
+    return tiles.route(probes).where(one_way() | (F.col("home") == F.col("tile")))
+
+
 def pairs_in_tiles(tiles: Tiles, epsilon: float, reach: float) -> DataFrame:
     """The pairs within ``epsilon`` that points find by searching the boxes within ``reach``."""
-    probes = tiles.points.withColumnRenamed("tile", "home").withColumn("reach", F.lit(float(reach)))
-    visitors = tiles.route(probes).where(one_way() | (F.col("home") == F.col("tile")))
+    visitors = pair_visits(tiles, tiles.points, reach)
     kernel = partial(list_pairs, radius=float(epsilon))
     pairs = tiles.meet(visitors, tiles.n_points, kernel, "src bigint, dst bigint, distance double")
     return pairs.drop("grp", "tile")

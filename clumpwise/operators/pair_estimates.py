@@ -3,21 +3,20 @@
 from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clumpwise.functions.draws import unit_draw
-from clumpwise.kernels.search import count_by_radius
-from clumpwise.operators.neighbors import keyed_points, pairs_in_tiles, weighted_sites
+from clumpwise.kernels.search import count_by_radius, count_by_reach
+from clumpwise.operators.neighbors import keyed_points, pair_visits, pairs_in_tiles, weighted_sites
 from clumpwise.operators.points import group_key, require_radius
 from clumpwise.operators.tiles import Tiles
 from clumpwise.sources.tables import small_table
 
 N_PROBES = 4096
-# Shares of the radius that the approximate join may limit its search to.
-REACH_SHARES = (0.3, 0.45, 0.6, 0.8, 1.0)
-# Of the misses that are allowed, the part that the trial sample may use up.
-TRIAL_MISS_SHARE = 0.3
+# Equal steps of the radius, to one of which the approximate join limits its search.
+REACH_STEPS = 20
 # Standard errors that must fit into the allowed error of an estimate.
 CONFIDENCE = 4.5
 
@@ -29,27 +28,34 @@ def _count_near(tiles: Tiles, probes: DataFrame, n_probes: int, radii: list[floa
     return tiles.meet(tiles.route(probes), n_probes, kernel, f"{kept}, counts array<bigint>")
 
 
+def shortest_reach(tiles: Tiles, epsilon: float, recall: float) -> float:
+    """The shortest reach at which a join keeps ``recall`` of its pairs, with high confidence.
+
+    A sample of the points takes its part in the exact join, and notes what reach each pair needed.
+    """
+    rate = min(1.0, N_PROBES / max(tiles.n_points, 1))
+    visits = pair_visits(tiles, tiles.points.where(unit_draw("id", "trial") < rate), epsilon)
+    kernel = partial(count_by_reach, n_steps=REACH_STEPS)
+    found = tiles.meet(visits, N_PROBES, kernel, "id bigint, counts array<bigint>")
+    per_probe = found.groupBy("id").agg(*(F.sum(F.col("counts")[k]) for k in range(REACH_STEPS)))
+    reached = np.cumsum(per_probe.drop("id").toArrow().columns, axis=0, dtype=float)
+    # What each probe finds beyond its due, at each reach. The sum must be safely positive.
+    surplus = reached - recall * reached[-1]
+    safe = surplus.sum(axis=1) >= CONFIDENCE * np.sqrt((1 - rate) * (surplus**2).sum(axis=1))
+    n_steps = np.argmax(safe) + 1 if safe.any() and reached.any() else REACH_STEPS
+    return epsilon * (n_steps / REACH_STEPS)
+
+
 def approximate_pairs(points: DataFrame, epsilon: float, recall: float = 0.95) -> DataFrame:
     """Like :func:`~clumpwise.operators.neighbors.epsilon_pairs`, but some pairs may be missing.
 
     Close points rarely differ by the whole radius along one axis, so a point need not visit the
-    boxes at the edge of its radius. A sample of points tries several shorter reaches, and the
-    shortest that safely keeps ``recall`` is used for all. Equal vectors are always paired.
+    boxes at the edge of its radius. All search only as far as :func:`shortest_reach`, which routes
+    fewer rows and compares fewer. Equal vectors are always paired.
     """
     require_radius(epsilon)
-    tiles = Tiles.split(keyed_points(points).withColumn("value", F.lit(1)))
-    trial = (
-        tiles.points.where(unit_draw("id", "trial") * tiles.n_points < N_PROBES)
-        .select("grp", "id", "features")
-        .withColumn("reach", F.explode(F.lit([share * epsilon for share in REACH_SHARES])))
-    )
-    counts = _count_near(tiles, trial, N_PROBES * len(REACH_SHARES), [float(epsilon)])
-    others = F.sum(F.col("counts")[0]) - F.count_distinct("id")
-    found = dict(counts.groupBy("reach").agg(others).collect())
-    needed = max(found.values(), default=0) * (1 - TRIAL_MISS_SHARE * (1 - recall))
-    # A trial that saw few pairs proves nothing about a shorter reach.
-    enough = [reach for reach, n_found in found.items() if n_found >= max(needed, N_PROBES)]
-    return pairs_in_tiles(tiles, epsilon, min(enough, default=epsilon))
+    tiles = Tiles.split(keyed_points(points))
+    return pairs_in_tiles(tiles, epsilon, shortest_reach(tiles, epsilon, recall))
 
 
 def _estimate_from_sample(sites: Tiles, radii: list[float], n_probes: int) -> list[tuple]:

@@ -5,7 +5,7 @@ import numpy as np
 from clumpwise.operators.tsne import tsne_map
 from clumpwise.queries.evaluation import tsne_map_2d
 from tests.support import brute_force
-from tests.support.shapes import on_a_line
+from tests.support.shapes import on_a_line, point_frame
 
 
 def nearest(vectors, k=15):
@@ -27,11 +27,22 @@ def test_map_keeps_neighbours_better_than_the_leading_coordinates(spark, tables)
     _, distinct = np.unique(vectors, axis=0, return_index=True)
     vectors, flat, cluster = vectors[distinct], flat[distinct], cluster[distinct]
     true_neighbors = nearest(vectors)
-    assert share_kept(true_neighbors, flat) > max(0.45, share_kept(true_neighbors, vectors[:, :2]))
+    assert share_kept(true_neighbors, flat) > max(0.6, share_kept(true_neighbors, vectors[:, :2]))
     same_cluster = cluster[nearest(flat, 1)[:, 0]] == cluster
     assert same_cluster[cluster >= 0].mean() > 0.95
 
 
+def test_more_points_and_smaller_tasks_keep_as_many_neighbours(spark):
+    rng = np.random.default_rng(0)
+    clumps = rng.normal(size=(24, 1, 6)) * 8 + rng.normal(size=(24, 150, 6))
+    shares = []
+    for vectors, task_rows in (np.vstack(clumps[:3]), 4096), (np.vstack(clumps), 500):
+        points = point_frame(spark, range(len(vectors)), vectors)
+        mapped = tsne_map(points, seed=1, task_rows=task_rows).toPandas().sort_values("id")
+        shares.append(share_kept(nearest(vectors), mapped[["tsne1", "tsne2"]].to_numpy()))
+    assert shares[1] > shares[0] - 0.05 > 0.5
+
+
 def test_equal_vectors_alone_get_one_finite_position(spark):
     positions = tsne_map(on_a_line(spark, [3, 3]), seed=1).select("tsne1", "tsne2").collect()
     assert len(positions) == 2 and positions[0] == positions[1] and np.isfinite(positions).all()

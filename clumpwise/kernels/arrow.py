@@ -58,6 +58,17 @@ def gather(pieces: Iterable, target: int, size: Callable[..., int]) -> Iterator[
         yield held
 
 
+def whole_runs(tables: Iterable[pa.Table], length: int) -> Iterator[pa.Table]:
+    """The same rows in non-empty tables that each hold whole runs of ``length`` rows."""
+    rest = []
+    for table in tables:
+        table = pa.concat_tables([*rest, table])
+        n_whole = table.num_rows - table.num_rows % length
+        rest = [table.slice(n_whole)] * (n_whole < table.num_rows)
+        if n_whole:
+            yield table.slice(0, n_whole)
+
+
 def run_kernel(
     kernel: Kernel, table: pa.Table, keys: list[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:

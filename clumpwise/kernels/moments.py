@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from clumpwise.kernels.arrow import Columns, as_cells, as_lists, coordinates
 
@@ -53,3 +54,18 @@ def rank_products(chunk: pa.Table, edges: list[np.ndarray], ranks: np.ndarray) -
         both = present[a] & present[b]
         products[a, b] = ranks[a, b, bins[a][both]] @ ranks[b, a, bins[b][both]]
     yield as_cells(products)
+
+
+def exact_rank_sums(chunk: pa.Table, slots: list[int]) -> Iterator[Columns]:
+    """At ``[:, a, b]``: the rows with both measures, and the sums of ``x * y`` and ``x * x`` there.
+
+    A row of the table is one row of the chunk per measure. Its rank ``x`` in measure ``a``, among
+    the rows that have ``b``, is ``ranks[slots[b]]``; for ``y``, swap ``a`` and ``b``.
+    """
+    width = len(slots)
+    ranks = pc.list_flatten(chunk["ranks"]).to_numpy().reshape(chunk.num_rows // width, width, -1)
+    present = ~np.isnan(chunk["value"].to_numpy().reshape(-1, width))
+    both = present[:, :, None] & present[:, None, :]
+    x = np.where(both, ranks[:, :, slots], 0.0)
+    sums = both.sum(axis=0), np.einsum("nab,nba->ab", x, x), np.einsum("nab,nab->ab", x, x)
+    yield as_cells(np.array(sums))

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clumpwise.functions.numbers import finite_or_null
-from clumpwise.kernels.moments import bin_counts, rank_products
-from clumpwise.operators.joins import join_summary
+from clumpwise.kernels.moments import bin_counts, exact_rank_sums, rank_products
+from clumpwise.operators.joins import fits_broadcast, join_summary
 from clumpwise.operators.profiling import measure_values
 from clumpwise.operators.ranking import with_running_totals
 from clumpwise.operators.tasks import sum_arrays
@@ -28,15 +28,15 @@ def _value_rows(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
     return frame.select(F.array(*(finite_or_null(F.col(m)) for m in measures)).alias("values"))
 
 
-def _correlate(rows: DataFrame, measures: Sequence[str], x: str, y: str) -> DataFrame:
-    """Correlate the SQL expressions ``x`` and ``y`` for all measure positions ``a`` <= ``b``."""
-    last = len(measures) - 1
+def pearson_matrix(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Linear correlation, in one scan."""
+    rows, last = _value_rows(frame, measures), len(measures) - 1
     varying = "min(x) < max(x) AND min(y) < max(y)"
     ratio = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
     upper_half = (
         rows.selectExpr("*", f"explode(sequence(0, {last})) AS a")
         .selectExpr("*", f"explode(sequence(a, {last})) AS b")
-        .selectExpr("a", "b", f"{x} AS x", f"{y} AS y")
+        .selectExpr("a", "b", "values[a] AS x", "values[b] AS y")
         .where("x IS NOT NULL AND y IS NOT NULL")
         .groupBy("a", "b")
         .agg(F.count("*").alias("n_rows"), F.expr(f"if({varying}, {ratio}, NULL) AS r"))
@@ -54,38 +54,56 @@ def _correlate(rows: DataFrame, measures: Sequence[str], x: str, y: str) -> Data
     )
 
 
-def pearson_matrix(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Linear correlation, in one scan."""
-    return _correlate(_value_rows(frame, measures), measures, "values[a]", "values[b]")
+def _rank_table(cells: DataFrame, gappy: list[int]) -> DataFrame:
+    """Per measure ``a`` and distinct ``value``: its ``ranks``, doubled and centred on 0.
+
+    The first is among all rows, the others among the rows that have each of the ``gappy`` measures.
+    """
+    partners = [f"with_{slot}" for slot in range(1 + len(gappy))]
+    tests = ["true", *(f"NOT isnan(values[{b}])" for b in gappy)]
+    counts = cells.groupBy("a", "value").agg(
+        F.count("*").alias("n_cells"),
+        *(F.expr(f"count_if(NOT isnan(value) AND {t}) AS {n}") for t, n in zip(tests, partners)),
+    )
+    ranks = ", ".join(f"2 * {name}_before + {name} - {name}_total" for name in partners)
+    ranked = with_running_totals(counts, partners, ["value"], ["a"])
+    return checkpoint(ranked.selectExpr("a", "value", "n_cells", f"array({ranks}) AS ranks"))
 
 
 def spearman_matrix(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Exact rank correlation; tied values share the mean of their ranks.
 
-    A value's rank depends on the partner measure, whose gaps decide which rows take part. So each
-    distinct value gets one rank per partner, from running counts, and the rows look those up.
+    Each distinct value is ranked once, from running counts, and once more for every measure with
+    gaps, since those decide which rows take part. While the distinct values are few enough to
+    broadcast, the rows look up their ranks and are summed where they lie, without a shuffle.
     """
-    rows = checkpoint(
-        _value_rows(frame, measures).withColumn("row", F.monotonically_increasing_id())
-    )
-    cells = rows.select("*", F.posexplode("values").alias("a", "value")).dropna(subset="value")
-    partners = [f"with_{b}" for b in range(len(measures))]
-    counts = cells.groupBy("a", "value").agg(
-        F.count("*").alias("n_cells"),
-        *(F.expr(f"count(values[{b}]) AS {name}") for b, name in enumerate(partners)),
-    )
-    mid_ranks = ", ".join(f"{name}_before + ({name} + 1) / 2" for name in partners)
-    ranks = checkpoint(
-        with_running_totals(counts, partners, ["value"], ["a"]).selectExpr(
-            "a", "value", "n_cells", f"array({mid_ranks}) AS ranks"
-        )
-    )
-    ranked_rows = (
-        join_summary(cells.drop("values"), ranks, ["a", "value"], "n_cells")
-        .groupBy("row")
-        .agg(F.map_from_entries(F.collect_list(F.struct("a", "ranks"))).alias("ranks"))
-    )
-    return _correlate(ranked_rows, measures, "ranks[a][b]", "ranks[b][a]")
+    values, width = [finite_or_null(F.col(name)) for name in measures], len(measures)
+    gaps = frame.select([F.count_if(value.isNull()) for value in values]).first()
+    gappy = [b for b, n_gaps in enumerate(gaps) if n_gaps]
+    rows = frame.select(F.array(*(F.nvl(value, F.lit(np.nan)) for value in values)).alias("values"))
+    cell = F.posexplode("values").alias("a", "value")
+    ranks = _rank_table(rows.select("values", cell), gappy)
+
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    if fits_broadcast(ranks):
+        cells = rows.select("row", cell).join(F.broadcast(ranks), ["a", "value"])
+    else:
+        cells = join_summary(checkpoint(rows).select("row", cell), ranks, ["a", "value"], "n_cells")
+        cells = cells.repartition("row")
+    kernel = partial(exact_rank_sums, slots=list(np.cumsum(np.sign(gaps)) * np.sign(gaps)))
+    in_order = cells.sortWithinPartitions("row", "a").select("value", "ranks")
+    n_rows, products, squares = sum_arrays(in_order, kernel, (3, width, width), width, width)
+    matrix = [
+        (measures[a], measures[b], int(n_rows[a, b]), _ratio(products, squares, a, b))
+        for a, b in product(range(width), repeat=2)
+    ]
+    return small_table(frame.sparkSession, matrix, MATRIX_SCHEMA)
+
+
+def _ratio(products: np.ndarray, squares: np.ndarray, a: int, b: int) -> float | None:
+    """The correlation of two measures, from the sums over their centred ranks."""
+    spread = np.sqrt(squares[a, b] * squares[b, a])
+    return np.clip(products[min(a, b), max(a, b)] / spread, -1, 1) if spread else None
 
 
 def _quantile_edges(frame: DataFrame, measures: Sequence[str], n_steps: int) -> list[np.ndarray]:
@@ -119,12 +137,8 @@ def approximate_spearman_matrix(
     angle = np.arctan2(np.sqrt(lost), np.sqrt(kept))
     inexact = (angle + angle.T > error).any(axis=1)
 
-    def estimate(a: int, b: int) -> float | None:
-        spread = np.sqrt(kept[a, b] * kept[b, a])
-        return np.clip(products[min(a, b), max(a, b)] / spread, -1, 1) if spread else None
-
     estimates = [
-        (measures[a], measures[b], int(n_rows[a, b]), estimate(a, b))
+        (measures[a], measures[b], int(n_rows[a, b]), _ratio(products, kept, a, b))
         for a, b in product(range(width), repeat=2)
         if not (inexact[a] and inexact[b])
     ]

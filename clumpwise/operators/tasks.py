@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clumpwise.kernels.arrow import Kernel, gather, run_kernel
+from clumpwise.kernels.arrow import Kernel, gather, run_kernel, whole_runs
 
 CHUNK_VALUES = 4_000_000
 
@@ -47,26 +47,33 @@ def deal_groups(
     return map_groups(placed, ["task", *keys], kernel, schema).drop("task")
 
 
-def map_chunks(frame: DataFrame, kernel: Kernel, schema: str, chunk_rows: int) -> DataFrame:
-    """Run a kernel on consecutive chunks of about ``chunk_rows`` rows, without a shuffle."""
+def map_chunks(
+    frame: DataFrame, kernel: Kernel, schema: str, chunk_rows: int, run_length: int = 1
+) -> DataFrame:
+    """Run a kernel on consecutive chunks of about ``chunk_rows`` rows, without a shuffle.
+
+    Where rows belong together in runs of ``run_length``, no chunk ends within a run.
+    """
     output = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(output)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in gather(batches, chunk_rows, len):
-            yield from run_kernel(kernel, pa.Table.from_batches(chunk), [], arrow_schema)
+        chunks = map(pa.Table.from_batches, gather(batches, chunk_rows, len))
+        for chunk in whole_runs(chunks, run_length):
+            yield from run_kernel(kernel, chunk, [], arrow_schema)
 
     return frame.mapInArrow(run, output)
 
 
 def sum_arrays(
-    frame: DataFrame, kernel: Kernel, shape: tuple[int, ...], row_width: int
+    frame: DataFrame, kernel: Kernel, shape: tuple[int, ...], row_width: int, run_length: int = 1
 ) -> np.ndarray:
     """The sum of the small arrays that a kernel makes of each chunk of rows.
 
     A row holds ``row_width`` numbers. Spark adds the arrays up; only the sum is collected.
     """
-    parts = map_chunks(frame, kernel, "cell bigint, value double", CHUNK_VALUES // row_width)
+    schema = "cell bigint, value double"
+    parts = map_chunks(frame, kernel, schema, CHUNK_VALUES // row_width, run_length)
     cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(shape)
     total.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()

@@ -10,6 +10,7 @@ from clumpwise import songs
 from clumpwise.operators.dbscan import Density
 from clumpwise.operators.points import as_points
 from clumpwise.plans import (
+    csv_loading,
     point_clustering,
     scaling,
     song_cleaning,
@@ -19,7 +20,7 @@ from clumpwise.plans import (
 )
 from clumpwise.plans.resumable import ResumableClustering
 from clumpwise.session import get_session
-from clumpwise.sources.csv_lines import read_lines
+from clumpwise.sources.csv_lines import conform, read_lines
 from clumpwise.sources.run_logs import read_log_lines
 from clumpwise.sources.tables import write_table
 
@@ -34,19 +35,23 @@ def _points(spark: SparkSession, args: Arguments) -> DataFrame:
     return as_points(spark.read.parquet(args.input), args.id_column, args.vector_column)
 
 
+def _song_lines(spark: SparkSession, args: Arguments) -> DataFrame:
+    return conform(read_lines(spark, args.input), songs.COLUMNS, args.delimiter, songs.ALIASES)
+
+
 def profile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Profile song CSV files."""
-    return song_profile.run_profile(read_lines(spark, args.input), args.output)
+    return song_profile.run_profile(_song_lines(spark, args), args.output)
 
 
 def infer_types(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load any headed CSV files with the types that their fields suggest."""
-    return song_cleaning.run_typed_load(read_lines(spark, args.input), args.output)
+    return csv_loading.run_typed_load(read_lines(spark, args.input), args.output, args.delimiter)
 
 
 def clean(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn song CSV files into a typed table without corrupt rows."""
-    return song_cleaning.run_cleaning(read_lines(spark, args.input), args.output)
+    return song_cleaning.run_cleaning(_song_lines(spark, args), args.output)
 
 
 def prepare(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -56,7 +61,7 @@ def prepare(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def cluster_songs(spark: SparkSession, args: Arguments) -> DataFrame:
     """Cluster a sample of the songs in CSV files."""
-    lines = read_lines(spark, args.input)
+    lines = _song_lines(spark, args)
     return song_clustering.run_song_clustering(lines, args.output, args.fraction, _rule(args))
 
 
@@ -90,7 +95,7 @@ def cluster_table(spark: SparkSession, args: Arguments) -> DataFrame:
 def timed_run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Time one clustering of song CSV files, and append the time to a log if one is named."""
     cores = args.cores or spark.sparkContext.defaultParallelism
-    lines = read_lines(spark, args.input)
+    lines = _song_lines(spark, args)
     return song_clustering.run_timed_clustering(lines, cores, args.fraction, args.log)
 
 
@@ -101,11 +106,12 @@ def scaling_report(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    source, output, rule, sample, keyed, vectors = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    source, csv, output, rule, sample, keyed, vectors = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
     source.add_argument("input", help="file or folder to read")
     source.add_argument("--cores", type=int, help="run on this many cores of this machine")
+    csv.add_argument("--delimiter", default=",", help="the character between fields")
     output.add_argument("output", help="folder for the tables that the job writes")
     rule.add_argument("--epsilon", type=float, default=songs.EPSILON, help="neighbour radius")
     rule.add_argument("--min-pts", type=int, default=songs.MIN_PTS, help="points that make a core")
@@ -127,10 +133,12 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    for run in (profile, infer_types, clean, prepare, scaling_report):
+    for run in (profile, infer_types, clean):
+        command(run, csv, output)
+    for run in (prepare, scaling_report):
         command(run, output)
-    for run in (cluster_songs, score_songs):
-        command(run, output, rule, sample)
+    command(cluster_songs, csv, output, rule, sample)
+    command(score_songs, output, rule, sample)
     command(cluster_resumably, output, rule, keyed, vectors)
     command(cluster_points, output, rule, keyed, vectors).add_argument(
         "--truncate", action="store_true", help="ignore coordinates beyond --dimensions"
@@ -139,7 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
     table.add_argument("--numeric", nargs="+", default=[], help="numeric columns")
     table.add_argument("--categories", nargs="+", default=[], help="category columns")
     table.add_argument("--components", type=int, help="principal components to keep")
-    command(timed_run, sample).add_argument("--log", help="run log to append to")
+    command(timed_run, csv, sample).add_argument("--log", help="run log to append to")
     return parser
 
 

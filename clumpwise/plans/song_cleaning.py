@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from clumpwise import songs
 from clumpwise.functions.numbers import leading_year
-from clumpwise.operators.casting import infer_types, with_types
+from clumpwise.operators.casting import with_types
 from clumpwise.operators.categories import allow_list_report
 from clumpwise.sources import csv_lines
 from clumpwise.sources.job_files import report_counts
+from clumpwise.sources.scratch import checkpoint
 from clumpwise.sources.tables import write_table
 
 CLEAN_COLUMNS = ("id", *songs.MEASURES, songs.YEAR, *songs.CATEGORIES)
@@ -21,41 +22,38 @@ def typed_songs(fields: DataFrame) -> DataFrame:
     )
 
 
+def _typed_records(lines: DataFrame) -> DataFrame:
+    return typed_songs(csv_lines.records(lines, songs.COLUMNS)).select(*CLEAN_COLUMNS)
+
+
+def _of_known_genre(records: DataFrame) -> DataFrame:
+    return records.where(F.col(songs.GENRE).isin(*songs.GENRES))
+
+
 def clean_songs(lines: DataFrame) -> DataFrame:
     """The typed records of known genre, without the columns that only identify a song.
 
     A line that was cut off or whose fields have shifted has no known genre, so this one test
     drops the corrupt records.
     """
-    records = csv_lines.records(lines, songs.COLUMNS)
-    return typed_songs(records.where(F.col(songs.GENRE).isin(*songs.GENRES))).select(*CLEAN_COLUMNS)
+    return _of_known_genre(_typed_records(lines))
+
 
+def clean_and_report(lines: DataFrame, output: str) -> DataFrame:
+    """:func:`clean_songs`, stored, and from the same parse a ``genre_report``.
 
-def report_genres(lines: DataFrame, output: str) -> DataFrame:
-    """Write ``genre_report``: every genre value found, and whether cleaning keeps it."""
-    found = allow_list_report(csv_lines.records(lines, songs.COLUMNS), songs.GENRE, songs.GENRES)
+    That lists every genre value found, and whether cleaning keeps it.
+    """
+    records = checkpoint(_typed_records(lines))
+    found = allow_list_report(records, songs.GENRE, songs.GENRES)
     report = write_table(found, output, "genre_report")
     before, after = report.select("n_values_before", "n_values_after").first() or (0, 0)
     report_counts(lines.sparkSession, output, "cleaning", genres_before=before, genres_after=after)
-    return report
+    return _of_known_genre(records)
 
 
 def run_cleaning(lines: DataFrame, output: str) -> DataFrame:
     """Write ``clean_songs``, ``song_categories`` and ``genre_report``; return the first."""
-    report_genres(lines, output)
-    cleaned = write_table(clean_songs(lines), output, "clean_songs")
+    cleaned = write_table(clean_and_report(lines, output), output, "clean_songs")
     write_table(cleaned.select("id", *songs.CATEGORIES), output, "song_categories")
     return cleaned
-
-
-def run_typed_load(lines: DataFrame, output: str) -> DataFrame:
-    """Infer ``column_types`` from all whole records, load ``typed_records`` and return the types.
-
-    The header gives the column names, so this also loads CSV files that hold no songs.
-    """
-    columns = csv_lines.find_header(lines) or songs.COLUMNS
-    fields = csv_lines.records(lines, columns).where("is_whole").select(*columns)
-    inferred = write_table(infer_types(fields, columns), output, "column_types")
-    types = dict(inferred.select("column_name", "inferred_type").collect())
-    write_table(with_types(fields, types), output, "typed_records")
-    return inferred

@@ -12,8 +12,9 @@ from clumpwise.operators.grouping import Grouping
 from clumpwise.operators.nearest import nearest_neighbors
 from clumpwise.operators.quality import SCORES, quality_scores
 from clumpwise.operators.sampling import in_portable_sample
-from clumpwise.plans.song_cleaning import clean_songs, report_genres
+from clumpwise.plans.song_cleaning import clean_and_report, clean_songs
 from clumpwise.plans.song_features import song_points
+from clumpwise.session import parallelism
 from clumpwise.sources.run_logs import append_run
 from clumpwise.sources.scratch import checkpoint
 from clumpwise.sources.tables import small_table, spread, write_table
@@ -41,8 +42,7 @@ def run_song_clustering(
     Genre and subgenre are kept beside each id, to compare the clusters with. Also writes
     ``genre_report`` and ``cluster_sizes``.
     """
-    report_genres(lines, output)
-    clustered = dbscan(_sampled_points(checkpoint(clean_songs(lines)), fraction), rule)
+    clustered = dbscan(_sampled_points(clean_and_report(lines, output), fraction), rule)
     assignments = write_table(
         clustered.select("id", "cluster_id", "role", *songs.CATEGORIES), output, "assignments"
     )
@@ -80,8 +80,11 @@ def run_timed_clustering(
     """One run of a scaling experiment: cluster by the forward rule and log how long it took.
 
     The clock covers the whole clustering up to its stored result, but not loading and fitting.
-    Returns ``point``, ``component`` and ``core_point`` for all points but noise.
+    The session must have just ``cores`` cores, as ``get_session(cores)`` gives, or the log would
+    be false. Returns ``point``, ``component`` and ``core_point`` for all points but noise.
     """
+    if cores != (actual := parallelism(lines.sparkSession)):
+        raise ValueError(f"a run on {cores} cores needs such a session, but this one has {actual}")
     points = _sampled_points(checkpoint(clean_songs(spread(lines))), fraction)
     started = time.perf_counter()
     members = checkpoint(

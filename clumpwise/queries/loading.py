@@ -7,7 +7,7 @@ from clumpwise import songs
 from clumpwise.operators import casting, sampling
 from clumpwise.operators.categories import allow_list_report
 from clumpwise.operators.ranking import with_row_number
-from clumpwise.plans import point_clustering, scaling, song_cleaning
+from clumpwise.plans import csv_loading, point_clustering, scaling, song_cleaning
 from clumpwise.queries import inputs
 from clumpwise.sources import csv_lines
 from clumpwise.sources.scratch import new_folder
@@ -24,8 +24,8 @@ def csv_read_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_infer_types(spark: SparkSession, folder: str) -> DataFrame:
     """The narrowest type that holds each CSV column, with the field counts that decide it."""
-    lines = inputs.song_lines(spark, folder)
-    return song_cleaning.run_typed_load(lines, new_folder(spark, "typed"))
+    lines, output = inputs.song_lines(spark, folder), new_folder(spark, "typed")
+    return csv_loading.run_typed_load(lines, output, columns_if_empty=songs.COLUMNS)
 
 
 def cast_failures(spark: SparkSession, folder: str) -> DataFrame:

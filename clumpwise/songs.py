@@ -32,6 +32,8 @@ COLUMNS = (
     "tempo",
     "duration_ms",
 )
+# Other names under which exports hold these fields.
+ALIASES = {"key": "music_key", "mode": "music_mode"}
 MEASURES = (POPULARITY, *COLUMNS[COLUMNS.index("danceability") :])
 TEXT_COLUMNS = tuple(name for name in COLUMNS if name not in MEASURES)
 CATEGORIES = (GENRE, SUBGENRE)

@@ -4,19 +4,29 @@ A record never spans lines, so files split freely over tasks and a damaged line
 Keeping the raw text also lets a job quarantine exactly what it was given.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clumpwise.operators.joins import join_lookup
+from clumpwise.operators.points import group_key
 from clumpwise.operators.ranking import with_row_number
+from clumpwise.sources.csv_headers import field_names, fields_by_name, match_headers
+from clumpwise.sources.scratch import checkpoint
 
 # Quotes inside a quoted field are doubled; a backslash is plain text, and so is a NUL character.
 DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+# Writing trims fields unless told not to.
+VERBATIM = DOUBLED_QUOTES | {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 NO_QUOTES = {"quote": ""}
 # Whole fields, then the opening quote of a field that was cut off before its first character.
 ENDS_IN_OPENING_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"\z'
-ONLY_NAMES = r"^[A-Za-z_]\w*+(?:,[A-Za-z_]\w*+)*+\z"
 
 
 def read_text_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
@@ -29,7 +39,10 @@ def read_text_lines(spark: SparkSession, path: str, line_end: str | None = None)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`read_text_lines`, with a ``line_id`` that is the same on any cluster."""
+    """Like :func:`read_text_lines`, with a ``line_id`` that is the same on any cluster.
+
+    The name of a file in a subfolder includes that subfolder.
+    """
     order = ["file_path", "file_block_start", "position"]
     located = read_text_lines(spark, path).select(
         "*",
@@ -37,7 +50,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("position"),
     )
-    return with_row_number(located, "line_id", order).select("line_id", "file_name", "raw_line")
+    root = re.escape(path.rstrip("/").rpartition("/")[2])
+    name = F.concat(F.regexp_extract("file_path", f".*/{root}/(.*/)?", 1), "file_name")
+    numbered = with_row_number(located, "line_id", order)
+    return numbered.select("line_id", name.alias("file_name"), "raw_line")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -46,12 +62,10 @@ def write_lines(lines: DataFrame, path: str) -> None:
     present.write.partitionBy("file_name").text(path)
 
 
-def find_header(lines: DataFrame) -> list[str] | None:
-    """The column names that most files start with, or ``None`` if no file starts with names."""
-    firsts = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
-    headers = lines.where(F.col("raw_line").rlike(ONLY_NAMES)).join(firsts, "line_id", "left_semi")
-    usual = headers.groupBy("raw_line").count().orderBy(F.desc("count"), "raw_line").first()
-    return usual.raw_line.split(",") if usual else None
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Store each ``file_name`` with its first line that is not blank, as ``header``."""
+    first = F.min_by("raw_line", "line_id").alias("header")
+    return checkpoint(lines.where(~is_blank()).groupBy("file_name").agg(first))
 
 
 def is_blank() -> Column:
@@ -86,3 +100,46 @@ def with_fields(
 def records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """:func:`with_fields` for all lines of headed CSV but the blank ones and the headers."""
     return with_fields(lines.where(~is_blank() & ~is_header(columns)), columns)
+
+
+def records_by_name(
+    lines: DataFrame,
+    files: DataFrame,
+    columns: Sequence[str],
+    delimiter: str = ",",
+    aliases: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Like :func:`records`, but each of the ``files`` is read by the names in its own ``header``.
+
+    Returns ``line_id``, ``file_name``, ``is_whole``, and the columns in the struct ``record``.
+    """
+    headers, layouts = match_headers(files, delimiter, columns, aliases)
+    file, dialect = group_key(["file_name"]), DOUBLED_QUOTES | {"sep": delimiter}
+    layouts = layouts.select(file, "header", "width", "places")
+    rows = join_lookup(lines.select("*", file), layouts, ["grp"])
+    rows = rows.where(~is_blank() & (F.col("raw_line") != F.col("header")))
+
+    def of_width(width: int) -> DataFrame:
+        parsed = with_fields(rows.where(F.col("width") == width), field_names(width), dialect)
+        record = F.struct(fields_by_name(width, columns)).alias("record")
+        return parsed.select("line_id", "file_name", "is_whole", record)
+
+    return reduce(DataFrame.union, map(of_width, {header.width for header in headers} or {1}))
+
+
+def conform(
+    lines: DataFrame,
+    columns: Sequence[str],
+    delimiter: str = ",",
+    aliases: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The lines of any headed files, rewritten with commas and with ``columns`` in their order.
+
+    A line with too few or too many fields for its header gets a surplus one, and so stays damaged.
+    """
+    files = first_lines(lines)
+    if delimiter == "," and files.where(F.col("header") != ",".join(columns)).isEmpty():
+        return lines
+    line = F.concat(F.to_csv("record", VERBATIM), F.when(F.col("is_whole"), "").otherwise(","))
+    named = records_by_name(lines, files, columns, delimiter, aliases)
+    return named.select("line_id", "file_name", line.alias("raw_line"))

@@ -32,7 +32,8 @@ def write_table(
     """Store ``frame`` as the table's new content and return the stored rows."""
     path = table_path(folder, name)
     frame.write.mode("overwrite").partitionBy(list(partition_by)).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return stored.select(frame.columns) if partition_by else stored
 
 
 def write_tables(

@@ -24,7 +24,6 @@ from clumpwise.sources.job_files import report_counts
 from clumpwise.sources.scratch import checkpoint
 from clumpwise.sources.tables import write_table
 
-MAX_VALUES_PER_CATEGORY = 1000
 # Equal clusterings can score this far apart, because sums are added in no fixed order.
 TIE = 1e-11
 
@@ -60,6 +59,17 @@ def run_clustering(
     return write_table(clustered.select("id", "cluster_id", "role"), output, "assignments")
 
 
+def _bridgeable_values(table: DataFrame, column: str, radius: float) -> list:
+    """The values whose standardised indicator changes by less than ``radius`` between 0 and 1.
+
+    That takes a large share of the rows, so there are at most about ``radius ** 2`` of them.
+    """
+    n_rows, n = table.count(), F.col("count").cast("double")
+    counts = table.where(F.col(column).isNotNull()).groupBy(column).count()
+    wide = n * (n_rows - n) * (radius * (1 + TIE)) ** 2 > float(n_rows) * (n_rows - 1)
+    return [row[column] for row in counts.where(wide).orderBy(column).collect()]
+
+
 def cluster_table(
     table: DataFrame,
     id_column: str,
@@ -67,22 +77,38 @@ def cluster_table(
     categories: Sequence[str],
     rule: Density,
     n_components: int | None = None,
+    max_values: int = 1000,
 ) -> DataFrame:
     """Cluster the rows of any table whose numeric columns are finite.
 
-    Each category value becomes an indicator and all coordinates are standardised; with
-    ``n_components`` they are also reduced. Returns the id column, ``cluster_id`` and ``role``.
+    Each category value counts as an indicator, and all coordinates are standardised. Rows that
+    differ in any but a very common value then lie beyond the radius, so such values split the rows
+    into groups instead of adding coordinates. That is exact for any number of values.
+
+    With ``n_components`` the coordinates are also reduced. That takes the covariance of all the
+    indicators, so a column may then have ``max_values`` values.
+
+    Returns the id column, ``cluster_id`` and ``role``.
     """
     usable = table.where(all_finite(numeric))
-    coordinates = [F.col(name).cast("double") for name in numeric]
-    for name in categories:
-        coordinates += indicators(name, frequent_first(usable, name, MAX_VALUES_PER_CATEGORY))
+    coordinates, apart = [F.col(name).cast("double") for name in numeric], {}
+    for number, name in enumerate(categories):
+        if n_components is None:
+            values = _bridgeable_values(usable, name, rule.epsilon)
+            apart[f"category{number}"] = F.when(~F.col(name).isin(values), F.col(name))
+        else:
+            values = frequent_first(usable, name, max_values)
+        coordinates += indicators(name, values)
+    coordinates = coordinates or [F.lit(0.0)]
     raw = usable.select(
-        F.col(id_column).cast("bigint").alias("id"), F.array(*coordinates).alias("features")
+        F.col(id_column).cast("bigint").alias("id"),
+        F.array(*coordinates).alias("features"),
+        *(value.alias(name) for name, value in apart.items()),
     )
     space = FeatureSpace.fit(raw, len(coordinates))
     prepare = space.standardize if n_components is None else space.projection(n_components)
-    clustered = dbscan(checkpoint(raw.withColumn("features", prepare(F.col("features")))), rule)
+    points = checkpoint(raw.withColumn("features", prepare(F.col("features"))))
+    clustered = dbscan(points, rule, by=list(apart))
     return clustered.select(F.col("id").alias(id_column), "cluster_id", "role")
 
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from clumpwise import songs
 from clumpwise.functions.vectors import norm
 from clumpwise.operators import categories
+from clumpwise.operators.encoder import CategoryEncoder
 from clumpwise.operators.pca import FeatureSpace
+from clumpwise.operators.versions import latest
 from clumpwise.plans import song_features
 from clumpwise.plans.song_features import SongModel
 from clumpwise.queries import inputs
-from clumpwise.sources.scratch import new_folder
+from clumpwise.sources.scratch import checkpoint, new_folder
 from clumpwise.sources.tables import read_table, small_table
 
 
@@ -28,6 +30,15 @@ def one_hot_categories(spark: SparkSession, folder: str) -> DataFrame:
     return categories.one_hot(known, outputs).drop(*songs.CATEGORIES)
 
 
+def encode_new_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre, subgenre and artist of each feed event, under an encoder saved from the songs."""
+    columns, saved = [*songs.CATEGORIES, "track_artist"], new_folder(spark, "encoder")
+    CategoryEncoder.fit(read_table(spark, folder, "songs"), columns).save(saved)
+    feed = read_table(spark, folder, "song_feed").select("event_id", *columns)
+    events = checkpoint(latest(feed, ["event_id"], columns))
+    return CategoryEncoder.load(spark, saved).encode(events, ["event_id"])
+
+
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable song's raw and standardised vector, with the genres present by frequency."""
     usable = song_features.usable_songs(inputs.catalogue(spark, folder))

@@ -53,3 +53,23 @@ raw AS (
     FROM used)
 SELECT id AS row_id, raw.features, z.features AS scaled
 FROM raw JOIN {standardized("raw")} z USING (id)"""
+
+ENCODED_COLUMNS = "playlist_genre, playlist_subgenre, track_artist"
+
+ENCODED_EVENTS = f"""
+WITH fitted AS (
+    SELECT column_name, value,
+        (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) - 1)::INT
+            AS place
+    FROM songs UNPIVOT (value FOR column_name IN ({ENCODED_COLUMNS})) GROUP BY column_name, value),
+cells AS (
+    SELECT DISTINCT event_id, column_name, value
+    FROM song_feed UNPIVOT INCLUDE NULLS (value FOR column_name IN ({ENCODED_COLUMNS}))),
+sizes AS (SELECT column_name, count(*)::INT AS size FROM fitted GROUP BY column_name)
+SELECT event_id, column_name,
+    CASE WHEN place IS NOT NULL THEN 'known' WHEN value IS NULL THEN 'missing' ELSE 'unseen' END
+        AS status,
+    coalesce(place, size, 0) AS category_index,
+    coalesce(size, 0) AS vector_size,
+    if(place IS NULL, [], [place]) AS active_indexes
+FROM cells LEFT JOIN fitted USING (column_name, value) LEFT JOIN sizes USING (column_name)"""

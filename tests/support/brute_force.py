@@ -27,7 +27,12 @@ def dbscan(ids, vectors, epsilon, min_pts, forward=False):
     sees = distance_matrix(vectors) < epsilon
     if forward:
         sees &= ids[:, None] <= ids
-    is_core = sees.sum(axis=1) >= (max(min_pts, 2) if forward else min_pts)
+    return clusters_of(ids, sees, max(min_pts, 2) if forward else min_pts)
+
+
+def clusters_of(ids, sees, min_pts):
+    """The same from a matrix that says which points each point counts as its neighbours."""
+    is_core = sees.sum(axis=1) >= min_pts
     linked = (sees | sees.T) & is_core
     cluster = np.full(len(ids), -1)
     for start in np.argsort(ids):

@@ -46,6 +46,7 @@ STATEMENTS = {
     profiles.genre_popularity_ranking: profiles_sql.GENRE_RANKINGS,
     features.category_index: features_sql.CATEGORY_INDEX,
     features.one_hot_categories: features_sql.ONE_HOT_VECTORS,
+    features.encode_new_rows: features_sql.ENCODED_EVENTS,
     features.standardize_features: features_sql.STANDARDIZED_FEATURES,
     neighbors.epsilon_pairs: neighbors_sql.CLOSE_PAIRS,
     neighbors.epsilon_pairs_wide: neighbors_sql.CLOSE_EMBEDDING_PAIRS,

@@ -1,23 +1,33 @@
 """A stored, clustered point set that takes new and changed vectors."""
 
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from clumpwise.functions.vectors import is_valid_vector
 from clumpwise.operators.dbscan import NOISE, Density, dbscan
-from clumpwise.operators.joins import broadcast_if_small
+from clumpwise.operators.joins import broadcast_if_small, join_lookup
 from clumpwise.operators.neighbors import fold_within, keyed_points, weighted_sites
-from clumpwise.operators.points import valid_points
+from clumpwise.operators.points import group_key, valid_points
 from clumpwise.operators.versions import latest
 from clumpwise.sources.files import StoragePath
 from clumpwise.sources.job_files import claim_folder
 from clumpwise.sources.scratch import checkpoint
-from clumpwise.sources.tables import is_complete, read_table, write_table
+from clumpwise.sources.tables import is_complete, table_path, write_table
 
-# Up to this share of changed points, searching for the affected clusters beats starting afresh.
-LOCAL_UPDATE_SHARE = 0.05
 NEVER_CORE = 2**62
+POINT = ["id", "features", "sent_at", "event_id"]
+VERSION_SCHEMA = """id bigint, features array<double>, sent_at timestamp, event_id bigint,
+    cluster_id bigint, role string, previous_cluster_id bigint, version int"""
+
+
+def _replaced(rows: DataFrame, newer: DataFrame, max_newer: int) -> DataFrame:
+    """The rows with those of ``newer``, at most ``max_newer``, added or put in their place."""
+    kept = rows.join(broadcast_if_small(newer.select("id"), max_newer), "id", "left_anti")
+    return kept.unionByName(newer)
 
 
 @dataclass(frozen=True)
@@ -25,10 +35,12 @@ class ClusterStore:
     """Numbered versions of a table with ``id``, ``features``, ``cluster_id`` and ``role``.
 
     Rows also keep the ``sent_at`` and ``event_id`` that last set them, and ``previous_cluster_id``,
-    their cluster before the last update.
+    their cluster before the last update. Invalid vectors stay, with a null cluster, so that an
+    older event cannot bring a point back.
 
-    Invalid vectors stay, with a null cluster, so that an older event cannot bring a point back.
-    A version counts only once it is complete, so a failed update leaves the last one in force.
+    An update clusters only what it can have altered and writes only the rows that differ. Every
+    ``snapshot_interval``-th version holds all rows instead, and reading starts there. A version
+    counts only once it is complete, so a failed update leaves the last one in force.
     """
 
     spark: SparkSession
@@ -36,6 +48,7 @@ class ClusterStore:
     epsilon: float
     min_pts: int
     dimensions: int
+    snapshot_interval: int = 16
 
     def __post_init__(self) -> None:
         rule = Density(self.epsilon, self.min_pts)
@@ -45,21 +58,23 @@ class ClusterStore:
         """Cluster and store the first version."""
         if self._n_versions():
             raise ValueError(f"{self.folder} already holds a clustered point set")
-        clustered = self._cluster_all(points).drop("features")
-        version = points.join(clustered, "id", "left").selectExpr(
-            "id",
-            "features",
-            "timestamp(NULL) AS sent_at",
-            "bigint(NULL) AS event_id",
-            "cluster_id",
-            "role",
-            "cluster_id AS previous_cluster_id",
-        )
-        return write_table(version, self.folder, self._name(0))
+        rule = Density(self.epsilon, self.min_pts)
+        clustered = dbscan(valid_points(points, self.dimensions), rule)
+        rows = points.join(clustered.select("id", "cluster_id", "role"), "id", "left")
+        unset = dict.fromkeys(("sent_at", "event_id"), F.lit(None))
+        self._write(rows.withColumns(unset | {"previous_cluster_id": F.col("cluster_id")}))
+        return self.current()
 
     def current(self) -> DataFrame:
-        """The latest complete version."""
-        return read_table(self.spark, self.folder, self._name(self._n_versions() - 1))
+        """The rows as of the latest complete version."""
+        last = self._n_versions() - 1
+        snapshot = last - last % self.snapshot_interval
+        rows = self._read([snapshot])
+        if last > snapshot:
+            updates = self._read(range(snapshot + 1, last + 1))
+            rows = _replaced(rows, latest(updates, ["id"], ["version"]), updates.count())
+        previous = F.expr(f"if(version = {last}, previous_cluster_id, cluster_id)")
+        return rows.withColumn("previous_cluster_id", previous).drop("version")
 
     def apply(self, events: DataFrame) -> DataFrame:
         """Upsert events (``event_id``, ``sent_at``, ``id``, ``features``) and update the clusters.
@@ -68,31 +83,34 @@ class ClusterStore:
         stored; so repeating a feed changes nothing. Clusters come out as if found afresh.
         """
         stored = self.current()
-        winners = latest(events, ["id"], ["sent_at", "event_id"]).select(
-            "id", F.struct("sent_at", "event_id", "features").alias("new")
-        )
-        newer = F.struct("new.sent_at", "new.event_id") > F.struct("sent_at", "event_id")
+        before = stored.select("id", F.struct("*").alias("old"))
         changes = checkpoint(
-            winners.join(stored, "id", "left").where(newer).select("id", "features", "new")
+            latest(events, ["id"], ["sent_at", "event_id"])
+            .join(before, "id", "left")
+            .where(F.struct("sent_at", "event_id") > F.struct("old.sent_at", "old.event_id"))
+            .select(*POINT, "old.cluster_id", "old.role", F.col("old.features").alias("vacated"))
         )
         n_changes = changes.count()
         if not n_changes:
             return stored
 
-        changed = F.col("new").isNotNull()
-        replaced = {
-            name: F.when(changed, F.col("new")[name]).otherwise(F.col(name))
-            for name in ("sent_at", "event_id", "features")
-        }
-        merged = stored.join(changes.drop("features"), "id", "full")
-        rows = checkpoint(merged.withColumns(replaced | {"changed": changed}).drop("new"))
-        if n_changes > LOCAL_UPDATE_SHARE * stored.count():
-            return self._store(rows, self._cluster_all(rows))
-        return self._store(rows, self._cluster_affected(rows, changes))
-
-    def _cluster_all(self, rows: DataFrame) -> DataFrame:
-        points = valid_points(rows, self.dimensions).select("id", "features")
-        return dbscan(points, Density(self.epsilon, self.min_pts))
+        rows = _replaced(stored.drop("previous_cluster_id"), changes.drop("vacated"), n_changes)
+        outdated = changes.select(*POINT, F.col("cluster_id").alias("previous_cluster_id"))
+        reassigned = self._cluster_affected(rows, changes)
+        moved = broadcast_if_small(changes.select("id", F.lit(True).alias("moved")), n_changes)
+        differing = "moved OR cluster_id != previous_cluster_id OR role != previous_role"
+        updates = (
+            reassigned.join(moved, "id", "left")
+            .where(differing)
+            .select(stored.columns)
+            .unionByName(outdated.where(~is_valid_vector(F.col("features"), self.dimensions)), True)
+        )
+        if self._n_versions() % self.snapshot_interval == 0:
+            updates = checkpoint(updates)
+            unchanged = stored.withColumn("previous_cluster_id", F.col("cluster_id"))
+            updates = _replaced(unchanged, updates, updates.count())
+        self._write(updates)
+        return self.current()
 
     def _cluster_affected(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """Cluster again only what a changed vector, at its old or new place, can have altered.
@@ -103,49 +121,42 @@ class ClusterStore:
         stored status stands in for its count.
         """
         points = valid_points(rows, self.dimensions)
-        places = changes.select(F.explode(F.array("features", "new.features")).alias("features"))
+        places = changes.select(F.explode(F.array("features", "vacated")).alias("features"))
         numbered = valid_points(places, self.dimensions).withColumn(
             "id", F.monotonically_increasing_id()
         )
         sites = weighted_sites(keyed_points(numbered))
 
         def within(candidates: DataFrame, n_radii: float) -> DataFrame:
-            near = fold_within(keyed_points(candidates), sites, n_radii * self.epsilon, "sum")
-            return near.select("id", F.lit(True).alias("near"))
+            probes = candidates.select(group_key(), "id", "features")
+            return fold_within(probes, sites, n_radii * self.epsilon, "sum").select("id")
 
         around = checkpoint(points.join(within(points, 3.001), "id", "left_semi"))
-        touched = around.select("cluster_id").union(rows.where("changed").select("cluster_id"))
         in_cluster = F.coalesce("cluster_id", F.lit(NOISE)) != NOISE
+        touched = around.select("cluster_id").union(changes.select("cluster_id"))
         touched = checkpoint(touched.where(in_cluster).distinct())
-        members = points.where(in_cluster).join(
-            broadcast_if_small(touched, touched.count()), "cluster_id", "left_semi"
-        )
+        members = join_lookup(points.where(in_cluster), touched, ["cluster_id"])
         affected = members.unionByName(around.where(~in_cluster))
 
-        min_pts = (
-            F.when(F.col("near"), self.min_pts)
-            .when(F.col("role") == "core", 1)
-            .otherwise(NEVER_CORE)
-        )
-        marked = affected.join(within(around, 1), "id", "left")
-        region = checkpoint(marked.select("id", "features", min_pts.alias("needs")))
-        return dbscan(region, Density(self.epsilon, F.col("needs")))
-
-    def _store(self, rows: DataFrame, clustered: DataFrame) -> DataFrame:
-        fresh = clustered.select("id", F.struct("cluster_id", "role").alias("fresh"))
-        outdated = F.col("changed") | F.col("fresh").isNotNull()
-        version = rows.join(fresh, "id", "left").select(
-            "id",
-            "features",
-            "sent_at",
-            "event_id",
-            *(
-                F.when(outdated, F.col("fresh")[name]).otherwise(F.col(name)).alias(name)
-                for name in ("cluster_id", "role")
-            ),
+        near = within(around, 1).withColumn("near", F.lit(True))
+        min_pts = F.when(F.col("near"), self.min_pts).when(F.col("role") == "core", 1)
+        region = affected.join(near, "id", "left").select(
+            *POINT,
             F.col("cluster_id").alias("previous_cluster_id"),
+            F.col("role").alias("previous_role"),
+            min_pts.otherwise(NEVER_CORE).alias("needs"),
         )
-        return write_table(version, self.folder, self._name(self._n_versions()))
+        return dbscan(checkpoint(region), Density(self.epsilon, F.col("needs")))
+
+    def _read(self, versions: Iterable[int]) -> DataFrame:
+        paths = (table_path(self.folder, self._name(version)) for version in versions)
+        return self.spark.read.schema(VERSION_SCHEMA).parquet(*paths)
+
+    def _write(self, rows: DataFrame) -> None:
+        version = self._n_versions()
+        columns = (F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(VERSION_SCHEMA))
+        stamped = rows.withColumn("version", F.lit(version)).select(*columns)
+        write_table(stamped, self.folder, self._name(version))
 
     def _n_versions(self) -> int:
         names = StoragePath(self.spark, self.folder).names()

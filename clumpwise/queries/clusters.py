@@ -7,7 +7,7 @@ from clumpwise.operators import components
 from clumpwise.operators.core_index import CoreIndex
 from clumpwise.operators.dbscan import Density, dbscan
 from clumpwise.operators.sampling import in_portable_sample
-from clumpwise.plans import point_clustering, song_clustering
+from clumpwise.plans import cluster_history, point_clustering, song_clustering
 from clumpwise.plans.cluster_store import ClusterStore
 from clumpwise.plans.resumable import ResumableClustering
 from clumpwise.plans.song_clustering import FORWARD_RULE, STANDARD_RULE
@@ -95,16 +95,26 @@ def dbscan_restart(spark: SparkSession, folder: str) -> DataFrame:
     return ResumableClustering(points, LONG_RUN_RULE, inputs.POINT_WIDTH, work).finish()
 
 
-def dbscan_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Each valid point's cluster after the feed is merged into the stored set, and before."""
+def _stored_points(spark: SparkSession, folder: str) -> ClusterStore:
     store = ClusterStore(
         spark, new_folder(spark, "store"), songs.EPSILON, songs.MIN_PTS, inputs.POINT_WIDTH
     )
     store.create(read_table(spark, folder, "points"))
-    updated = store.apply(read_table(spark, folder, "point_feed"))
+    return store
+
+
+def dbscan_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid point's cluster after the feed is merged into the stored set, and before."""
+    updated = _stored_points(spark, folder).apply(read_table(spark, folder, "point_feed"))
     return updated.dropna(subset="role").select("id", "cluster_id", "role", "previous_cluster_id")
 
 
+def cluster_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which clusters appear, continue, merge, split or end as the feed is applied week by week."""
+    feed, output = read_table(spark, folder, "point_feed"), new_folder(spark, "history")
+    return cluster_history.run_history(_stored_points(spark, folder), feed, output)
+
+
 def extend_sample_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters learnt on half of the points, and given to the rest by the sample's cores."""
     in_sample = in_portable_sample(songs.SAMPLE_FRACTION, songs.SEED)

@@ -139,16 +139,26 @@ def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
     return totals.drop("n_points")
 
 
-def parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """The clusters of the songs without genre and mode at each setting tried."""
+def _songs_without_genre_and_mode(spark: SparkSession, folder: str) -> DataFrame:
     names = [*(name for name in songs.MEASURES if name != MODE), songs.YEAR]
     usable = song_features.usable_songs(inputs.catalogue(spark, folder))
     raw = usable.select("id", F.array(*names).alias("features"))
     scaled = FeatureSpace.fit(raw, len(names)).standardize(F.col("features"))
-    points = checkpoint(raw.withColumn("features", scaled))
+    return checkpoint(raw.withColumn("features", scaled))
+
+
+def parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """The clusters of the songs without genre and mode at each setting tried."""
+    points = _songs_without_genre_and_mode(spark, folder)
     return experiments.parameter_sweep(points, songs.DENSITY_SETTINGS).drop("n_points")
 
 
+def sweep_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of each of those clusters: does a smaller radius give groups, or only splinters?"""
+    points = _songs_without_genre_and_mode(spark, folder)
+    return experiments.sweep_cluster_sizes(points, songs.DENSITY_SETTINGS)
+
+
 def parameter_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Each setting's variance ratio on the points; the best one's clusters are stored."""
     points, output = inputs.sound_points(spark, folder), new_folder(spark, "selection")

@@ -5,11 +5,22 @@ import json
 
 import numpy as np
 import pytest
-
-from clumpwise.operators.dbscan import Density
-from clumpwise.plans import point_clustering, scaling, song_cleaning, song_clustering, song_profile
+from pyspark.errors import SparkRuntimeException
+
+from clumpwise.operators.dbscan import Density, dbscan
+from clumpwise.plans import (
+    point_clustering,
+    scaling,
+    song_cleaning,
+    song_clustering,
+    song_features,
+    song_profile,
+)
+from clumpwise.plans.cluster_history import cluster_changes
 from clumpwise.plans.cluster_store import ClusterStore
 from clumpwise.plans.resumable import ResumableClustering
+from clumpwise.queries import loading
+from clumpwise.session import parallelism
 from clumpwise.sources.tables import read_table, small_table
 from clumpwise.streaming.point_jobs import FEED_SCHEMA
 from tests.support import brute_force
@@ -75,14 +86,64 @@ def test_clustering_sets_invalid_vectors_aside_and_refuses_repeated_ids(spark, t
         point_clustering.run_clustering(points.union(points), Density(1.0, 2), 1, str(tmp_path))
 
 
-def test_typed_load_takes_its_columns_from_the_header(spark, tmp_path):
-    text = ["name,size,price,gap", "a,1,2,NA", "b, -3 ,2.5,", "name,size,price,gap", "c,short"]
-    rows = [(key, "a.csv", line) for key, line in enumerate([*text, "name,size,price,gap,more"])]
-    lines = small_table(spark, rows, "line_id bigint, file_name string, raw_line string")
-    song_cleaning.run_typed_load(lines, str(tmp_path))
-    loaded = read_table(spark, str(tmp_path), "typed_records")
-    assert [kind for _, kind in loaded.dtypes] == ["string", "bigint", "double", "string"]
-    assert_rows(loaded, [("a", 1, 2.0, None), ("b", -3, 2.5, None)])
+def test_the_id_of_noise_is_refused(spark, tmp_path):
+    points = point_frame(spark, [-1, 0], [[0.0], [0.5]])
+    with pytest.raises(ValueError, match="nor -1"):
+        point_clustering.run_clustering(points, Density(1.0, 2), 1, str(tmp_path))
+    with pytest.raises(SparkRuntimeException, match="reserved for noise"):
+        dbscan(points, Density(1.0, 2))
+
+
+def test_validation_stores_the_valid_points(spark, tmp_path):
+    points = small_table(spark, [(1, [0.5]), (2, [])], "id bigint, features array<double>")
+    point_clustering.run_validation(points, 1, str(tmp_path))
+    assert_rows(read_table(spark, str(tmp_path), "valid_points"), [(1, [0.5])])
+
+
+def test_preparation_stores_the_labels_and_counts_what_it_leaves_out(spark, small, tmp_path):
+    table = song_features.from_catalogue(small("songs"))
+    points = song_features.run_preparation(table, str(tmp_path))
+    labels = table.join(points, "id").select("id", "playlist_genre", "playlist_subgenre").collect()
+    assert_rows(read_table(spark, str(tmp_path), "point_labels"), labels)
+    left_out = table.count() - len(labels)
+    assert counts_in(tmp_path, "preparation") == {"kept": len(labels), "left_out": left_out}
+    assert labels and left_out
+
+
+def test_song_jobs_store_the_sizes_and_the_map_of_their_clusters(spark, small, tmp_path):
+    rule, first, second = Density(2.5, 5), str(tmp_path / "first"), str(tmp_path / "second")
+    clustered = song_clustering.run_song_clustering(small("song_lines"), first, rule=rule)
+    table = song_features.from_catalogue(small("songs"))
+    song_clustering.run_song_scoring(table, second, rule=rule)
+    flat_map = read_table(spark, second, "cluster_map")
+    assert flat_map.columns[:4] == ["id", "pca1", "pca2", "cluster_id"]
+    for rows, folder in (clustered, first), (flat_map, second):
+        sizes = read_table(spark, folder, "cluster_sizes").select("cluster_id", "n_points")
+        assert_rows(sizes, rows.groupBy("cluster_id").count().collect())
+
+
+def test_stored_samples_hold_their_vectors(spark, small, data_root):
+    files = loading.nested_samples(spark, str(data_root / "sf0.001")).inputFiles()
+    whole = spark.read.parquet(*(file for file in files if "percent=100" in file))
+    assert_rows(whole.select("id", "features"), small("points").collect())
+
+
+@pytest.mark.parametrize("epsilon", [0.5, 4.0])
+def test_a_table_with_thousands_of_categories_clusters_as_its_indicators_do(spark, epsilon):
+    rng = np.random.default_rng(0)
+    kinds = ["a"] * 500 + ["b"] * 450 + ["c"] * 60 + [None] * 40 + [f"k{n}" for n in range(1500)]
+    sizes = rng.normal(size=len(kinds))
+    rows = zip(range(len(kinds)), sizes, kinds)
+    table = small_table(spark, rows, "key int, size double, kind string")
+    # Two different indicators add the inverse of each one's variance to the squared distance.
+    share = np.array([kinds.count(kind) / len(kinds) for kind in kinds])
+    step = np.not_equal(kinds, None) * (1 - 1 / len(kinds)) / (share * (1 - share))
+    squares = np.not_equal.outer(kinds, kinds) * np.add.outer(step, step)
+    squares += np.subtract.outer(sizes, sizes) ** 2 / sizes.var(ddof=1)
+    expected = brute_force.clusters_of(np.arange(len(kinds)), np.sqrt(squares) < epsilon, 5)
+    found = point_clustering.cluster_table(table, "key", ["size"], ["kind"], Density(epsilon, 5))
+    assert_rows(found, zip(range(len(kinds)), *expected))
+    assert (expected[0][0] == expected[0][500]) == (epsilon > 1)
 
 
 def test_profile_delivers_the_tables_behind_the_charts(spark, small, tmp_path):
@@ -94,12 +155,14 @@ def test_profile_delivers_the_tables_behind_the_charts(spark, small, tmp_path):
     assert lengths.keys() == song_profile.RANKINGS.keys() and lengths["artist"] == 10
 
 
-def test_timed_run_appends_to_its_log(small, tmp_path):
-    log = tmp_path / "speedup.csv"
+def test_timed_run_appends_to_its_log_and_refuses_cores_that_it_lacks(spark, small, tmp_path):
+    log, cores = tmp_path / "speedup.csv", parallelism(spark)
     log.write_text("1,1.0,9.5\n")
-    song_clustering.run_timed_clustering(small("song_lines"), 2, 0.8, str(log))
+    with pytest.raises(ValueError, match="needs such a session"):
+        song_clustering.run_timed_clustering(small("song_lines"), cores + 1, 0.8, str(log))
+    song_clustering.run_timed_clustering(small("song_lines"), cores, 0.8, str(log))
     earlier, added = log.read_text().splitlines()
-    assert earlier == "1,1.0,9.5" and added.startswith("2,0.8,") and float(added[6:]) > 0
+    assert earlier == "1,1.0,9.5" and float(added.removeprefix(f"{cores},0.8,")) > 0
 
 
 def test_selection_stores_the_best_setting(spark, tmp_path):
@@ -138,7 +201,7 @@ def test_small_updates_merge_and_split_clusters_as_a_fresh_run_would(spark, tmp_
     rng = np.random.default_rng(5)
     chains = [[x, y] for y in (50.0, 52.4) for x in np.arange(0, 9, 0.45)]
     vectors = dict(enumerate([*chains, *rng.uniform(0, 26, (900, 2)).tolist()]))
-    store = ClusterStore(spark, str(tmp_path), epsilon=1.0, min_pts=4, dimensions=2)
+    store = ClusterStore(spark, str(tmp_path), 1.0, min_pts=4, dimensions=2, snapshot_interval=2)
     store.create(point_frame(spark, vectors, list(vectors.values())))
     untouched = store.apply(small_table(spark, [], FEED_SCHEMA))
     assert untouched.where("previous_cluster_id = cluster_id").count() == len(vectors)
@@ -161,7 +224,29 @@ def test_small_updates_merge_and_split_clusters_as_a_fresh_run_would(spark, tmp_
         assert_rows(updated.select("id", "cluster_id", "role", "previous_cluster_id"), expected)
         assert after[3] == after[30] and (after[3] == after[15]) == (planned is bridge)
 
+    first, update, snapshot = (
+        read_table(spark, str(tmp_path), f"version-{n:06d}").count() for n in range(3)
+    )
+    assert update < first / 2 and snapshot > first
     stored = files_in(tmp_path)
     outdated = (99_999, None, 9, [4.0, 50.0])
     store.apply(small_table(spark, [*events, outdated], FEED_SCHEMA))
     assert files_in(tmp_path) == stored
+
+
+def test_changes_between_two_clusterings(spark):
+    def clustering(cores):
+        rows = [(key, min(keys), "core") for keys in cores for key in keys] + [(99, 1, "border")]
+        return small_table(spark, rows, "id bigint, cluster_id bigint, role string")
+
+    before = clustering([[1, 2], [3], [4], [5, 6], [7]])
+    after = clustering([[2, 8], [3, 4], [5], [6], [9]])
+    expected = [
+        (2, 2, [1], "continued"),
+        (3, 2, [3, 4], "merged"),
+        (5, 1, [5], "split"),
+        (6, 1, [5], "split"),
+        (7, 0, [], "ended"),
+        (9, 1, [], "new"),
+    ]
+    assert_rows(cluster_changes(before, after), expected)

@@ -1,5 +1,8 @@
 """The exact analyses that SQL cannot state agree with brute force in NumPy."""
 
+from collections import Counter
+from itertools import groupby
+
 import numpy as np
 
 from clumpwise import songs
@@ -62,15 +65,53 @@ def test_feature_ablation(spark, tables):
     assert_rows(evaluation.feature_ablation(spark, tables), expected)
 
 
-def test_parameter_sweep(spark, tables):
+def swept_clusterings(tables):
     used, raw = brute_force.song_vectors(brute_force.song_table(tables))
     kept = np.delete(raw, [*GENRE_POSITIONS, MODE_POSITION], axis=1)
     scaled = brute_force.Pca(kept).standardize(kept)
+    for number, setting in SETTINGS:
+        yield (number, *setting), *brute_force.dbscan(used.id, scaled, *setting)
+
+
+def test_parameter_sweep(spark, tables):
+    expected = [(*key, *brute_force.totals(*found)) for key, *found in swept_clusterings(tables)]
+    assert_rows(evaluation.parameter_sweep(spark, tables), expected)
+
+
+def test_sweep_cluster_sizes(spark, tables):
     expected = [
-        (number, *setting, *brute_force.totals(*brute_force.dbscan(used.id, scaled, *setting)))
-        for number, setting in SETTINGS
+        (*key, name, size, (role[cluster == name] == "core").sum(), size / len(cluster))
+        for key, cluster, role in swept_clusterings(tables)
+        for name, size in zip(*np.unique(cluster, return_counts=True))
     ]
-    assert_rows(evaluation.parameter_sweep(spark, tables), expected)
+    assert_rows(evaluation.sweep_cluster_sizes(spark, tables), expected)
+
+
+def test_cluster_history_job(spark, tables, database):
+    def cores_by_cluster(vectors):
+        whole = {key: np.array(v, float) for key, v in vectors.items() if v and len(v) == 14}
+        ids = np.array([key for key, vector in whole.items() if np.isfinite(vector).all()])
+        cluster, role = brute_force.dbscan(ids, np.array([whole[key] for key in ids]), 2, 20)
+        ids, cluster = ids[role == "core"], cluster[role == "core"]
+        return {name: set(ids[cluster == name]) for name in set(cluster.tolist())}
+
+    vectors = dict(database.sql("SELECT id, features FROM points").fetchall())
+    events = database.sql(
+        """SELECT date_trunc('week', make_timestamp(epoch_us(sent_at)))::DATE, id, features
+        FROM point_feed WHERE sent_at IS NOT NULL ORDER BY sent_at, event_id"""
+    ).fetchall()
+    expected, after = [], cores_by_cluster(vectors)
+    for week, changes in groupby(events, lambda event: event[0]):
+        vectors.update(event[1:] for event in changes)
+        before, after = after, cores_by_cluster(vectors)
+        parents = {c: sorted(p for p in before if before[p] & after[c]) for c in after}
+        heirs = Counter(parent for own in parents.values() for parent in own)
+        for name, own in parents.items():
+            single = "split" if own and heirs[own[0]] > 1 else "continued"
+            change = {0: "new", 1: single}.get(len(own), "merged")
+            expected.append((week, name, len(after[name]), own, change))
+        expected += [(week, name, 0, [], "ended") for name in before.keys() - heirs]
+    assert_rows(clusters.cluster_history_job(spark, tables), expected)
 
 
 def test_parameter_selection(spark, tables):

@@ -14,9 +14,9 @@ from clumpwise.sources.scratch import checkpoint
 from clumpwise.sources.tables import is_complete
 from clumpwise.streaming.batch_table import BatchTable
 from clumpwise.streaming.job import StreamJob, once_per_event
+from clumpwise.streaming.point_history import PointHistory
 
 FEED_SCHEMA = "event_id bigint, sent_at timestamp, id bigint, features array<double>"
-POINT_SCHEMA = "grp string, id bigint, features array<double>"
 LABEL_SCHEMA = "event_id bigint, id bigint, status string, cluster_id bigint"
 
 
@@ -67,8 +67,8 @@ def _add_up(gains: DataFrame) -> DataFrame:
 class CoreTracking(StreamJob):
     """Keeps the neighbour count of every valid event current as later events arrive.
 
-    A batch writes only what it adds to the counts. Stored points are scanned, but shuffled and
-    measured only where they lie near the batch, and never against each other.
+    A batch writes only what it adds to the counts. Of the stored points it reads only the tiles
+    that lie near it, and never measures those against each other.
     """
 
     input_schema = FEED_SCHEMA
@@ -77,7 +77,7 @@ class CoreTracking(StreamJob):
         super().__init__(spark, folder)
         self._rule = rule
         self._dimensions = dimensions
-        self.points = BatchTable(spark, f"{folder}/points", POINT_SCHEMA)
+        self.points = PointHistory(spark, f"{folder}/points")
         self.counts = BatchTable(spark, f"{folder}/counts", "id bigint, n_within bigint", _add_up)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -85,12 +85,14 @@ class CoreTracking(StreamJob):
         return once_per_event(points, "id").select(group_key(), "*")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new, earlier = self.points.write(batch, batch_id), self.points.read(before=batch_id)
-        gains = count_within(new.union(earlier), new, self._rule.epsilon)
+        new, epsilon = checkpoint(batch), self._rule.epsilon
+        earlier = self.points.near(new, epsilon, before=batch_id)
+        gains = count_within(new.union(earlier), new, epsilon)
         if batch_id:
             gains = checkpoint(gains)
             touched = earlier.join(gains, "id", "left_semi")
-            gains = gains.union(count_within(new, touched, self._rule.epsilon))
+            gains = gains.union(count_within(new, touched, epsilon))
+        self.points.add(new, batch_id)
         self.counts.write(gains, batch_id)
 
     def result(self) -> DataFrame:

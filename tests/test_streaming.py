@@ -6,13 +6,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clumpwise.operators.dbscan import Density
+from clumpwise.operators.neighbors import keyed_points
 from clumpwise.queries import streams_sql
 from clumpwise.sources.tables import read_table, small_table
 from clumpwise.streaming import song_jobs
 from clumpwise.streaming.batch_table import BatchTable, last_written
-from clumpwise.streaming.point_jobs import ClusterAssignment, CoreTracking
+from clumpwise.streaming.point_history import PointHistory
+from clumpwise.streaming.point_jobs import FEED_SCHEMA, ClusterAssignment, CoreTracking
 from clumpwise.streaming.run_jobs import RunTimes
 from tests.support.compare import assert_matches_sql, assert_rows, sql_views
+from tests.support.shapes import on_a_line
 
 RULE = Density(2.0, 20)
 # Per job: its feed, its further arguments with tables given by name, and its final result.
@@ -72,3 +75,22 @@ def test_reading_starts_at_the_last_snapshot_and_skips_a_torn_batch(spark, tmp_p
     assert_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (9, 3)])
     assert_rows(table.read(before=2), [(0, 0), (1, 1), (9, 1)])
     assert {path.split("/")[-2][:7] for path in table.read().inputFiles()} == {"batch_2", "batch_3"}
+
+
+def test_history_is_compacted_and_read_only_near_the_probes(spark, tiny_limits, tmp_path):
+    history, points = PointHistory(spark, str(tmp_path)), keyed_points(on_a_line(spark, range(240)))
+    for batch_id in range(3):
+        history.add(points.where(f"id % 3 = {batch_id}"), batch_id)
+    near = history.near(keyed_points(on_a_line(spark, [100])), reach=2, before=3)
+    ids = [row.id for row in near.collect()]
+    assert {99, 100, 101} <= set(ids) and len(ids) == len(set(ids)) < 100
+    assert {path.split("/")[-3] for path in near.inputFiles()} == {"run_2.parquet", "run_3.parquet"}
+
+
+def test_later_events_raise_the_counts_of_earlier_ones(spark, tmp_path):
+    job, inbox = CoreTracking(spark, str(tmp_path), Density(1.0, 3), 1), str(tmp_path / "in")
+    for positions in {1: 0.0, 2: 5.0}, {1: 0.0, 3: 0.6, 4: -0.6, 5: None}:
+        events = [(key, None, 7, [x]) for key, x in positions.items()]
+        small_table(spark, events, FEED_SCHEMA).write.mode("append").parquet(inbox)
+        job.catch_up(inbox)
+    assert_rows(job.result(), [(1, 3, True), (2, 1, False), (3, 2, False), (4, 2, False)])

@@ -2,10 +2,17 @@
 
 import re
 
+import numpy as np
 import pytest
-
-from clumpwise.operators.dbscan import Density, find_contacts, find_patches
-from clumpwise.operators.neighbors import core_points, epsilon_pairs
+from pyspark.sql import functions as F
+
+from clumpwise.operators import components
+from clumpwise.operators.dbscan import Density, find_contacts, find_patches, one_way_visits
+from clumpwise.operators.grouping import Grouping
+from clumpwise.operators.neighbors import core_points, epsilon_pairs, keyed_points, pair_visits
+from clumpwise.operators.pair_estimates import shortest_reach
+from clumpwise.operators.silhouette import silhouettes
+from clumpwise.operators.tiles import Tiles
 from clumpwise.operators.versions import latest
 from clumpwise.queries import features, profiles
 from clumpwise.sources.scratch import checkpoint, shared_folder
@@ -38,6 +45,61 @@ def test_distance_joins_are_equi_joins_in_compilable_code(spark, tiny_limits, ca
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
 
 
+@pytest.fixture
+def fixed_plans(spark, tiny_limits):
+    """Take away adaptive execution, which would hide a busy key on inputs as small as these."""
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", True)
+
+
+def test_many_groups_do_not_shuffle_points_on_their_labelling(spark, fixed_plans, capsys):
+    ids, vectors = shape("clumps")
+    grouping = Grouping(point_frame(spark, ids, vectors, kind=np.arange(len(ids)) % 40), "kind")
+    for frame in grouping.with_labelling(grouping.points), silhouettes(grouping):
+        joins = re.findall(r"(\w+Join) \[grp#\d+\],", plan_of(frame, capsys, "simple"))
+        assert set(joins) == {"BroadcastHashJoin"}
+
+
+def test_no_task_holds_the_edges_of_a_hub(spark, fixed_plans, monkeypatch):
+    largest_tasks = []
+
+    def measured_checkpoint(frame):
+        stored = checkpoint(frame)
+        largest_tasks.extend(n for _, n in stored.groupBy(F.spark_partition_id()).count().collect())
+        return stored
+
+    monkeypatch.setattr(components, "checkpoint", measured_checkpoint)
+    vertices = spark.range(0, 1000, numPartitions=8)
+    found = components.connected_components(vertices, vertices.selectExpr("0L src", "id dst"))
+    assert measured_checkpoint(found).where("component = 0").count() == 1000
+    assert max(largest_tasks) < 600
+
+
+def test_tiles_are_told_apart_by_late_coordinates_too(spark):
+    vectors = np.random.default_rng(0).normal(scale=0.05, size=(800, 40))
+    vectors[:, 37] += np.arange(800) // 10 * 3
+    tiles = Tiles.split(keyed_points(point_frame(spark, range(800), vectors)), capacity=100)
+    assert tiles.depth == 3 and pair_visits(tiles, tiles.points, 1.0).count() == 800
+
+
+def test_two_tiles_meet_from_one_side_only(spark, tiny_limits):
+    sites = find_patches(point_frame(spark, *shape("wide")), Density(1.0, 5))
+    meetings = set(one_way_visits(sites).where("home != tile").select("home", "tile").collect())
+    assert meetings and not any(pair[::-1] in meetings for pair in meetings)
+
+
+def test_approximations_route_fewer_rows_and_list_fewer_contacts(spark):
+    points = point_frame(spark, range(3000), np.random.default_rng(0).normal(size=(3000, 10)))
+    tiles = Tiles.split(keyed_points(points), capacity=100)
+    reaches = shortest_reach(tiles, 2.2, recall=0.95), 2.2
+    approximate, exact = (pair_visits(tiles, tiles.points, reach).count() for reach in reaches)
+    assert approximate < 0.8 * exact
+    rules = Density(2.2, 10, slack=0.1), Density(2.2, 10)
+    approximate, exact = (find_contacts(find_patches(points, r), r).count() for r in rules)
+    assert approximate < 0.6 * exact
+
+
 def test_versions_of_a_key_are_thinned_before_the_shuffle(spark, capsys):
     events = spark.range(10).selectExpr("id DIV 3 AS key", "id AS version")
     assert "row_number(), 1, Partial" in plan_of(latest(events, ["key"], ["version"]), capsys)

@@ -49,8 +49,9 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of embeddings linked by a cosine of 0.95 or more, and the one kept of each."""
-    return cosine_components(read_table(spark, folder, "embeddings"), threshold=0.95)
+    """Groups of embeddings linked by a cosine of 0.95 or more; of each, the least id is kept."""
+    groups = cosine_components(read_table(spark, folder, "embeddings"), threshold=0.95)
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

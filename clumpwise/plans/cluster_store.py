@@ -94,16 +94,17 @@ class ClusterStore:
         if not n_changes:
             return stored
 
-        rows = _replaced(stored.drop("previous_cluster_id"), changes.drop("vacated"), n_changes)
-        outdated = changes.select(*POINT, F.col("cluster_id").alias("previous_cluster_id"))
-        reassigned = self._cluster_affected(rows, changes)
+        columns = group_key(), *POINT, "cluster_id", "role"
+        rows = _replaced(stored.select(*columns), changes.select(*columns), n_changes)
+        invalid = changes.where(~is_valid_vector(F.col("features"), self.dimensions))
         moved = broadcast_if_small(changes.select("id", F.lit(True).alias("moved")), n_changes)
         differing = "moved OR cluster_id != previous_cluster_id OR role != previous_role"
         updates = (
-            reassigned.join(moved, "id", "left")
+            self._cluster_affected(rows, changes)
+            .join(moved, "id", "left")
             .where(differing)
             .select(stored.columns)
-            .unionByName(outdated.where(~is_valid_vector(F.col("features"), self.dimensions)), True)
+            .unionByName(invalid.selectExpr(*POINT, "cluster_id AS previous_cluster_id"), True)
         )
         if self._n_versions() % self.snapshot_interval == 0:
             updates = checkpoint(updates)
@@ -128,7 +129,7 @@ class ClusterStore:
         sites = weighted_sites(keyed_points(numbered))
 
         def within(candidates: DataFrame, n_radii: float) -> DataFrame:
-            probes = candidates.select(group_key(), "id", "features")
+            probes = candidates.select("grp", "id", "features")
             return fold_within(probes, sites, n_radii * self.epsilon, "sum").select("id")
 
         around = checkpoint(points.join(within(points, 3.001), "id", "left_semi"))

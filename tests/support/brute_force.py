@@ -83,6 +83,28 @@ def scores(vectors, labels):
     )
 
 
+def tsne(vectors, perplexity=30):
+    """Textbook t-SNE, with the affinities and forces of all pairs."""
+    squares, n = distance_matrix(vectors) ** 2, len(vectors)
+    np.fill_diagonal(squares, np.finfo(np.float32).max)
+    squares -= squares.min(axis=1, keepdims=True)
+    log_precision = np.zeros((n, 1))
+    for step in 8 / 2 ** np.arange(20):
+        given = np.exp(-squares * np.exp(log_precision))
+        given /= given.sum(axis=1, keepdims=True)
+        entropy = -(given * np.log(given + 1e-300)).sum(axis=1, keepdims=True)
+        log_precision += np.where(entropy > np.log(perplexity), step, -step)
+    wanted = (given + given.T) / (2 * n)
+    flat, velocity = np.random.default_rng(0).normal(0, 1e-4, (n, 2)), 0
+    for exaggeration in [12] * 100 + [1] * 400:
+        similarity = 1 / (1 + distance_matrix(flat) ** 2) - np.eye(n)
+        pull = (exaggeration * wanted - similarity / similarity.sum()) * similarity
+        force = pull @ flat - pull.sum(axis=1, keepdims=True) * flat
+        velocity = 0.8 * velocity + n / exaggeration * force
+        flat = flat + velocity
+    return flat
+
+
 def in_sample(ids, fraction):
     draws = [int(hashlib.md5(f"123456:{key}".encode()).hexdigest()[:8], 16) for key in ids]
     return np.array(draws) < fraction * 2**32

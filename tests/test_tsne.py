@@ -40,7 +40,9 @@ def test_more_points_and_smaller_tasks_keep_as_many_neighbours(spark):
         points = point_frame(spark, range(len(vectors)), vectors)
         mapped = tsne_map(points, seed=1, task_rows=task_rows).toPandas().sort_values("id")
         shares.append(share_kept(nearest(vectors), mapped[["tsne1", "tsne2"]].to_numpy()))
-    assert shares[1] > shares[0] - 0.05 > 0.5
+    few = np.vstack(clumps[:3])
+    assert shares[0] > share_kept(nearest(few), brute_force.tsne(few)) - 0.05
+    assert shares[1] > shares[0] - 0.05
 
 
 def test_equal_vectors_alone_get_one_finite_position(spark):

@@ -52,7 +52,8 @@ class ClusterStore:
 
     def __post_init__(self) -> None:
         rule = Density(self.epsilon, self.min_pts)
-        claim_folder(self.spark, self.folder, asdict(rule) | {"dimensions": self.dimensions})
+        layout = {"dimensions": self.dimensions, "snapshot_interval": self.snapshot_interval}
+        claim_folder(self.spark, self.folder, asdict(rule) | layout)
 
     def create(self, points: DataFrame) -> DataFrame:
         """Cluster and store the first version."""

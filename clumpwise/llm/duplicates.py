@@ -9,7 +9,7 @@ from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clumpwise.llm import settings
@@ -22,36 +22,108 @@ from clumpwise.sources.scratch import checkpoint, store
 
 # What an item weighs in a block besides its values; this also bounds the rows of a block.
 ITEM_VALUES = 256
+# Stands for the small components of a cell, which share their blocks. No item has this number.
+NO_CROWD = -1
+LINK_SCHEMA = "item bigint, root bigint, n_links bigint"
 
 
-def link_within_cells(items: DataFrame, matcher: Callable[[pa.Table], Matcher]) -> DataFrame:
-    """Compare the stored items that share one of their ``cells``; ``size`` counts their values.
+def _measure(members: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """Per group: its ``n`` members, their ``load``, and the ``n_blocks`` that hold them."""
+    load = F.sum(F.col("size") + ITEM_VALUES).alias("load")
+    n_blocks = F.ceil(F.col("load") / settings.TILE_VALUES.get(members.sparkSession))
+    groups = members.groupBy(keys).agg(F.count("*").alias("n"), load, *more)
+    return groups.withColumn("n_blocks", F.least("n", n_blocks))
 
-    ``matcher(rows)`` gives a function that tells which of two sets of those rows are linked.
+
+def _block_of(item: str) -> Column:
+    return F.pmod(F.xxhash64(item), "n_blocks")
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    return links.where("item != root").select(group_key(), "item", "root").toDF("grp", "src", "dst")
+
+
+class Cells:
+    """Stored items, to be compared where they share one of their ``cells``.
+
+    ``size`` counts the values of an item, and ``matcher(rows)`` gives a function that tells which
+    of two sets of those rows are linked.
     """
-    spark = items.sparkSession
-    limit = settings.TILE_VALUES.get(spark)
-    members = items.withColumn("cell", F.explode("cells"))
-    load = F.sum(F.col("size") + ITEM_VALUES)
-    cells = checkpoint(
-        members.groupBy("cell")
-        .agg(F.count("*").alias("n"), load.alias("load"))
-        .where("n > 1")
-        .withColumn("n_blocks", F.least("n", F.ceil(F.col("load") / limit)))
-    )
-    (total,) = cells.select(F.sum(F.col("load") * F.col("n_blocks"))).first()
-    tiles = (
-        join_summary(members, cells, ["cell"], "n")
-        .withColumn("lesser_cells", F.filter("cells", lambda other: other < F.col("cell")))
-        .withColumn("block", F.pmod(F.xxhash64("item"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("cells", "n", "load", "n_blocks", "other")
-    )
-    schema = "item bigint, root bigint, n_links bigint"
-    n_bundles = group_count(spark, total, limit)
-    kernel = partial(link_tiles, matcher)
-    return store(map_bundles(tiles, ["cell", "low", "high"], n_bundles, kernel, schema))
+
+    def __init__(self, items: DataFrame, matcher: Callable[[pa.Table], Matcher]):
+        self._matcher = matcher
+        self._columns = ["cell", *items.drop("cells").columns]
+        members = items.withColumn("cell", F.explode("cells"))
+        most_copied = F.max_by("item", "copies").alias("most_copied")
+        self._cells = checkpoint(_measure(members, ["cell"], most_copied).where("n > 1"))
+        members = join_summary(members, self._cells, ["cell"], "n")
+        self._members = members.withColumn("block", _block_of("item"))
+
+    def all_links(self) -> DataFrame:
+        """Compare every two blocks of a cell, so that each link is counted exactly once."""
+        lesser_cells = F.filter("cells", lambda other: other < F.col("cell"))
+        others = F.expr("sequence(0, n_blocks - 1)")
+        (load,) = self._cells.selectExpr("sum(load * n_blocks)").first()
+        return self._compare(self._members, others, load, lesser_cells)
+
+    def spanning_links(self) -> DataFrame:
+        """Enough of the links to give the same components as all would; their counts mean nothing.
+
+        One block of each cell, the *scouts*, meets all its blocks. That connects a crowd of near
+        copies in linear work, and its members then need not meet each other.
+        """
+        members = self._members.withColumn("scouts", _block_of("most_copied"))
+        others = F.expr("if(block = scouts, sequence(0, n_blocks - 1), array(scouts))")
+        totals = self._cells.selectExpr("sum(load * least(n_blocks, 2))", "max(n_blocks) > 1")
+        load, unfinished = totals.first()
+        scouted = self._compare(members, others, load)
+        if not unfinished:
+            return scouted
+        known = component_labels(_edges(scouted)).select(F.col("id").alias("item"), "component")
+        rest = members.where("block != scouts").select(self._columns).join(known, "item", "left")
+        rest = store(rest.withColumn("component", F.coalesce("component", "item")))
+        return scouted.union(self._between_components(rest))
+
+    def _between_components(self, members: DataFrame) -> DataFrame:
+        """Give each large ``component`` in a cell its own blocks, which meet only all others."""
+        parts = checkpoint(_measure(members, ["cell", "component"]))
+        crowd = F.when(F.col("n_blocks") > 1, F.col("component")).otherwise(NO_CROWD)
+        members = join_summary(members, parts, ["cell", "component"], "n")
+        members = members.select(*self._columns, crowd.alias("crowd"))
+
+        in_cell, n_blocks = Window.partitionBy("cell"), F.col("n_blocks")
+        crowds = checkpoint(
+            _measure(members, ["cell", "crowd"])
+            .withColumn("first_block", F.sum(n_blocks).over(in_cell.orderBy("crowd")) - n_blocks)
+            .withColumn("n_skipped", F.when(F.col("crowd") == NO_CROWD, 0).otherwise(n_blocks))
+            .withColumn("n_others", F.sum(n_blocks).over(in_cell) - F.col("n_skipped"))
+            .where("n_others > 0")
+        )
+        members = join_summary(members, crowds, ["cell", "crowd"], "n")
+        members = members.withColumn("block", F.col("first_block") + _block_of("item"))
+        others = "transform(sequence(0, n_others - 1), k -> if(k < first_block, k, k + n_skipped))"
+        (load,) = crowds.selectExpr("sum(load * n_others)").first()
+        return self._compare(members, F.expr(others), load)
+
+    def _compare(
+        self, members: DataFrame, others: Column, load: int | None, lesser: Column | None = None
+    ) -> DataFrame:
+        """Let the ``block`` of each member meet the ``others``; ``load`` is that of all tiles.
+
+        Two members that share one of their ``lesser`` cells are left to that cell.
+        """
+        spark = members.sparkSession
+        lesser = F.array().cast("array<bigint>") if lesser is None else lesser
+        tiles = members.withColumn("other", F.explode(others)).select(
+            *self._columns,
+            "block",
+            lesser.alias("lesser_cells"),
+            F.least("block", "other").alias("low"),
+            F.greatest("block", "other").alias("high"),
+        )
+        n_bundles = group_count(spark, load, settings.TILE_VALUES.get(spark))
+        kernel = partial(link_tiles, self._matcher)
+        return store(map_bundles(tiles, ["cell", "low", "high"], n_bundles, kernel, LINK_SCHEMA))
 
 
 class Copies:
@@ -79,8 +151,7 @@ class Copies:
         Copies link with each other. The component is named by its least id, and exactly one of
         its rows, one with that id, is kept.
         """
-        edges = links.where("item != root").select(group_key(), "item", "root")
-        labels = component_labels(edges.toDF("grp", "src", "dst"))
+        labels = component_labels(_edges(links))
         partners = links.groupBy("item").agg(F.sum("n_links").alias("partners"))
         items = checkpoint(
             self._items.join(partners, "item", "left")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clumpwise.functions.draws import unit_draw
 from clumpwise.functions.numbers import is_finite
 from clumpwise.llm import settings
-from clumpwise.llm.duplicates import Copies, link_within_cells
+from clumpwise.llm.duplicates import Cells, Copies
 from clumpwise.llm.kernels import cosine
 from clumpwise.operators.joins import join_summary
 from clumpwise.operators.tasks import map_groups
@@ -113,6 +113,6 @@ def cosine_components(
     for levels in range(math.ceil(math.log(n_cells, index.max_fanout)), 0, -1):
         cells = _split_cells(items, levels, threshold, index)
         items = store(items.drop("cells").join(cells, "item"))
-    links = link_within_cells(items, partial(cosine.cosine_matcher, threshold))
+    links = Cells(items, partial(cosine.cosine_matcher, threshold)).all_links()
     found = vectors.components(links)
     return found.select(F.col("id").alias(id_column), "n_links", "component_id", "kept")

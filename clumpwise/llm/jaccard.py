@@ -9,8 +9,9 @@ shingles. Bounds that follow from the sizes of the sets leave only small blocks
    2007). Those shingles are gathered into cells, so that near copies mostly meet in just one.
 3. The rows of each cell are multiplied in bounded blocks, and pairs below their bound discarded.
 
-Shingles are compared by 64-bit hashes. No link is sampled or capped away; the work within one
-group of mutually similar but different texts is quadratic, and spread over tasks.
+Shingles are compared by 64-bit hashes. No link is sampled or capped away. Counting the links in a
+crowd of similar but different texts is quadratic, and spread over tasks; dropping duplicates needs
+no counts, and skips the pairs that it knows to be connected.
 """
 
 from fractions import Fraction
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clumpwise.llm.blocks import TextBlocks
-from clumpwise.llm.duplicates import Copies, link_within_cells
+from clumpwise.llm.duplicates import Cells, Copies
 from clumpwise.llm.kernels import shingles
 from clumpwise.llm.kernels.tally import total_counts
 from clumpwise.llm.keys import document_key
@@ -57,7 +58,8 @@ def _spread_labels(prefixes: DataFrame) -> DataFrame:
     )
 
 
-def _link_documents(docs: DataFrame, width: int, threshold: float) -> DataFrame:
+def _candidates(docs: DataFrame, width: int, threshold: float) -> tuple[Copies, Cells]:
+    """The shingle sets of the documents, and the cells in which those may link."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError(f"need width >= 1 and 0 < threshold <= 1, got {width} and {threshold}")
     ratio = Fraction(threshold).limit_denominator(10**6)
@@ -67,7 +69,7 @@ def _link_documents(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     for _ in range(2):
         prefixes = _spread_labels(checkpoint(prefixes))
     items = store(sets.distinct("size", "shingles").join(prefixes.select("item", "cells"), "item"))
-    return sets.components(link_within_cells(items, partial(shingles.jaccard_matcher, ratio)))
+    return sets, Cells(items, partial(shingles.jaccard_matcher, ratio))
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -81,7 +83,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     ``component_id``  the least id reachable by links, its own included; null if all are null
     ``n_links``       the number of other rows linked directly
     """
-    return _link_documents(docs, width, threshold).select(
+    sets, cells = _candidates(docs, width, threshold)
+    return sets.components(cells.all_links()).select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
 
@@ -91,7 +94,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     That is the row with the least id. Of rows with the same id and text just one stays.
     """
-    kept = store(_link_documents(docs, width, threshold).where("kept").select("document"))
+    sets, cells = _candidates(docs, width, threshold)
+    kept = store(sets.components(cells.spanning_links()).where("kept").select("document"))
     rows = docs.select(document_key(), F.struct("*").alias("row")).join(kept, "document", "semi")
     repeat = F.row_number().over(Window.partitionBy("document").orderBy("document"))
     return rows.withColumn("repeat", repeat).where("repeat = 1").select("row.*")

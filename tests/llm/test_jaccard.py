@@ -5,11 +5,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from clumpwise.llm import duplicates
+from clumpwise.llm.blocks import map_bundles
 from clumpwise.llm.jaccard import drop_near_duplicates, jaccard_components
 from clumpwise.llm.kernels.overlap import Incidence
 from clumpwise.llm.kernels.ragged import bounds_of
 from tests.llm import plain
-from tests.llm.samples import corpus
+from tests.llm.samples import corpus, edited, prose
 from tests.support.compare import assert_rows
 
 # Nine of ten 3-word shingles is exactly the threshold, and eight of nine is just below it.
@@ -44,6 +46,30 @@ def test_one_row_of_each_component_stays_with_all_its_columns(table):
     assert_rows(kept, [(*row, *docs.columns[2:]) for row in leaders])
 
 
+def test_skipping_connected_pairs_loses_no_bridge_between_crowds(table, tiny_blocks):
+    chain = [prose("drift", 150)]
+    for step in range(6):
+        chain.append(edited(chain[-1], step, 2))
+    texts = chain + [edited(chain[end], n, 1 + n % 4) for end in (0, -1) for n in range(80)]
+    rows = list(enumerate(texts))
+    leaders = {(found[2],) for found in plain.jaccard_rows(rows, 5, 80)}
+    assert 1 < len(leaders) < 50
+    assert_rows(drop_near_duplicates(table(rows)).select("doc_id"), leaders)
+
+
+def test_a_crowd_of_near_copies_is_dropped_in_linear_work(table, tiny_blocks, monkeypatch):
+    tile_rows = []
+
+    def measured(tiles, *arguments):
+        tile_rows.append(tiles.count())
+        return map_bundles(tiles, *arguments)
+
+    monkeypatch.setattr(duplicates, "map_bundles", measured)
+    rows = [(n, f"{prose('crowd', 100)} page{n}") for n in range(140)]
+    assert_rows(drop_near_duplicates(table(rows)).select("doc_id"), [(0,)])
+    assert len(rows) <= sum(tile_rows) < 3 * len(rows)
+
+
 def test_empty_table(table):
     assert jaccard_components(table([])).collect() == []
 

@@ -15,10 +15,13 @@ from clumpwise.llm import settings
 from clumpwise.llm.kernels.streams import bounded_tables
 from clumpwise.operators.tasks import map_groups
 from clumpwise.session import parallelism
+from clumpwise.sources.scratch import store
 
 # What a row weighs in a block besides its text.
 ROW_BYTES = 64
 MAX_GROUPS_PER_TASK = 16
+# The share of a block that repeats of one row may fill before they are dealt apart.
+MAX_REPEAT_SHARE = 1 / 8
 
 
 def map_stream(frame: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
@@ -75,16 +78,23 @@ def map_bundles(
 class TextBlocks:
     """Documents in blocks of bounded bytes, which can look up their fingerprints in the corpus.
 
-    Copies of a text fall into different blocks, and a block asks about each fingerprint once, so
-    neither a block nor a bucket of questions grows with the frequency of a passage.
+    Copies of a text fall into different blocks, even under one id, and a block asks about each
+    fingerprint once, so neither a block nor a bucket grows with the frequency of a passage.
     """
 
     def __init__(self, docs: DataFrame):
         spark = docs.sparkSession
-        (size,) = docs.select(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()
-        self.count = group_count(spark, size, settings.BLOCK_BYTES.get(spark))
-        block = F.pmod(F.xxhash64("doc_id", "text"), self.count).cast("int")
-        self._rows = dealt(docs.withColumn("block", block), "block", self.count)
+        max_bytes = settings.BLOCK_BYTES.get(spark)
+        rows = docs.withColumn("block", F.xxhash64("doc_id", "text"))
+        weight = F.zeroifnull(F.octet_length("text")) + ROW_BYTES
+        alike = rows.groupBy("block").agg(F.sum(weight).alias("size"), F.max(weight).alias("one"))
+        size, repeats = alike.selectExpr("sum(size)", "nvl(max(size - one), 0)").first()
+        if repeats > MAX_REPEAT_SHARE * max_bytes:
+            # Only a number tells equal rows apart. Stored, it is the same when a task runs again.
+            rows = store(docs.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
+        self.count = group_count(spark, size, max_bytes)
+        block = F.pmod("block", self.count).cast("int")
+        self._rows = dealt(rows.withColumn("block", block), "block", self.count)
 
     def ask(self, question: Kernel, fields: str, answer: Kernel) -> DataFrame:
         """The replies of ``answer(bucket)`` to what ``question(n_buckets, block)`` asks."""

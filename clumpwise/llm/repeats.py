@@ -74,7 +74,7 @@ def _spans(docs: DataFrame, width: int) -> DataFrame:
     of_stretches = _carry(of_pieces, "piece", rows.where("piece IS NOT NULL"), "stretch")
     of_documents = _carry(of_stretches, "stretch", rows.where("piece IS NULL"), "document")
     span = F.struct("start", (F.col("start") + F.col("length")).alias("stop"))
-    return store(of_documents.groupBy("document").agg(F.collect_list(span).alias("spans")))
+    return store(of_documents.groupBy("document").agg(F.collect_set(span).alias("spans")))
 
 
 def _cut(docs: DataFrame, width: int, whole_characters: bool) -> DataFrame:

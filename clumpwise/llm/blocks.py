@@ -24,6 +24,11 @@ MAX_GROUPS_PER_TASK = 16
 MAX_REPEAT_SHARE = 1 / 8
 
 
+def text_weight() -> Column:
+    """The bytes that a row with its ``text`` takes up in a block."""
+    return F.zeroifnull(F.octet_length("text")) + ROW_BYTES
+
+
 def map_stream(frame: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Run a kernel once per partition, on an iterator of tables of bounded bytes."""
     max_bytes = settings.BLOCK_BYTES.get(frame.sparkSession)
@@ -86,7 +91,7 @@ class TextBlocks:
         spark = docs.sparkSession
         max_bytes = settings.BLOCK_BYTES.get(spark)
         rows = docs.withColumn("block", F.xxhash64("doc_id", "text"))
-        weight = F.zeroifnull(F.octet_length("text")) + ROW_BYTES
+        weight = text_weight()
         alike = rows.groupBy("block").agg(F.sum(weight).alias("size"), F.max(weight).alias("one"))
         size, repeats = alike.selectExpr("sum(size)", "nvl(max(size - one), 0)").first()
         if repeats > MAX_REPEAT_SHARE * max_bytes:

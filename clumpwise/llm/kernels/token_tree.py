@@ -137,16 +137,14 @@ def plant_trees(shared, tables: Iterator[pa.Table]) -> Iterator[Columns]:
 
 
 def edit_trees(shared, tables: Iterator[pa.Table]) -> Iterator[Columns]:
-    """Apply edits that stream by in order, each behind the rows with the ``tree`` of its id."""
+    """Apply edits that stream by in order, each behind every ``tree`` of its id and ``slice``."""
 
     def edited() -> Iterator[tuple[int | None, TokenTree]]:
-        rows = _rows(tables, "doc_id", "tree", "position", "n_deleted")
-        for doc_id, group in groupby(rows, itemgetter(1)):
+        rows = _rows(tables, "doc_id", "slice", "tree", "position", "n_deleted")
+        for (doc_id, _), group in groupby(rows, itemgetter(1, 2)):
             trees = []
-            for text, _, stored, position, n_deleted in group:
-                if doc_id is None:
-                    yield None, TokenTree.load(text, stored)
-                elif stored is not None:
+            for text, _, _, stored, position, n_deleted in group:
+                if stored is not None:
                     trees.append(TokenTree.load(text, stored))
                 else:
                     for tree in trees:

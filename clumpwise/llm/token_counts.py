@@ -15,14 +15,20 @@ Both functions return a table that can be stored and edited again:
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clumpwise.llm.blocks import map_stream
+from clumpwise.kernels.arrow import Columns, columns_of
+from clumpwise.llm import settings
+from clumpwise.llm.blocks import map_stream, per_row, text_weight
 from clumpwise.llm.kernels.token_tree import edit_trees, plant_trees
 from clumpwise.llm.tokenizer import share_tokenizer
+from clumpwise.operators.joins import join_lookup
+from clumpwise.sources.scratch import store
 
-COUNTED_SCHEMA = "doc_id bigint, text string, n_tokens bigint, n_encoded bigint, tree binary"
+COUNTS_SCHEMA = "n_tokens bigint, n_encoded bigint, tree binary"
+COUNTED_SCHEMA = f"doc_id bigint, text string, {COUNTS_SCHEMA}"
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -31,7 +37,33 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     A null text becomes empty. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer_path)
-    return map_stream(docs.select("doc_id", "text"), partial(plant_trees, shared), COUNTED_SCHEMA)
+
+    def plant(texts: pa.Table) -> Columns:
+        return columns_of(pa.concat_tables(map(pa.table, plant_trees(shared, [texts]))))
+
+    # As a column, the encoding is left out of any plan that needs only the ids and texts.
+    counts = per_row(docs.sparkSession, plant, COUNTS_SCHEMA, "doc_id", "text")
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "nvl(text, '') AS text")
+    return rows.withColumn("counts", counts).select("doc_id", "text", "counts.*")
+
+
+def _in_slices(docs: DataFrame, changes: DataFrame) -> DataFrame:
+    """Both in one frame. The rows of a crowded id are dealt to slices, and each gets all edits."""
+    key = F.struct("doc_id").alias("key")
+    n_blocks = F.ceil(F.sum(text_weight()) / settings.BLOCK_BYTES.get(docs.sparkSession))
+    sizes = docs.groupBy(key).agg(F.least(F.count("*"), n_blocks).alias("n_slices"))
+    crowded = store(sizes.where("n_slices > 1"))
+    if crowded.isEmpty():
+        return docs.unionByName(changes, allowMissingColumns=True).withColumn("slice", F.lit(0))
+
+    def sliced(rows: DataFrame, choice: str) -> DataFrame:
+        sized = join_lookup(rows.select("*", key), crowded, ["key"], "left").fillna({"n_slices": 1})
+        return sized.select(*rows.columns, F.expr(choice).alias("slice"))
+
+    numbered = store(docs.withColumn("number", F.monotonically_increasing_id()))
+    dealt = sliced(numbered, "pmod(xxhash64(number), n_slices)").drop("number")
+    copied = sliced(changes, "explode(sequence(0, n_slices - 1))")
+    return dealt.unionByName(copied, allowMissingColumns=True)
 
 
 def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -40,7 +72,7 @@ def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer_path: str) -> Da
     An edit replaces ``n_deleted`` characters from ``position``, counted from 0, by ``inserted``.
     The edits of a ``doc_id`` apply to every row of that id, in the order of ``edit_no``, and of
     those three columns where it ties. Each sees the text as the last one left it. They stream
-    through the task, so a document may have any number of them.
+    through the task, so a document may have any number of them, and an id any number of rows.
 
     A null length or insertion is empty, and a range beyond the text is drawn in to its ends. An
     edit without an id or a position, or for an unknown id, does nothing.
@@ -53,10 +85,9 @@ def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer_path: str) -> Da
         F.col("inserted").alias("text"),
     )
     rows = (
-        counted.select("doc_id", "text", "tree")
-        .unionByName(changes, allowMissingColumns=True)
-        .repartition(F.coalesce("doc_id", F.xxhash64("text")))
-        .sortWithinPartitions("doc_id", F.isnull("tree"), *changes.columns[1:])
+        _in_slices(counted.select("doc_id", "text", "tree"), changes)
+        .repartition("doc_id", "slice")
+        .sortWithinPartitions("doc_id", "slice", F.isnull("tree"), *changes.columns[1:])
     )
     shared = share_tokenizer(counted.sparkSession, tokenizer_path)
     return map_stream(rows, partial(edit_trees, shared), COUNTED_SCHEMA)

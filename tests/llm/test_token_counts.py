@@ -1,6 +1,7 @@
 """Token counts after edits, against a fresh encoding of the edited texts."""
 
 import os
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from clumpwise.llm.kernels.encoder import Encoder, worker_encoder
@@ -55,7 +57,7 @@ def test_counts_follow_any_edits(tokenizers, text, batches):
         columns = zip((None, None, text), *edits)
         rows = dict(zip(("position", "n_deleted", "text"), map(list, columns)))
         rows |= {"doc_id": [1] * (1 + len(edits)), "tree": state["tree"] + [None] * len(edits)}
-        (state,) = edit_trees(shared, [pa.table(rows)])
+        (state,) = edit_trees(shared, [pa.table(rows | {"slice": [0] * (1 + len(edits))})])
         for edit in edits:
             text = spliced(text, *edit)
         assert state["text"] == [text.encode()]
@@ -88,3 +90,28 @@ def test_odd_rows_and_odd_edits(table, tiny_blocks):
     much_encoded = found["n_encoded"] > 3 * LEAF_CHARS
     assert_rows(found.select("doc_id", "text", "n_tokens", much_encoded), expected)
     assert apply_edits(count_tokens(table([]), path), table(edits, EDIT_SCHEMA), path).isEmpty()
+
+
+@pytest.fixture
+def separate_tasks(spark, tiny_blocks):
+    """Keep Spark from merging the tasks of a shuffle as small as these into one."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_the_rows_of_a_crowded_id_are_spread_and_all_edited(table, separate_tasks):
+    path = tokenizer_file("byte_bpe_50k.json")
+    rows = [(key, prose(n % 2, 150)) for key in (7, None) for n in range(300)] + [(8, "lone")]
+    edits = table([(7, 0, 0, 0, "ab "), (7, 1, 1, 1, ""), (8, 0, 0, 0, "a ")], EDIT_SCHEMA)
+    found = apply_edits(count_tokens(table(rows), path), edits, path)
+    found = found.select("doc_id", "text", F.spark_partition_id().alias("task")).collect()
+    expected = [(key, f"a {text}" if key else text) for key, text in rows]
+    assert Counter(row[:2] for row in found) == Counter(expected)
+    assert max(Counter((row.doc_id, row.task) for row in found).values()) < 150
+
+
+def test_reading_only_the_texts_encodes_nothing(table, capsys):
+    counted = count_tokens(table(ODD_ROWS), tokenizer_file("byte_bpe_50k.json"))
+    counted.select("doc_id", "text").explain()
+    assert "Python" not in capsys.readouterr().out

@@ -15,20 +15,17 @@ Both functions return a table that can be stored and edited again:
 
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clumpwise.kernels.arrow import Columns, columns_of
 from clumpwise.llm import settings
-from clumpwise.llm.blocks import map_stream, per_row, text_weight
+from clumpwise.llm.blocks import map_stream, text_weight
 from clumpwise.llm.kernels.token_tree import edit_trees, plant_trees
 from clumpwise.llm.tokenizer import share_tokenizer
 from clumpwise.operators.joins import join_lookup
 from clumpwise.sources.scratch import store
 
-COUNTS_SCHEMA = "n_tokens bigint, n_encoded bigint, tree binary"
-COUNTED_SCHEMA = f"doc_id bigint, text string, {COUNTS_SCHEMA}"
+COUNTED_SCHEMA = "doc_id bigint, text string, n_tokens bigint, n_encoded bigint, tree binary"
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -37,21 +34,17 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     A null text becomes empty. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer_path)
+    return map_stream(docs.select("doc_id", "text"), partial(plant_trees, shared), COUNTED_SCHEMA)
 
-    def plant(texts: pa.Table) -> Columns:
-        return columns_of(pa.concat_tables(map(pa.table, plant_trees(shared, [texts]))))
 
-    # As a column, the encoding is left out of any plan that needs only the ids and texts.
-    counts = per_row(docs.sparkSession, plant, COUNTS_SCHEMA, "doc_id", "text")
-    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "nvl(text, '') AS text")
-    return rows.withColumn("counts", counts).select("doc_id", "text", "counts.*")
+def _in_slices(docs: DataFrame, changes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Documents and edits in one frame. An id that crowds ``texts`` is dealt to several slices.
 
-
-def _in_slices(docs: DataFrame, changes: DataFrame) -> DataFrame:
-    """Both in one frame. The rows of a crowded id are dealt to slices, and each gets all edits."""
-    key = F.struct("doc_id").alias("key")
+    Each slice gets a block's worth of the id's rows, and all its edits.
+    """
+    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id")).alias("key")
     n_blocks = F.ceil(F.sum(text_weight()) / settings.BLOCK_BYTES.get(docs.sparkSession))
-    sizes = docs.groupBy(key).agg(F.least(F.count("*"), n_blocks).alias("n_slices"))
+    sizes = texts.groupBy(key).agg(F.least(F.count("*"), n_blocks).alias("n_slices"))
     crowded = store(sizes.where("n_slices > 1"))
     if crowded.isEmpty():
         return docs.unionByName(changes, allowMissingColumns=True).withColumn("slice", F.lit(0))
@@ -66,7 +59,9 @@ def _in_slices(docs: DataFrame, changes: DataFrame) -> DataFrame:
     return dealt.unionByName(copied, allowMissingColumns=True)
 
 
-def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer_path: str) -> DataFrame:
+def apply_edits(
+    counted: DataFrame, edits: DataFrame, tokenizer_path: str, source: DataFrame | None = None
+) -> DataFrame:
     """Bring counted documents up to date with ``edits``, under the tokenizer that counted them.
 
     An edit replaces ``n_deleted`` characters from ``position``, counted from 0, by ``inserted``.
@@ -76,7 +71,11 @@ def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer_path: str) -> Da
 
     A null length or insertion is empty, and a range beyond the text is drawn in to its ends. An
     edit without an id or a position, or for an unknown id, does nothing.
+
+    The ids and texts are first measured. If ``counted`` is not stored, give the documents that it
+    counts as ``source``, so that measuring does not encode them a second time.
     """
+    texts = counted if source is None else source
     changes = edits.dropna(subset=["doc_id", "position"]).select(
         "doc_id",
         "edit_no",
@@ -85,7 +84,7 @@ def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer_path: str) -> Da
         F.col("inserted").alias("text"),
     )
     rows = (
-        _in_slices(counted.select("doc_id", "text", "tree"), changes)
+        _in_slices(counted.select("doc_id", "text", "tree"), changes, texts)
         .repartition("doc_id", "slice")
         .sortWithinPartitions("doc_id", "slice", F.isnull("tree"), *changes.columns[1:])
     )

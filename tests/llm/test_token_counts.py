@@ -111,7 +111,9 @@ def test_the_rows_of_a_crowded_id_are_spread_and_all_edited(table, separate_task
     assert max(Counter((row.doc_id, row.task) for row in found).values()) < 150
 
 
-def test_reading_only_the_texts_encodes_nothing(table, capsys):
-    counted = count_tokens(table(ODD_ROWS), tokenizer_file("byte_bpe_50k.json"))
-    counted.select("doc_id", "text").explain()
-    assert "Python" not in capsys.readouterr().out
+def test_measuring_the_source_does_not_compute_the_counts(table):
+    path, docs = tokenizer_file("byte_bpe_50k.json"), table(ODD_ROWS)
+    unreadable = docs.withColumn("text", F.raise_error("encoded too early").cast("string"))
+    found = apply_edits(count_tokens(unreadable, path), table([], EDIT_SCHEMA), path, source=docs)
+    with pytest.raises(Exception, match="encoded too early"):
+        found.collect()

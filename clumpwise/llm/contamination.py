@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clumpwise.llm.keys import document_key
+from clumpwise.llm.keys import document_key, join_results
 from clumpwise.operators.joins import join_lookup
 from clumpwise.sources.scratch import store
 
@@ -112,7 +112,7 @@ def find_contamination(
     """
     n_words = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("bigint").alias("n_words")
     rows = docs.select("doc_id", document_key(), n_words)
-    return rows.join(_hits(docs, benchmark, width), "document", "left").select(
+    return join_results(rows, _hits(docs, benchmark, width)).select(
         "doc_id",
         "n_words",
         F.zeroifnull("n_hit").cast("bigint").alias("n_hit"),
@@ -124,7 +124,7 @@ def find_contamination(
 
 def _rows_with_hits(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
     rows = docs.select(document_key(), F.struct("*").alias("row"))
-    return rows.join(_hits(docs, benchmark, width), "document", "left")
+    return join_results(rows, _hits(docs, benchmark, width))
 
 
 def drop_contaminated(

@@ -24,7 +24,7 @@ from clumpwise.llm.blocks import TextBlocks
 from clumpwise.llm.duplicates import Cells, Copies
 from clumpwise.llm.kernels import shingles
 from clumpwise.llm.kernels.tally import total_counts
-from clumpwise.llm.keys import document_key
+from clumpwise.llm.keys import document_key, join_results
 from clumpwise.operators.joins import join_summary
 from clumpwise.sources.scratch import checkpoint, store
 
@@ -95,7 +95,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     That is the row with the least id. Of rows with the same id and text just one stays.
     """
     sets, cells = _candidates(docs, width, threshold)
-    kept = store(sets.components(cells.spanning_links()).where("kept").select("document"))
-    rows = docs.select(document_key(), F.struct("*").alias("row")).join(kept, "document", "semi")
+    leaders = sets.components(cells.spanning_links()).where("kept").select("document")
+    rows = docs.select(document_key(), F.struct("*").alias("row"))
+    kept = join_results(rows, store(leaders.distinct()), "inner")
+    # Spark applies this limit before the shuffle too, so each task sends one row of a document.
     repeat = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-    return rows.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
+    return kept.withColumn("repeat", repeat).where("repeat = 1").select("row.*")

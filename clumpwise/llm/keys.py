@@ -1,10 +1,34 @@
 """Keys by which results find their way back to the rows that they were computed from."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clumpwise.operators.joins import join_lookup
+from clumpwise.settings import HOT_KEY_ROWS
+
 
 def document_key() -> Column:
     """``document``: a never-null key that also tells apart rows with a null or a shared id."""
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("document")
+
+
+def join_results(
+    rows: DataFrame,
+    results: DataFrame,
+    how: str = "left",
+    key: str = "document",
+    ids: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """Join rows with the one result of their ``key``, however often a row is repeated.
+
+    The key's fields ``ids`` are counted first, which reads no text. Only if one id is busy can a
+    key be, and only then are the keys themselves measured and the busy ones joined in place.
+    """
+    sizes = rows.groupBy([F.col(key)[name] for name in ids]).count()
+    (largest,) = sizes.select(F.max("count")).first()
+    if (largest or 0) <= HOT_KEY_ROWS.get(rows.sparkSession):
+        return rows.join(results, key, how)
+    return join_lookup(rows, results, [key], how)

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clumpwise.llm.keys import join_results
 from clumpwise.operators.joins import join_lookup
 from clumpwise.operators.ranking import with_row_number
 from clumpwise.sources.scratch import checkpoint, store
@@ -161,7 +162,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     bare = F.regexp_replace("text", QUOTATIONS, "$1")
     own = F.when(bare != F.col("text"), F.btrim(bare, F.lit(" \t\r\n"))).otherwise(F.col("text"))
     rows = messages.select(_message_key(), "role", own.alias("text"))
-    return rows.join(tree.join(_positions(tree), "node"), "message").select(
+    placed = tree.join(_positions(tree), "node")
+    return join_results(rows, placed, "inner", "message", ["thread", "turn"]).select(
         "message.thread.conv_id",
         "position",
         "message.turn",

@@ -22,7 +22,7 @@ from clumpwise.llm.blocks import ROW_BYTES, TextBlocks, group_count, map_bundles
 from clumpwise.llm.kernels import anchors
 from clumpwise.llm.kernels.spans import cut_spans
 from clumpwise.llm.kernels.suffixes import find_repeats
-from clumpwise.llm.keys import document_key
+from clumpwise.llm.keys import document_key, join_results
 from clumpwise.sources.scratch import store
 
 STRETCH_SCHEMA = """block int, stretch int, doc_id bigint, start int, length int, repeated boolean,
@@ -84,7 +84,7 @@ def _cut(docs: DataFrame, width: int, whole_characters: bool) -> DataFrame:
     rows = docs.select(document_key(), F.struct("*").alias("row"))
     kernel = partial(cut_spans, whole_characters)
     cut = per_row(docs.sparkSession, kernel, CUT_SCHEMA, F.col("row.text").alias("text"), "spans")
-    return rows.join(_spans(docs, width), "document", "left").select("row", cut.alias("cut"))
+    return join_results(rows, _spans(docs, width)).select("row", cut.alias("cut"))
 
 
 def repeated_spans(docs: DataFrame, width: int = 50) -> DataFrame:

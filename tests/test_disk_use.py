@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 
 from clumpwise import settings
-from clumpwise.operators import blocks
+from clumpwise.operators import blocks, tsne
 from clumpwise.operators.grouping import Grouping
 from clumpwise.operators.silhouette import silhouettes
-from clumpwise.sources.scratch import Relay, shared_folder, store
+from clumpwise.sources.scratch import Relay, checkpoint, shared_folder, store
 from tests.support import brute_force
-from tests.support.shapes import point_frame
+from tests.support.shapes import point_frame, shape
 
 
 @pytest.fixture
@@ -51,3 +51,17 @@ def test_exact_silhouettes_shuffle_a_few_copies_at_a_time(spark, shuffled_copies
     scores = found.toPandas().sort_values("id").silhouette.to_numpy()
     assert scores == pytest.approx(brute_force.silhouettes(vectors, labels), abs=1e-10)
     assert max(shuffled_copies) <= 8 * 600 < sum(shuffled_copies)
+
+
+def test_a_map_leaves_one_table_of_links(spark, monkeypatch):
+    lasting_columns, before = set(), relayed_tables(spark)
+
+    def watched_checkpoint(frame):
+        lasting_columns.update(frame.columns)
+        return checkpoint(frame)
+
+    monkeypatch.setattr(tsne, "checkpoint", watched_checkpoint)
+    mapped = tsne.tsne_map(point_frame(spark, *shape("clumps")), seed=1, task_rows=100)
+    assert mapped.where("NOT isnan(tsne1 + tsne2)").count() == 300
+    assert "neighbors" not in lasting_columns
+    assert len(relayed_tables(spark) - before) == 1

@@ -10,6 +10,8 @@ from clumpwise.kernels.arrow import Columns, coordinates, gather
 LEAF_SIZE = 512
 BLOCK_ROWS = 1024
 BATCH_PAIRS = 500_000
+# Coordinate differences that are held at a time, however wide the vectors are.
+STEP_VALUES = 2**18
 # The reach of a probe that needs no more neighbours.
 RETIRED = -1.0
 # Room for rounding when a distance to a box stands in for distances to points.
@@ -27,7 +29,11 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
 
 def distances(probes: np.ndarray, targets: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """Distances of the listed pairs, summed in coordinate order just as the SQL form is."""
-    return np.sqrt(sum(np.square(probes.take(i, axis=1) - targets.take(j, axis=1))))
+    squares, step = np.empty(len(i)), max(1, STEP_VALUES // len(probes))
+    for start in range(0, len(i), step):
+        some = slice(start, start + step)
+        squares[some] = sum(np.square(probes.take(i[some], axis=1) - targets.take(j[some], axis=1)))
+    return np.sqrt(squares)
 
 
 def near_box(points: np.ndarray, lo: np.ndarray, hi: np.ndarray, reach: np.ndarray) -> np.ndarray:

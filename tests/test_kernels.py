@@ -1,5 +1,7 @@
 """Properties of the in-task code, on generated inputs and without a Spark session."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -67,3 +69,14 @@ def test_distance_sums_keep_their_digits_for_twins_far_from_the_centre():
     vectors = rng.normal(size=(30, 5)).repeat(50, axis=0) * 1e4 + rng.normal(size=(1500, 5)) * 1e-5
     (sums,) = separation.distance_sums(block(vectors), block(vectors, weight=1.0, label=0))
     assert sums["total"] == pytest.approx(brute_force.distance_matrix(vectors).sum(1), rel=1e-12)
+
+
+def test_distances_of_many_wide_pairs_take_little_memory():
+    rng = np.random.default_rng(0)
+    vectors, (i, j) = rng.normal(size=(64, 300)), rng.integers(300, size=(2, 200_000))
+    tracemalloc.start()
+    found = geometry.distances(vectors, vectors, i, j)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.allclose(found, brute_force.distance_matrix(vectors.T)[i, j], rtol=1e-14, atol=0)
+    assert peak < 10 * found.nbytes

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clumpwise.operators import components
+from clumpwise.operators import components, dbscan
 from clumpwise.operators.dbscan import Density, find_contacts, find_patches, one_way_visits
 from clumpwise.operators.grouping import Grouping
 from clumpwise.operators.neighbors import core_points, epsilon_pairs, keyed_points, pair_visits
@@ -61,6 +61,24 @@ def test_many_groups_do_not_shuffle_points_on_their_labelling(spark, fixed_plans
         assert set(joins) == {"BroadcastHashJoin"}
 
 
+def test_labels_reach_the_points_without_a_shuffle_of_vectors(
+    spark, fixed_plans, capsys, monkeypatch
+):
+    points, rule = checkpoint(point_frame(spark, *shape("clumps"))), Density(1.0, 5)
+    graph = dbscan.DensityGraph.build(points, rule)
+    sites, plans = graph.label_sites(graph.patch_clusters(), rule), []
+
+    def explained_checkpoint(frame):
+        plans.append(plan_of(frame, capsys))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(dbscan, "checkpoint", explained_checkpoint)
+    labelled = dbscan.spread_to_points(points, sites, ["cluster_id"]).drop("features")
+    assert explained_checkpoint(labelled).count() == 300
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+    assert shuffled and not any("features" in columns for columns in shuffled)
+
+
 def test_no_task_holds_the_edges_of_a_hub(spark, fixed_plans, monkeypatch):
     largest_tasks = []
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clumpwise import settings
 from clumpwise.operators import components, dbscan
 from clumpwise.operators.dbscan import Density, find_contacts, find_patches, one_way_visits
 from clumpwise.operators.grouping import Grouping
@@ -107,6 +108,29 @@ def test_two_tiles_meet_from_one_side_only(spark, tiny_limits):
     assert meetings and not any(pair[::-1] in meetings for pair in meetings)
 
 
+@pytest.fixture
+def meetings(spark, monkeypatch):
+    """Send scouts however few the tiles, and note the visitors and targets of each meeting."""
+    counts, meet = [], Tiles.meet
+
+    def counted(tiles, visitors, *rest):
+        counts.append((visitors.count(), tiles.points.count()))
+        return meet(tiles, visitors, *rest)
+
+    monkeypatch.setattr(Tiles, "meet", counted)
+    spark.conf.set(settings.CORE_VISITS.key, 0)
+    spark.conf.set(settings.TILE_ROWS.key, 128)
+    yield counts
+    spark.conf.unset(settings.CORE_VISITS.key)
+    spark.conf.unset(settings.TILE_ROWS.key)
+
+
+def test_dense_tiles_are_shuffled_whole_only_once(spark, meetings):
+    contacts(point_frame(spark, range(2000), np.random.default_rng(0).uniform(0, 4, (2000, 3))))
+    (_, scouted), (_, searched) = meetings
+    assert scouted < 500 and searched == 2000
+
+
 def test_approximations_route_fewer_rows_and_list_fewer_contacts(spark):
     points = point_frame(spark, range(3000), np.random.default_rng(0).normal(size=(3000, 10)))
     tiles = Tiles.split(keyed_points(points), capacity=100)

@@ -6,10 +6,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from clumpwise.kernels.arrow import Columns, columns_of, coordinates
-from clumpwise.kernels.geometry import near_box
+from clumpwise.kernels.arrow import Columns, as_lists, columns_of, coordinates
+from clumpwise.kernels.geometry import BOX_MARGIN, near_box, squared_lengths
 
 AXES_SAMPLE = 1024
+# Room for the rounding of a computed spot, relative to its greatest coordinate.
+AIM_ROUNDING = 1e-13
 
 
 class Hull(NamedTuple):
@@ -50,12 +52,30 @@ def measure_extents(chunk: pa.Table, hulls: list[Hull]) -> Iterator[Columns]:
 
 
 def keep_exposed(chunk: pa.Table, hulls: list[Hull]) -> Iterator[Columns]:
-    """The points that belong to no hull, or have an earlier one of their group within reach."""
+    """The points that belong to no hull, or have an earlier one of their group within reach.
+
+    Each gets the ball, of ``aim_reach`` about ``aim``, that it has to search. Where just one hull
+    is in reach, that is the ``sought`` one, and the aim is its nearest spot. As a hull is convex,
+    the square of the gap to that spot comes off the square of the reach.
+    """
     points, reach = coordinates(chunk), chunk["reach"].to_numpy()
-    number = chunk["hull"].fill_null(-1).to_numpy()
-    group, exposed = np.array([hull.grp for hull in hulls]), number < 0
+    number, group = chunk["hull"].fill_null(-1).to_numpy(), np.array([hull.grp for hull in hulls])
+    n_near, sought = np.zeros((2, len(number)), int)
     for earlier, hull in enumerate(hulls):
-        rows = np.flatnonzero((number > earlier) & (group == hull.grp)[number] & ~exposed)
+        rows = np.flatnonzero((number > earlier) & (group == hull.grp)[number] & (n_near < 2))
+        turned = hull.axes @ (points.take(rows, axis=1) - hull.origin)
+        rows = rows[near_box(turned, hull.lo, hull.hi, reach[rows])]
+        n_near[rows] += 1
+        sought[rows] = earlier
+
+    aim, aim_reach = points.copy(), reach.copy()
+    for only in np.unique(sought[n_near == 1]):
+        hull, rows = hulls[only], np.flatnonzero((n_near == 1) & (sought == only))
         turned = hull.axes @ (points.take(rows, axis=1) - hull.origin)
-        exposed[rows] = near_box(turned, hull.lo, hull.hi, reach[rows])
-    yield columns_of(chunk.filter(exposed))
+        gap = turned.clip(hull.lo, hull.hi) - turned
+        aim[:, rows] += hull.axes.T @ gap
+        left = np.sqrt(np.abs(BOX_MARGIN**2 - squared_lengths(gap / reach[rows])))
+        aim_reach[rows] = left * reach[rows] + AIM_ROUNDING * np.abs(aim[:, rows]).max(axis=0)
+    balls = {"aim": as_lists(aim.T), "aim_reach": aim_reach}
+    aimed = pa.table(columns_of(chunk) | balls | {"sought": pa.array(sought, mask=n_near != 1)})
+    yield columns_of(aimed.filter((number < 0) | (n_near > 0)))

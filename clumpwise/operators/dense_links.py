@@ -7,7 +7,8 @@ Only links between *different* components can then be missing, and each such pai
 its smaller side alone, so:
 
 * a core skips the tiles that hold no larger component, and the largest one stays put;
-* a core of another giant stays put too, unless it is within reach of the hull of a larger one.
+* a core of another giant stays put too, unless it is within reach of the hull of a larger one;
+* if that is a single hull, it visits only that giant's tiles, and only those that face it.
 """
 
 from dataclasses import replace
@@ -36,6 +37,7 @@ N_GIANTS = 64
 # The numbers in all hulls together, which go to every task. A hull has the square of the width.
 HULL_VALUES = 2**20
 COMPONENT = ["grp", "component"]
+AIM_SCHEMA = "aim array<double>, aim_reach double, sought int"
 
 
 def is_dense(sites: Tiles, probes: DataFrame) -> bool:
@@ -83,6 +85,12 @@ def _measure_hulls(cores: DataFrame, chunk_rows: int) -> list[Hull]:
     return [hull._replace(lo=box[:, :1], hi=box[:, 1:]) for hull, box in zip(frames, bounds)]
 
 
+def _swap_aim(cores: DataFrame) -> DataFrame:
+    """Exchange each core's own place and reach with those of the ball that it has to search."""
+    names = {"features": "aim", "aim": "features", "reach": "aim_reach", "aim_reach": "reach"}
+    return cores.toDF(*(names.get(name, name) for name in cores.columns))
+
+
 def remaining_visits(sites: Tiles, probes: DataFrame, known: DataFrame) -> DataFrame:
     """Route the proven ``probes`` that may yet link two of the ``known`` components of patches."""
     patches = (
@@ -98,18 +106,23 @@ def remaining_visits(sites: Tiles, probes: DataFrame, known: DataFrame) -> DataF
 
     n_giants = min(N_GIANTS, HULL_VALUES // sites.width**2)
     giants = patches.select(*COMPONENT, "size").distinct().orderBy(rank.desc()).take(n_giants)
-    if giants:
-        rows = [(giant.grp, giant.component, number) for number, giant in enumerate(giants)]
-        numbers = small_table(probes.sparkSession, rows, "grp string, component bigint, hull int")
-        numbered = cores.join(F.broadcast(numbers), COMPONENT, "left")
-        in_giant, chunk_rows = numbered.where("hull IS NOT NULL"), CHUNK_VALUES // sites.width
-        exposed = partial(keep_exposed, hulls=_measure_hulls(in_giant, chunk_rows))
-        cores = checkpoint(map_chunks(numbered, exposed, cores.schema.toDDL(), chunk_rows))
-
-    largest = patches.withColumnRenamed("home", "tile").groupBy(TILE).agg(F.max(rank).alias("top"))
+    rows = [(giant.grp, giant.component, number) for number, giant in enumerate(giants)]
+    numbers = small_table(probes.sparkSession, rows, "grp string, component bigint, hull int")
+    numbered = cores.join(F.broadcast(numbers), COMPONENT, "left")
+    chunk_rows = min(settings.BATCH_ROWS.get(probes.sparkSession), CHUNK_VALUES // sites.width)
+    hulls = _measure_hulls(numbered.where("hull IS NOT NULL"), chunk_rows) if giants else []
+    kernel, schema = partial(keep_exposed, hulls=hulls), f"{cores.schema.toDDL()}, {AIM_SCHEMA}"
+    exposed = checkpoint(map_chunks(numbered, kernel, schema, chunk_rows))
+
+    held = (
+        patches.join(F.broadcast(numbers), COMPONENT, "left")
+        .groupBy("grp", F.col("home").alias("tile"))
+        .agg(F.max(rank).alias("top"), F.collect_set("hull").alias("hulls"))
+    )
     return (
-        sites.route(cores.withColumn("patch", F.col("component")))
-        .join(broadcast_if_small(largest, sites.max_tiles), TILE)
+        _swap_aim(sites.route(_swap_aim(exposed.withColumn("patch", F.col("component")))))
+        .join(broadcast_if_small(held, sites.max_tiles), TILE)
         .where((rank < F.col("top")) & (F.col("tile") != F.col("home")))
+        .where("sought IS NULL OR array_contains(hulls, sought)")
         .select(*probes.columns, "tile")
     )

@@ -17,6 +17,7 @@ from clumpwise.operators.tiles import Tiles
 from clumpwise.operators.versions import latest
 from clumpwise.queries import features, profiles
 from clumpwise.sources.scratch import checkpoint, shared_folder
+from tests.support import brute_force
 from tests.support.shapes import point_frame, shape
 
 # The JVM does not compile methods of more bytes than this.
@@ -131,6 +132,16 @@ def test_dense_tiles_are_shuffled_whole_only_once(spark, meetings):
     assert scouted < 500 and searched == 2000
 
 
+def test_cores_of_two_close_sheets_visit_only_the_tiles_that_face_them(spark, meetings):
+    rng, ids = np.random.default_rng(0), np.arange(4000)
+    vectors = np.c_[rng.uniform(0, 2.5, (4000, 4)), ids % 2 * 0.995]
+    found = dbscan.dbscan(point_frame(spark, ids, vectors), Density(1.0, 5)).toPandas()
+    expected, _ = brute_force.dbscan(ids, vectors, 1.0, 5)
+    assert (found.sort_values("id").cluster_id == expected).all()
+    n_visits, _ = meetings[-1]
+    assert n_visits < 4000
+
+
 def test_approximations_route_fewer_rows_and_list_fewer_contacts(spark):
     points = point_frame(spark, range(3000), np.random.default_rng(0).normal(size=(3000, 10)))
     tiles = Tiles.split(keyed_points(points), capacity=100)

@@ -80,3 +80,18 @@ def test_distances_of_many_wide_pairs_take_little_memory():
     tracemalloc.stop()
     assert np.allclose(found, brute_force.distance_matrix(vectors.T)[i, j], rtol=1e-14, atol=0)
     assert peak < 10 * found.nbytes
+
+
+def test_rival_groups_are_those_that_the_bounds_leave_open():
+    rng, labels = np.random.default_rng(0), np.arange(300)
+    centres, variance = rng.normal(size=(300, 3)) * 9, rng.uniform(0, 9, 300)
+    own = rng.integers(300, size=900)
+    vectors = centres[own] + rng.normal(size=(900, 3))
+    (found,) = separation.rival_groups(
+        block(vectors, label=own, major=own < 50),
+        block(centres, label=labels, major=labels < 50, variance=variance),
+    )
+    lower, is_own = np.linalg.norm(vectors[:, None] - centres, axis=2), own[:, None] == labels
+    upper = np.sqrt(np.where(is_own, np.inf, lower**2 + variance)).min(axis=1, keepdims=True)
+    expected = (is_own | (lower <= upper)) & ~((own[:, None] < 50) & (labels < 50))
+    assert np.c_[found["id"], found["other"]].tolist() == np.argwhere(expected).tolist()

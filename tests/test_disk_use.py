@@ -9,9 +9,11 @@ import pytest
 from clumpwise import settings
 from clumpwise.operators import blocks, tsne
 from clumpwise.operators.grouping import Grouping
+from clumpwise.operators.quality import quality_scores
 from clumpwise.operators.silhouette import silhouettes
 from clumpwise.sources.scratch import Relay, checkpoint, shared_folder, store
 from tests.support import brute_force
+from tests.support.compare import assert_rows
 from tests.support.shapes import point_frame, shape
 
 
@@ -53,6 +55,14 @@ def test_exact_silhouettes_shuffle_a_few_copies_at_a_time(spark, shuffled_copies
     assert max(shuffled_copies) <= 8 * 600 < sum(shuffled_copies)
 
 
+def test_major_groups_among_many_are_compared_in_waves_too(spark, shuffled_copies):
+    labels = np.r_[np.arange(480) % 2, 2 + np.arange(60) % 20]
+    vectors = np.random.default_rng(0).normal(size=(540, 3)) + labels[:, None]
+    scores = quality_scores(Grouping(point_frame(spark, range(540), vectors, kind=labels), "kind"))
+    assert_rows(scores, [(540, 22, *brute_force.scores(vectors, labels))])
+    assert max(shuffled_copies) <= 8 * 480 < sum(shuffled_copies)
+
+
 def test_a_map_leaves_one_table_of_links(spark, monkeypatch):
     lasting_columns, before = set(), relayed_tables(spark)
 

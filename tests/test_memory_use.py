@@ -14,7 +14,19 @@ from tests.support.shapes import on_a_line, point_frame, shape
 
 
 @pytest.fixture
-def tiny_batches(spark):
+def tiny_batches(spark, monkeypatch):
+    """Make batches tiny, and fail any task that hands a kernel more probes at once."""
+    meet = Tiles.meet
+
+    def guarded_meet(tiles, visitors, n_probes, kernel, schema):
+        def guarded(probes, targets):
+            if probes.num_rows >= 2 * 7:
+                raise MemoryError(f"{probes.num_rows} probes at once")
+            return kernel(probes, targets)
+
+        return meet(tiles, visitors, n_probes, guarded, schema)
+
+    monkeypatch.setattr(Tiles, "meet", guarded_meet)
     spark.conf.set(settings.BATCH_ROWS.key, 7)
     yield
     spark.conf.unset(settings.BATCH_ROWS.key)
@@ -42,3 +54,7 @@ def test_the_visitors_of_a_busy_tile_come_in_batches(spark, tiny_batches):
 
 def test_forward_clusters_are_exact_in_batches(spark, tiny_batches):
     assert_exact_clusters(spark, "lattice", forward=True)
+
+
+def test_clusters_are_exact_in_batches(spark, tiny_batches):
+    assert_exact_clusters(spark, "clumps", forward=False)

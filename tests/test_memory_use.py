@@ -58,3 +58,12 @@ def test_forward_clusters_are_exact_in_batches(spark, tiny_batches):
 
 def test_clusters_are_exact_in_batches(spark, tiny_batches):
     assert_exact_clusters(spark, "clumps", forward=False)
+
+
+def test_slack_keeps_exact_clusters_together_in_batches(spark, tiny_batches):
+    ids, vectors = shape("clumps")
+    found = dbscan(point_frame(spark, ids, vectors), Density(1.0, 5, slack=0.1)).toPandas()
+    cluster, role = brute_force.dbscan(ids, vectors, 1.0, 5)
+    cores = found.set_index("id").loc[ids[role == "core"]]
+    assert set(cores.role) == {"core"}
+    assert set(cores.groupby(cluster[role == "core"]).cluster_id.nunique()) == {1}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from clumpwise import settings
 from clumpwise.operators.dbscan import Density, dbscan
-from clumpwise.operators.neighbors import keyed_points
+from clumpwise.operators.neighbors import core_points, keyed_points
 from clumpwise.operators.tiles import Tiles
 from tests.support import brute_force
 from tests.support.compare import assert_rows
@@ -67,3 +67,9 @@ def test_slack_keeps_exact_clusters_together_in_batches(spark, tiny_batches):
     cores = found.set_index("id").loc[ids[role == "core"]]
     assert set(cores.role) == {"core"}
     assert set(cores.groupby(cluster[role == "core"]).cluster_id.nunique()) == {1}
+
+
+def test_neighbours_are_counted_in_batches(spark, tiny_batches):
+    ids, vectors = shape("clumps")
+    counts = (brute_force.distance_matrix(vectors) < 3).sum(axis=1)
+    assert_rows(core_points(point_frame(spark, ids, vectors), 3, 6), zip(ids, counts, counts >= 6))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from clumpwise import settings
 from clumpwise.operators.dbscan import Density, dbscan
+from clumpwise.operators.experiments import cluster_at_settings
 from clumpwise.operators.neighbors import core_points, keyed_points
 from clumpwise.operators.tiles import Tiles
 from tests.support import brute_force
@@ -73,3 +74,14 @@ def test_neighbours_are_counted_in_batches(spark, tiny_batches):
     ids, vectors = shape("clumps")
     counts = (brute_force.distance_matrix(vectors) < 3).sum(axis=1)
     assert_rows(core_points(point_frame(spark, ids, vectors), 3, 6), zip(ids, counts, counts >= 6))
+
+
+def test_each_setting_is_clustered_in_batches(spark, tiny_batches):
+    (ids, vectors), tried = shape("clumps"), [(1.0, 5), (0.8, 3)]
+    found = cluster_at_settings(point_frame(spark, ids, vectors), tried)
+    expected = [
+        (number, *row)
+        for number, setting in enumerate(tried, 1)
+        for row in zip(ids, *brute_force.dbscan(ids, vectors, *setting))
+    ]
+    assert_rows(found.select("setting", "id", "cluster_id", "role"), expected)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from clumpwise import settings
 from clumpwise.operators.dbscan import Density, dbscan
 from clumpwise.operators.experiments import cluster_at_settings
+from clumpwise.operators.nearest import nearest_neighbors
 from clumpwise.operators.neighbors import core_points, keyed_points
 from clumpwise.operators.tiles import Tiles
 from tests.support import brute_force
@@ -85,3 +86,11 @@ def test_each_setting_is_clustered_in_batches(spark, tiny_batches):
         for row in zip(ids, *brute_force.dbscan(ids, vectors, *setting))
     ]
     assert_rows(found.select("setting", "id", "cluster_id", "role"), expected)
+
+
+def test_far_probes_find_their_nearest_target_in_batches(spark, tiny_batches):
+    (ids, vectors), far = shape("clumps"), np.random.default_rng(0).normal(size=(100, 6)) * 20
+    apart = brute_force.distance_matrix(far, vectors)
+    probes, targets = point_frame(spark, range(100), far), point_frame(spark, ids, vectors)
+    found = nearest_neighbors(probes, targets, 1).drop("place")
+    assert_rows(found, zip(range(100), ids[apart.argmin(axis=1)], apart.min(axis=1)))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clumpwise import settings
-from clumpwise.operators import components, dbscan
+from clumpwise.operators import components, dbscan, dense_links
 from clumpwise.operators.dbscan import Density, find_contacts, find_patches, one_way_visits
 from clumpwise.operators.grouping import Grouping
 from clumpwise.operators.neighbors import core_points, epsilon_pairs, keyed_points, pair_visits
@@ -138,8 +138,16 @@ def test_cores_of_two_close_sheets_visit_only_the_tiles_that_face_them(spark, me
     found = dbscan.dbscan(point_frame(spark, ids, vectors), Density(1.0, 5)).toPandas()
     expected, _ = brute_force.dbscan(ids, vectors, 1.0, 5)
     assert (found.sort_values("id").cluster_id == expected).all()
-    n_visits, _ = meetings[-1]
-    assert n_visits < 4000
+
+    sites = find_patches(point_frame(spark, ids, vectors), Density(1.0, 5))
+    sheets = sites.points.withColumnRenamed("tile", "home").withColumn("patch", F.col("id"))
+    known = checkpoint(sheets.selectExpr("grp", "id", "id % 2 AS component"))
+    visits = dense_links.remaining_visits(sites, sheets, known).select("id", "tile").collect()
+    assert len(visits) < 4000
+    tile = dict(sites.points.select("id", "tile").collect())
+    links = 2 * np.argwhere(brute_force.distance_matrix(vectors[::2], vectors[1::2]) < 1) + [0, 1]
+    needed = {(a, tile[b]) for a, b in links.tolist() if tile[a] != tile[b]}
+    assert needed and needed <= set(map(tuple, visits))
 
 
 def test_approximations_route_fewer_rows_and_list_fewer_contacts(spark):

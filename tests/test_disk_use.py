@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from clumpwise import settings
-from clumpwise.operators import blocks, tsne
+from clumpwise.operators import blocks, silhouette, tsne
 from clumpwise.operators.grouping import Grouping
 from clumpwise.operators.quality import quality_scores
 from clumpwise.operators.silhouette import silhouettes
@@ -63,6 +63,24 @@ def test_major_groups_among_many_are_compared_in_waves_too(spark, shuffled_copie
     assert max(shuffled_copies) <= 8 * 480 < sum(shuffled_copies)
 
 
+def test_minor_rivals_are_compared_in_waves(spark, shuffled_copies, monkeypatch):
+    meet_groups = blocks.meet_groups
+
+    def counted(frame, keys, *rest):
+        if "other" in keys:
+            shuffled_copies.append(frame.count())
+        return meet_groups(frame, keys, *rest)
+
+    monkeypatch.setattr(blocks, "meet_groups", counted)
+    monkeypatch.setattr(silhouette, "FEW_GROUPS", 0)
+    monkeypatch.setattr(silhouette, "MAJOR_SHARE", 1)
+    labels, vectors = np.arange(900) % 3, np.random.default_rng(0).normal(size=(900, 4))
+    scores = quality_scores(Grouping(point_frame(spark, range(900), vectors, kind=labels), "kind"))
+    assert_rows(scores, [(900, 3, *brute_force.scores(vectors, labels))])
+    n_visits_and_members = 3 * 900 + 900
+    assert max(shuffled_copies) <= 8 * n_visits_and_members < sum(shuffled_copies)
+
+
 def test_a_map_leaves_one_table_of_links(spark, monkeypatch):
     lasting_columns, before = set(), relayed_tables(spark)
 

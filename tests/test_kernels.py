@@ -40,6 +40,33 @@ def test_close_pairs_are_exact_and_come_once(case):
     assert (found == (brute_force.distance_matrix(vectors) < radius)).all()
 
 
+def test_a_probe_is_gathered_once_for_many_leaves():
+    gathered = []
+
+    class Watched(np.ndarray):
+        def take(self, indices, axis):
+            gathered.append(len(indices))
+            return np.asarray(self).take(indices, axis)
+
+    rng, reach = np.random.default_rng(0), np.full(300, 2.5)
+    probes, targets = rng.normal(size=(300, 13)), rng.normal(size=(9000, 13))
+    ((i, j),) = geometry.pair_batches(probes.T.view(Watched), targets.T, reach, reach)
+    expected = np.argwhere(brute_force.distance_matrix(probes, targets) < 2.5)
+    assert sorted(np.c_[i, j].tolist()) == expected.tolist()
+    assert sum(gathered) < 3 * 300
+
+
+@REPEATABLE
+@given(lattices())
+def test_probes_of_very_unequal_reach_are_searched_together(case):
+    vectors, radius = case
+    reach = radius * np.resize([1e-9, 0.2, 1, 3, np.inf], len(vectors))
+    found = np.zeros((len(vectors),) * 2, int)
+    for pairs in geometry.pair_batches(vectors.T, vectors.T, reach, reach):
+        np.add.at(found, pairs, 1)
+    assert (found == (brute_force.distance_matrix(vectors) < reach[:, None])).all()
+
+
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("gap", [0.99, 1.0, 1.01])
 def test_patches_of_two_dense_slanted_sheets(gap, forward):

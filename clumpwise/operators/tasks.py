@@ -9,9 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clumpwise.kernels.arrow import Kernel, gather, probe_batches, run_kernel, whole_runs
+from clumpwise import settings
+from clumpwise.kernels.arrow import (
+    MAX_BATCH_ROWS,
+    Kernel,
+    as_cells,
+    gather,
+    probe_batches,
+    run_kernel,
+    whole_runs,
+)
 
 CHUNK_VALUES = 4_000_000
+CELL_SCHEMA = "cell bigint, value double"
 
 
 def both_sides(probes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -80,6 +90,10 @@ def meet_groups(
     return ordered.groupBy("task", *keys).applyInArrow(run, output)
 
 
+def _chunks(batches: Iterator[pa.RecordBatch], n_rows: int, run_length: int) -> Iterator[pa.Table]:
+    return whole_runs(map(pa.Table.from_batches, gather(batches, n_rows, len)), run_length)
+
+
 def map_chunks(
     frame: DataFrame, kernel: Kernel, schema: str, chunk_rows: int, run_length: int = 1
 ) -> DataFrame:
@@ -91,8 +105,7 @@ def map_chunks(
     arrow_schema = to_arrow_schema(output)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = map(pa.Table.from_batches, gather(batches, chunk_rows, len))
-        for chunk in whole_runs(chunks, run_length):
+        for chunk in _chunks(batches, chunk_rows, run_length):
             yield from run_kernel(kernel, chunk, [], arrow_schema)
 
     return frame.mapInArrow(run, output)
@@ -103,10 +116,20 @@ def sum_arrays(
 ) -> np.ndarray:
     """The sum of the small arrays that a kernel makes of each chunk of rows.
 
-    A row holds ``row_width`` numbers. Spark adds the arrays up; only the sum is collected.
+    A row holds ``row_width`` numbers. A task holds one batch of rows and its running sum. Spark
+    adds up the sums of the tasks; only the total is collected.
     """
-    schema = "cell bigint, value double"
-    parts = map_chunks(frame, kernel, schema, CHUNK_VALUES // row_width, run_length)
+    chunk_rows = min(settings.BATCH_ROWS.get(frame.sparkSession), CHUNK_VALUES // row_width)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(CELL_SCHEMA))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        running = np.zeros(shape).ravel()
+        for chunk in _chunks(batches, chunk_rows, run_length):
+            for part in run_kernel(kernel, chunk, [], arrow_schema):
+                np.add.at(running, part["cell"].to_numpy(), part["value"].to_numpy())
+        yield from pa.table(as_cells(running), arrow_schema).to_batches(MAX_BATCH_ROWS)
+
+    parts = frame.mapInArrow(run, CELL_SCHEMA)
     cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(shape)
     total.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()

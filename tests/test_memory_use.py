@@ -5,10 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from clumpwise import settings
+from clumpwise.kernels.arrow import as_cells
 from clumpwise.operators.dbscan import Density, dbscan
 from clumpwise.operators.experiments import cluster_at_settings
 from clumpwise.operators.nearest import nearest_neighbors
 from clumpwise.operators.neighbors import core_points, keyed_points
+from clumpwise.operators.tasks import sum_arrays
 from clumpwise.operators.tiles import Tiles
 from tests.support import brute_force
 from tests.support.compare import assert_rows
@@ -94,3 +96,13 @@ def test_far_probes_find_their_nearest_target_in_batches(spark, tiny_batches):
     probes, targets = point_frame(spark, range(100), far), point_frame(spark, ids, vectors)
     found = nearest_neighbors(probes, targets, 1).drop("place")
     assert_rows(found, zip(range(100), ids[apart.argmin(axis=1)], apart.min(axis=1)))
+
+
+def test_a_long_partition_is_summed_in_batches(spark):
+    n_rows, limit = 150_000, 2 * settings.BATCH_ROWS.default
+
+    def tally(chunk):
+        yield as_cells(np.array([len(chunk), chunk["id"].to_numpy().sum(), len(chunk) >= limit]))
+
+    totals = sum_arrays(spark.range(n_rows, numPartitions=1), tally, (3,), row_width=20)
+    assert totals.tolist() == [n_rows, sum(range(n_rows)), 0]

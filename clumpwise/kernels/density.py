@@ -11,14 +11,16 @@ from clumpwise.kernels.forest import merge
 from clumpwise.kernels.geometry import (
     LEAF_SIZE,
     RETIRED,
+    STEP_VALUES,
     close_pairs,
     grow_tree,
     home_blocks,
+    in_batches,
     near_blocks,
     near_pairs,
     pair_batches,
 )
-from clumpwise.kernels.hulls import principal_axes
+from clumpwise.kernels.hulls import AXES_SAMPLE, principal_axes
 
 # Every 256th probe is tried first, then every 16th, then all: the few make most of the links.
 PROBE_STRIDES = (256, 16, 1)
@@ -26,6 +28,17 @@ PROBE_STRIDES = (256, 16, 1)
 LARGE_SHARE = 1 / 32
 
 
+def _turned(
+    points: np.ndarray, cols: np.ndarray, origin: np.ndarray, axes: np.ndarray
+) -> np.ndarray:
+    """The points ``cols`` along ``axes`` from ``origin``, turned a few at a time."""
+    turned, step = np.empty((len(axes), len(cols))), max(1, STEP_VALUES // len(points))
+    for start in range(0, len(cols), step):
+        some = slice(start, start + step)
+        turned[:, some] = axes @ (points.take(cols[some], axis=1) - origin)
+    return turned
+
+
 def _link(
     probes: np.ndarray,
     targets: np.ndarray,
@@ -43,18 +56,19 @@ def _link(
 
     def search_large(rows: np.ndarray, cols: np.ndarray) -> None:
         origin, left = targets[:, cols[:1]], reach[rows]
-        outside, inside = probes.take(rows, axis=1) - origin, targets.take(cols, axis=1) - origin
-        axes = principal_axes(inside)
-        for near, leaf in near_blocks(axes @ outside, grow_tree(axes @ inside), left):
+        sample = cols[:: max(1, len(cols) // AXES_SAMPLE)]
+        axes = principal_axes(targets.take(sample, axis=1))
+        tree = grow_tree(_turned(targets, cols, origin, axes))
+        for near, leaf in near_blocks(_turned(probes, rows, origin, axes), tree, left):
             i, j = close_pairs(probes, targets, rows[near], cols[leaf], radius)
             if len(i):
                 merge(root, probe_node[i], target_node[j])
                 left[root[probe_node[rows]] == root[target_node[cols[0]]]] = RETIRED
 
     def search_small(rows: np.ndarray, cols: np.ndarray) -> None:
-        sides = probes.take(rows, axis=1), targets.take(cols, axis=1)
-        for i, j in pair_batches(*sides, reach[rows], radius[rows]):
-            merge(root, probe_node[rows[i]], target_node[cols[j]])
+        found = near_pairs(probes, targets, grow_tree(targets, cols), reach, radius, rows)
+        for i, j in in_batches(found):
+            merge(root, probe_node[i], target_node[j])
 
     for stride in PROBE_STRIDES:
         rows, label = np.arange(0, len(probe_node), stride), root[target_node]

@@ -20,6 +20,23 @@ def block(vectors, **columns):
     return pa.table({"id": np.arange(len(vectors)), "features": as_lists(vectors)} | filled)
 
 
+def traced(outputs):
+    """The only output of a kernel, and the most bytes that it held in making it."""
+    tracemalloc.start()
+    try:
+        (output,) = outputs
+        return output, tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def beads(n_beads, n_each, width):
+    """Tight clumps on a line, ten apart, one after the other."""
+    vectors = np.random.default_rng(0).normal(size=(n_beads * n_each, width)) / 100
+    vectors[:, 0] += 10 * np.arange(n_beads).repeat(n_each)
+    return vectors
+
+
 @st.composite
 def lattices(draw):
     """Points on a grid of any scale and offset, and a radius that many pairs meet exactly."""
@@ -122,3 +139,14 @@ def test_rival_groups_are_those_that_the_bounds_leave_open():
     upper = np.sqrt(np.where(is_own, np.inf, lower**2 + variance)).min(axis=1, keepdims=True)
     expected = (is_own | (lower <= upper)) & ~((own[:, None] < 50) & (labels < 50))
     assert np.c_[found["id"], found["other"]].tolist() == np.argwhere(expected).tolist()
+
+
+@pytest.mark.parametrize("n_patches", [1, 100])
+def test_visiting_cores_are_linked_without_copies_of_the_tile(n_patches):
+    vectors = beads(30_000, 1, 64)
+    patch = np.arange(len(vectors)) % n_patches
+    site = {"proven": True, "reach": 1.0, "mutual": False, "home": 0, "tile": 1}
+    sides = block(vectors, patch=patch + n_patches, **site), block(vectors, patch=patch, **site)
+    links, peak = traced(density.find_contacts(*sides, forward=False, stretch=1.1))
+    assert dict(zip(links["src"], links["dst"])) == {n + n_patches: n for n in range(n_patches)}
+    assert peak < 3.75 * vectors.nbytes

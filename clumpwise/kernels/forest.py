@@ -21,14 +21,21 @@ def merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             root[:] = above
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and each value's place among them, in a single working copy."""
+    distinct = np.sort(values, axis=None)
+    distinct = np.append(distinct[:1], distinct[1:][distinct[1:] != distinct[:-1]])
+    return distinct, np.searchsorted(distinct, values)
+
+
 def star_edges(edges: pa.Table) -> Iterator[Columns]:
     """Replace edges by one edge from each vertex to the least vertex that it is connected to."""
     groups = edges["grp"].combine_chunks().dictionary_encode()
-    ids, ends = np.unique(np.concatenate([edges["src"], edges["dst"]]), return_inverse=True)
-    group_of_end = np.tile(groups.indices.to_numpy().astype(np.int64), 2)
-    vertices, ends = np.unique(group_of_end * len(ids) + ends, return_inverse=True)
+    ids, ends = _numbered(np.stack([edges["src"], edges["dst"]]))
+    ends += groups.indices.to_numpy().astype(np.int64) * len(ids)
+    vertices, ends = _numbered(ends)
     root = np.arange(len(vertices))
-    merge(root, *np.split(ends, 2))
+    merge(root, *ends)
     moved = root != np.arange(len(vertices))
     yield {
         "grp": groups.dictionary.take(vertices[moved] // len(ids)),

@@ -150,3 +150,12 @@ def test_visiting_cores_are_linked_without_copies_of_the_tile(n_patches):
     links, peak = traced(density.find_contacts(*sides, forward=False, stretch=1.1))
     assert dict(zip(links["src"], links["dst"])) == {n + n_patches: n for n in range(n_patches)}
     assert peak < 3.75 * vectors.nbytes
+
+
+def test_edges_become_stars_in_a_few_times_their_own_size():
+    src = np.arange(400_000) % 50_000
+    edges = pa.table({"grp": np.repeat(["a", "b"], 200_000), "src": src, "dst": src // 10 * 10})
+    stars, peak = traced(forest.star_edges(edges))
+    expected = [(grp, n, n // 10 * 10) for grp in "ab" for n in range(50_000) if n % 10]
+    assert list(zip(stars["grp"].to_pylist(), stars["src"], stars["dst"])) == expected
+    assert peak < 4 * edges.nbytes

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from clumpwise.kernels.arrow import Columns, columns_of, coordinates
 from clumpwise.kernels.forest import merge
 from clumpwise.kernels.geometry import (
+    FOLD_PAIRS,
     LEAF_SIZE,
     RETIRED,
     STEP_VALUES,
@@ -67,7 +68,7 @@ def _link(
 
     def search_small(rows: np.ndarray, cols: np.ndarray) -> None:
         found = near_pairs(probes, targets, grow_tree(targets, cols), reach, radius, rows)
-        for i, j in in_batches(found):
+        for i, j in in_batches(found, FOLD_PAIRS):
             merge(root, probe_node[i], target_node[j])
 
     for stride in PROBE_STRIDES:

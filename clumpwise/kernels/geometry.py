@@ -11,6 +11,8 @@ from clumpwise.kernels.arrow import Columns, coordinates, gather
 LEAF_SIZE = 512
 BLOCK_ROWS = 1024
 BATCH_PAIRS = 500_000
+# Pairs per batch where each is folded into a running result, so that long ones gain nothing.
+FOLD_PAIRS = 50_000
 # Targets and probes that are brought into single precision together, for many leaves at once.
 BRANCH_SIZE = 16_384
 BRANCH_ROWS = 8192
@@ -262,9 +264,10 @@ def near_pairs(
         stack += [(rows, half) for half in branch.halves]
 
 
-def in_batches(found: Iterator[Indexes]) -> Iterator[Indexes]:
-    """Join many short lists of pairs into a few of bounded length."""
-    for batch in gather(found, BATCH_PAIRS, lambda pairs: len(pairs[0])):
+def in_batches(found: Iterator[Indexes], size: int = BATCH_PAIRS) -> Iterator[Indexes]:
+    """Join short lists of pairs, and cut long ones, into batches of under twice ``size``."""
+    pieces = (piece for i, j in found for piece in zip(_strips(i, size), _strips(j, size)))
+    for batch in gather(pieces, size, lambda pairs: len(pairs[0])):
         yield tuple(np.concatenate(side) for side in zip(*batch))
 
 

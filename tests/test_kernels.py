@@ -159,3 +159,11 @@ def test_edges_become_stars_in_a_few_times_their_own_size():
     expected = [(grp, n, n // 10 * 10) for grp in "ab" for n in range(50_000) if n % 10]
     assert list(zip(stars["grp"].to_pylist(), stars["src"], stars["dst"])) == expected
     assert peak < 4 * edges.nbytes
+
+
+def test_the_pairs_of_many_small_clumps_are_not_hoarded():
+    sites = block(beads(200, 100, 2), weight=1, reach=1.0, min_pts=20)
+    found, peak = traced(density.find_patches(sites, forward=False, stretch=1.0))
+    assert found["proven"].all()
+    assert np.array_equal(found["patch"], np.arange(20_000) // 100 * 100)
+    assert peak < 16e6

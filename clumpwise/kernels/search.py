@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from clumpwise.kernels.arrow import Columns, as_lists, columns_of, coordinates
 from clumpwise.kernels.geometry import (
     BATCH_PAIRS,
+    FOLD_PAIRS,
     Branch,
     Indexes,
     close_pairs,
@@ -132,15 +133,22 @@ class NearestTargets:
             yield _search(some, targets, self._points, self._tree, self.k, self.tolerance)
 
 
-def _home_first(p: np.ndarray, q: np.ndarray, tree: Branch, reach: np.ndarray) -> Iterator[Indexes]:
-    """Batches of the pairs within a shrinking reach: in each probe's own branch, then elsewhere."""
+def _home_first(
+    p: np.ndarray, q: np.ndarray, tree: Branch, reach: np.ndarray, k: int
+) -> Iterator[Indexes]:
+    """Batches of the pairs within a shrinking reach: in each probe's own branch, then elsewhere.
+
+    A batch is about as long as the ``k`` candidates per probe that it is merged with. So the reach
+    shrinks early, and beaten candidates do not pile up.
+    """
     homes, everyone = list(home_branches(p, tree)), np.arange(len(reach))
     for visits in homes, ((np.delete(everyone, rows), branch) for rows, branch in homes):
-        yield from in_batches(
+        found = (
             pairs
             for rows, branch in visits
             for pairs in near_pairs(p, q, branch, reach, reach, rows)
         )
+        yield from in_batches(found, max(FOLD_PAIRS, k * len(reach)))
 
 
 def _search(
@@ -162,7 +170,7 @@ def _search(
             tighten(rows, exact.max(axis=1))
 
     best = np.empty(0, int), np.empty(0, int), np.empty(0)
-    for i, j in _home_first(p, q, tree, reach):
+    for i, j in _home_first(p, q, tree, reach, k):
         allowed = probe_family[i] != target_family[j]
         i, j = i[allowed], j[allowed]
         merged = map(np.concatenate, zip(best, (i, j, distances(p, q, i, j))))

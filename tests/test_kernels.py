@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clumpwise.kernels import density, forest, geometry, separation
+from clumpwise.kernels import density, forest, geometry, search, separation
 from clumpwise.kernels.arrow import as_lists
 from tests.support import brute_force
 
@@ -167,3 +167,14 @@ def test_the_pairs_of_many_small_clumps_are_not_hoarded():
     assert found["proven"].all()
     assert np.array_equal(found["patch"], np.arange(20_000) // 100 * 100)
     assert peak < 16e6
+
+
+def test_far_probes_drop_beaten_candidates_early():
+    rng = np.random.default_rng(0)
+    far, centres = 20 * rng.normal(size=(6000, 14)), 20 * rng.normal(size=(80, 14))
+    crowd = centres.repeat(200, axis=0) + rng.normal(size=(16_000, 14))
+    found, peak = traced(search.NearestTargets(1, 0.0)(block(far, reach=np.inf), block(crowd)))
+    nearest = found["found"].flatten().field("neighbor").to_numpy()
+    assert len(nearest) == len(far)
+    assert np.array_equal(nearest[::200], brute_force.distance_matrix(far[::200], crowd).argmin(1))
+    assert peak < 25e6

@@ -64,3 +64,21 @@ def test_only_large_piles_are_shuffled_to_be_thinned(spark, monkeypatch):
     places = np.random.default_rng(0).normal(size=(200, 3))
     assert_exact_neighbors(spark, places.repeat([100, 30, 12] + [1] * 197, axis=0))
     assert thinned == [100]
+
+
+def test_k_distances_shuffle_whole_lists_and_merge_those_of_several_tiles(spark, capsys):
+    vectors = np.random.default_rng(0).normal(size=(400, 3)).repeat([50, 4] + [1] * 398, axis=0)
+    radii = nearest.k_distances(point_frame(spark, range(len(vectors)), vectors), [1, 5, 20])
+    radii.explain()
+    _, _, before_shuffle = capsys.readouterr().out.partition("Exchange hashpartitioning(id")
+    ordered = np.sort(brute_force.distance_matrix(vectors))
+    assert_rows(radii, [(i, m, row[m - 1]) for i, row in enumerate(ordered) for m in (1, 5, 20)])
+    assert before_shuffle and "inline(" not in before_shuffle
+
+
+def test_k_distances_of_repeated_ids_too_few_points_and_none(spark):
+    points = point_frame(spark, [1, 1, 2, 3], np.array([[0.0], [0.0], [3.0], [7.0]]))
+    radii = {1: [0.0, 3.0, None], 2: [3.0, None, None], 3: [7.0, None, None]}
+    expected = [(key, *pair) for key in radii for pair in zip([3, 5, 9], radii[key])]
+    assert_rows(nearest.k_distances(points, [3, 5, 9]), expected)
+    assert_rows(nearest.k_distances(points.where("id < 0"), [3]), [])
